@@ -35,12 +35,14 @@ def records(exports: DataFrame) -> DataFrame:
     """One row per record of every export, untyped.
 
     Columns: export_id, account_id, exported_at, pos (position in the export), rec (variant).
+    ``transactions`` read as a map gives NULL for an array and the other way
+    round, so one of the two always lists the members.  Works on batch and
+    streaming frames alike.
     """
-    spark = exports.sparkSession
-    docs = exports.select("export_id", "account_id", "exported_at", F.parse_json("payload").alias("doc"))
-    members = spark.tvf.variant_explode(F.variant_get(F.col("doc").outer(), "$.transactions", "variant"))
-    return (docs.lateralJoin(members)
-            .select("export_id", "account_id", "exported_at", "pos", F.col("value").alias("rec"))
+    doc = F.parse_json("payload")
+    members = F.coalesce(F.map_values(F.try_variant_get(doc, "$.transactions", "map<string,variant>")),
+                         F.try_variant_get(doc, "$.transactions", "array<variant>"))
+    return (exports.select("export_id", "account_id", "exported_at", F.posexplode(members).alias("pos", "rec"))
             .where(F.col("rec").isNotNull()))
 
 
