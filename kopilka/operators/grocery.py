@@ -22,12 +22,19 @@ def new_orders(listed: DataFrame, order_lines: DataFrame) -> DataFrame:
     return listed.select("account_id", "order_id").distinct().join(stored, "order_id", "left_anti")
 
 
-def lines_for_orders(orders: DataFrame, links: DataFrame, receipt_pages: DataFrame) -> DataFrame:
-    """Parsed receipt lines of the given orders, with the order id set (order_id, receipt_id, ...)."""
+def wanted_rows(orders: DataFrame, links: DataFrame, receipt_pages: DataFrame) -> DataFrame:
+    """Parsed raw rows of only the receipts that the given orders link to."""
+    ids = orders.select("order_id").distinct().join(links, "order_id").select("receipt_id").distinct()
+    return receipt_rows(receipt_pages.join(ids, "receipt_id", "left_semi"))
+
+
+def lines_for_orders(orders: DataFrame, links: DataFrame, rows: DataFrame) -> DataFrame:
+    """Typed receipt lines of the given orders, with the order id set (order_id, receipt_id, ...).
+
+    ``rows`` are parsed receipt rows (``receipt_rows``).
+    """
     wanted = orders.select("order_id").distinct().join(links, "order_id")
-    pages = receipt_pages.join(wanted.select("receipt_id").distinct(), "receipt_id", "left_semi")
-    lines = receipt_lines(receipt_rows(pages))
-    return wanted.join(lines, "receipt_id")
+    return wanted.join(receipt_lines(rows), "receipt_id")
 
 
 def loadable_lines(lines: DataFrame) -> DataFrame:
@@ -36,13 +43,14 @@ def loadable_lines(lines: DataFrame) -> DataFrame:
     return lines.join(dated.where("dated"), "order_id", "left_semi").select(*ORDER_LINE_COLUMNS)
 
 
-def order_rejects(orders: DataFrame, order_pages: DataFrame, links: DataFrame, receipt_pages: DataFrame) -> DataFrame:
-    """First reason each order cannot be loaded from the landed pages (order_id, reason)."""
+def order_rejects(orders: DataFrame, order_pages: DataFrame, links: DataFrame, rows: DataFrame) -> DataFrame:
+    """First reason each order cannot be loaded from the landed pages (order_id, reason).
+
+    ``rows`` are the parsed rows (``receipt_rows``) of at least the linked receipts.
+    """
     ids = orders.select("order_id").distinct()
     has_page = order_pages.select("order_id").distinct().withColumn("has_page", F.lit(True))
     link = links.select("order_id", "receipt_id")
-    pages = receipt_pages.join(link.select("receipt_id").distinct(), "receipt_id", "left_semi")
-    rows = receipt_rows(pages)
     item = F.col("has_table") & (F.col("row_no") > 1) & (F.col("row_no") < F.col("n_rows"))
     per_receipt = (rows.groupBy("receipt_id")
                    .agg(F.max(issue_date(F.col("date_cell"), F.col("year"))).alias("page_date"),
@@ -110,8 +118,8 @@ def price_history(lines: DataFrame) -> DataFrame:
                  F.max("price").alias("max_price"), F.avg(F.col("price").cast("double")).alias("avg_price")))
 
 
-def receipt_totals(receipt_pages: DataFrame) -> DataFrame:
-    rows = receipt_rows(receipt_pages)
+def receipt_totals(rows: DataFrame) -> DataFrame:
+    """Footer total against the sum of line totals per receipt; ``rows`` from ``receipt_rows``."""
     footers = receipt_footers(rows)
     sums = receipt_lines(rows).groupBy("receipt_id").agg(F.sum("total").cast("decimal(28,6)").alias("lines_total"))
     out = footers.join(sums, "receipt_id", "left")

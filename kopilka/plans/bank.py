@@ -30,15 +30,21 @@ def _categorized(spark, data_dir) -> DataFrame:
 def statement_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Load every landed '.csv' statement into a new version of ``transactions``.
 
-    Then registers unseen category keys (``category_discovery``).  Returns the
-    published transactions as read back.
+    Then registers unseen category keys from the published rows (the files
+    are parsed once).  Returns the published transactions as read back.
     """
     store = store_for(spark, data_dir, store)
     out = store.publish_and_read(_transactions(spark, data_dir), "transactions", key=["path", "line_no"])
-    category_discovery(spark, data_dir, store)
+    _publish_categories(spark, data_dir, store, out)
     return out
 
 
+def _publish_categories(spark, data_dir, store, transactions) -> DataFrame:
+    current = B.unique_map(landed(spark, data_dir, "category_map"))
+    new_map = B.discover_categories(transactions, current)
+    return store.publish_and_read(new_map, "category_map", key=["category", "description"])
+
+
 def statement_parse_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.parse_issues(landed(spark, data_dir, "statement_files"))
 
@@ -53,9 +59,7 @@ def category_discovery(spark: SparkSession, data_dir: str, store: TableStore | N
     The new map is published only when its key is unique and never NULL.
     """
     store = store_for(spark, data_dir, store)
-    current = B.unique_map(landed(spark, data_dir, "category_map"))
-    new_map = B.discover_categories(_transactions(spark, data_dir), current)
-    return store.publish_and_read(new_map, "category_map", key=["category", "description"])
+    return _publish_categories(spark, data_dir, store, _transactions(spark, data_dir))
 
 
 def categorized_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs whose result plain SQL can state.
+"""DuckDB SQL stating the results of the jobs that plain SQL can express.
 
 Each file is written independently of the Spark code (``json_each``,
 ``ASOF JOIN``, correlated sums) so that the two cannot share a mistake.  The

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kopilka.operators import grocery as G
 from kopilka.operators.suggest import product_features, suggest_labels
-from kopilka.plans.common import landed, store_for
+from kopilka.plans.common import landed, materialize, store_for
 from kopilka.sinks.store import TableStore
 from kopilka.sources import grocery_pages as GP
 
@@ -33,16 +33,24 @@ def receipt_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return GP.receipt_lines(rows).select(*GP.RECEIPT_LINE_COLUMNS)
 
 
-def _sync(spark, data_dir):
-    """Stored lines plus the loadable lines of new orders, and the new orders' rejects."""
+def _sync(spark, data_dir, keep: bool = False):
+    """Stored lines plus the loadable lines of new orders, and the new orders' rejects.
+
+    Stored orders are removed before any page is parsed.  With ``keep``, the
+    parsed pages are checkpointed once so that both outputs reuse one parse.
+    """
     stored = landed(spark, data_dir, "order_lines")
     fresh = G.new_orders(order_list_extract(spark, data_dir), stored)
     order_pages = landed(spark, data_dir, "order_pages").join(fresh.select("order_id"), "order_id", "left_semi")
     links = GP.receipt_links(order_pages)
-    receipts = landed(spark, data_dir, "receipt_pages")
-    lines = G.lines_for_orders(fresh, links, receipts)
+    if keep:
+        links = materialize(links)
+    rows = G.wanted_rows(fresh, links, landed(spark, data_dir, "receipt_pages"))
+    if keep:
+        rows = materialize(rows)
+    lines = G.lines_for_orders(fresh, links, rows)
     out = stored.select(*GP.ORDER_LINE_COLUMNS).unionByName(G.loadable_lines(lines))
-    rejects = G.order_rejects(fresh, order_pages, links, receipts)
+    rejects = G.order_rejects(fresh, order_pages, links, rows)
     return out, rejects
 
 
@@ -54,7 +62,7 @@ def grocery_receipt_sync(spark: SparkSession, data_dir: str, store: TableStore |
     published; the returned frame is the published ``order_lines``.
     """
     store = store_for(spark, data_dir, store)
-    out, rejects = _sync(spark, data_dir)
+    out, rejects = _sync(spark, data_dir, keep=True)
     store.publish(rejects, "grocery_rejects")
     published = store.publish_and_read(out, "order_lines")
     products = G.discover_products(published, landed(spark, data_dir, "product_map"))
@@ -73,22 +81,25 @@ def order_lines_rebuild(spark: SparkSession, data_dir: str, store: TableStore |
     """Re-parse every linked receipt and replace the stored lines of each order it covers."""
     store = store_for(spark, data_dir, store)
     links = receipt_links(spark, data_dir)
-    batch = G.lines_for_orders(links.select("order_id"), links, landed(spark, data_dir, "receipt_pages"))
+    rows = GP.receipt_rows(landed(spark, data_dir, "receipt_pages"))
+    batch = G.lines_for_orders(links.select("order_id"), links, rows)
     rebuilt = G.replace_orders(landed(spark, data_dir, "order_lines"), batch)
     return store.publish_and_read(rebuilt, "order_lines")
 
 
 def grocery_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = order_list_extract(spark, data_dir)
-    return G.order_rejects(listed, landed(spark, data_dir, "order_pages"), receipt_links(spark, data_dir),
-                           landed(spark, data_dir, "receipt_pages"))
+    links = receipt_links(spark, data_dir)
+    rows = G.wanted_rows(listed, links, landed(spark, data_dir, "receipt_pages"))
+    return G.order_rejects(listed, landed(spark, data_dir, "order_pages"), links, rows)
 
 
 def stored_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     links = receipt_links(spark, data_dir)
     stored = landed(spark, data_dir, "order_lines")
     wanted = links.join(stored.select("order_id").distinct(), "order_id", "left_semi")
-    parsed = G.lines_for_orders(wanted.select("order_id"), wanted, landed(spark, data_dir, "receipt_pages"))
+    rows = G.wanted_rows(wanted, wanted, landed(spark, data_dir, "receipt_pages"))
+    parsed = G.lines_for_orders(wanted.select("order_id"), wanted, rows)
     return G.drift(stored, parsed)
 
 
@@ -103,7 +114,7 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def receipt_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.receipt_totals(landed(spark, data_dir, "receipt_pages"))
+    return G.receipt_totals(GP.receipt_rows(landed(spark, data_dir, "receipt_pages")))
 
 
 def product_label_suggest(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:

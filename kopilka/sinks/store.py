@@ -1,10 +1,11 @@
 """Versioned tables: every publish writes a complete new version.
 
-A version is a folder ``<root>/<table>/version-<stamp>``.  Spark's file
-committer writes ``_SUCCESS`` only after every task committed, so readers take
-the newest version that has it.  A failed or interrupted write leaves an
-incomplete folder that no reader ever sees, and the previous version stays
-current.  Published versions are never modified in place.
+A version is a folder ``<root>/<table>/version-<stamp>``.  The data is
+written first; key checks then run on the written files (reading only the
+key columns, so the source is never computed twice), and only a version
+that passed gets the ``_PUBLISHED`` marker.  Readers take the newest marked
+version, so a failed, interrupted or rejected write is never seen and the
+previous version stays current.  Published versions are never modified.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from kopilka.session import shared_dir
 from kopilka.sinks.checks import KeyViolation, key_violations
 
 
+MARKER = "_PUBLISHED"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -51,7 +55,7 @@ class TableStore:
         for status in fs.listStatus(hpath):
             path = status.getPath()
             if status.isDirectory() and path.getName().startswith("version-"):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(path, MARKER)):
                     found.append(path.toString())
         return sorted(found, key=lambda p: p.rsplit("/", 1)[-1])
 
@@ -73,21 +77,24 @@ class TableStore:
                 checks: Sequence[Callable[[DataFrame], None]] = ()) -> str:
         """Write ``df`` as the new current version of ``name`` and return its path.
 
-        With ``key``, the write is refused (``KeyViolation``) when a key is NULL
-        or repeated; nothing is written then.
+        With ``key``, the version is refused (``KeyViolation``) when a key is
+        NULL or repeated; it then stays unpublished and invisible to readers.
         """
-        if key:
-            bad = key_violations(df, list(key)).limit(20).collect()
-            if bad:
-                raise KeyViolation(name, list(key), bad)
-        for check in checks:
-            check(df)
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         path = f"{self._table_dir(name)}/version-{stamp}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        written = self.spark.read.parquet(path)
+        if key:
+            bad = key_violations(written.select(*key), list(key)).limit(20).collect()
+            if bad:
+                raise KeyViolation(name, list(key), bad)
+        for check in checks:
+            check(written)
+        fs, hpath, jvm = _fs(self.spark, path)
+        fs.create(jvm.org.apache.hadoop.fs.Path(hpath, MARKER), False).close()
         return path
 
     def publish_and_read(self, df: DataFrame, name: str, **kwargs) -> DataFrame:

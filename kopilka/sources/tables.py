@@ -14,8 +14,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read a landed table.
+
+    A table stored as fewer splits than the cluster has cores (one small
+    file with one row group, say) would be parsed by a single task; with
+    ``spread`` such a table is redistributed round-robin across the cores.
+    A large table already has enough splits and is read as it is, without a
+    shuffle.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
