@@ -242,9 +242,8 @@ def cash_total_converted(ledger: DataFrame, factors: DataFrame, as_of, targets=R
     """Each account's cash in each target currency at ``as_of``, converting what the rates allow."""
     as_of = as_date(as_of)
     balances = cash_balances(ledger).where(F.col("value").isNotNull())
-    spark = ledger.sparkSession
-    target_df = spark.createDataFrame([(t,) for t in targets], "target string")
-    pairs = balances.crossJoin(F.broadcast(target_df)).withColumn("on", as_of)
+    pairs = (balances.withColumn("target", F.explode(F.array(*[F.lit(t) for t in targets])))
+             .withColumn("on", as_of))
     pairs = with_day_factor(pairs, factors, "currency", "target", "on")
     value = F.when(F.col("currency") == F.col("target"), F.col("value").cast("double")) \
         .otherwise(F.col("value").cast("double") * F.col("factor"))
@@ -309,13 +308,11 @@ def money_weighted_return(ledger: DataFrame, factors: DataFrame, daily: DataFram
     one row per calendar day plus the terminal flow.
     """
     as_of = as_date(as_of)
-    spark = ledger.sparkSession
-    target_df = spark.createDataFrame([(t,) for t in targets], "target string")
     pq = (F.col("price") * F.col("quantity")).cast("double")
     moves = (ledger.where(F.col("date").isNotNull() & (F.col("date") <= as_of)
                           & (_is("BUY", "M") | _is("SELL", "M")))
-             .select("account_id", "date", "currency", F.when(_is("BUY", "M"), -pq).otherwise(pq).alias("amount"))
-             .crossJoin(F.broadcast(target_df)))
+             .select("account_id", "date", "currency", F.when(_is("BUY", "M"), -pq).otherwise(pq).alias("amount"),
+                     F.explode(F.array(*[F.lit(t) for t in targets])).alias("target")))
     moves = with_day_factor(moves, factors, "currency", "target", "date")
     moves = moves.withColumn("flow", F.when(F.col("currency") == F.col("target"), F.col("amount"))
                              .otherwise(F.col("amount") * F.col("factor")))
