@@ -134,17 +134,23 @@ def monthly_category_spend(expense_rows: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("operations")))
 
 
-def monthly_income_spend(income_rows: DataFrame, expense_rows: DataFrame) -> DataFrame:
-    """Income, expenses and net per account and month, from one pass over both reports."""
-    both = (income_rows.select("account_id", "operation_time", F.col("payment_amount").alias("inc"),
-                               F.lit(None).cast("decimal(18,6)").alias("exp"))
-            .unionByName(expense_rows.select("account_id", "operation_time",
-                                             F.lit(None).cast("decimal(18,6)").alias("inc"),
-                                             F.col("payment_amount").alias("exp"))))
+def monthly_income_spend(categorized: DataFrame, cards: Sequence[str] = EXCLUDED_CARDS,
+                         group: str = OWN_TRANSFER_GROUP,
+                         rules: Sequence[ExclusionRule] = DEFAULT_RULES) -> DataFrame:
+    """Income, expenses and net per account and month, in one pass over the categorised rows.
+
+    A row counts as income or as an expense by exactly the tests of the two
+    reports; months with neither give no row.
+    """
+    amount = F.col("payment_amount")
+    eligible = _status_ok() & _card_ok(cards) & _group_ok(group)
+    is_income = (amount >= 0) & eligible
+    is_expense = (amount < 0) & eligible & _no_rule(rules)
     zero = F.lit(0).cast("decimal(28,6)")
-    out = (both.groupBy("account_id", month_start("operation_time").alias("month"))
-           .agg(F.coalesce(F.sum("inc").cast("decimal(28,6)"), zero).alias("income"),
-                F.coalesce(F.sum("exp").cast("decimal(28,6)"), zero).alias("expenses")))
+    out = (categorized.where(is_income | is_expense)
+           .groupBy("account_id", month_start("operation_time").alias("month"))
+           .agg(F.coalesce(F.sum(F.when(is_income, amount)).cast("decimal(28,6)"), zero).alias("income"),
+                F.coalesce(F.sum(F.when(is_expense, amount)).cast("decimal(28,6)"), zero).alias("expenses")))
     return out.withColumn("net", (F.col("income") + F.col("expenses")).cast("decimal(28,6)"))
 
 

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from kopilka.functions.parsing import month_start
-from kopilka.sources.grocery_pages import (ORDER_LINE_COLUMNS, issue_date, receipt_footers, receipt_lines,
-                                           receipt_rows)
+from kopilka.functions.parsing import flexible_decimal, month_start
+from kopilka.sources.grocery_pages import ORDER_LINE_COLUMNS, issue_date, receipt_lines, receipt_rows
 
 PRODUCT_MAP_COLUMNS = ["name", "custom_category"]
 
@@ -119,10 +118,18 @@ def price_history(lines: DataFrame) -> DataFrame:
 
 
 def receipt_totals(rows: DataFrame) -> DataFrame:
-    """Footer total against the sum of line totals per receipt; ``rows`` from ``receipt_rows``."""
-    footers = receipt_footers(rows)
-    sums = receipt_lines(rows).groupBy("receipt_id").agg(F.sum("total").cast("decimal(28,6)").alias("lines_total"))
-    out = footers.join(sums, "receipt_id", "left")
+    """Footer total against the sum of line totals per receipt; ``rows`` from ``receipt_rows``.
+
+    One aggregation over the parsed rows gives both numbers.
+    """
+    per_row = rows.where(F.col("has_table")).select(
+        "receipt_id",
+        F.when((F.col("row_no") == F.col("n_rows")) & (F.col("n_rows") >= 2),
+               F.element_at("texts", -1)).alias("footer_text"),
+        F.when((F.col("row_no") > 1) & (F.col("row_no") < F.col("n_rows")), F.element_at("texts", 6)).alias("total_text"))
+    out = (per_row.groupBy("receipt_id")
+           .agg(F.max(flexible_decimal("footer_text")).alias("footer_total"),
+                F.sum(flexible_decimal("total_text")).cast("decimal(28,6)").alias("lines_total")))
     ok = (F.col("footer_total").isNotNull() & F.col("lines_total").isNotNull()
           & (F.abs(F.col("footer_total") - F.col("lines_total")) <= 0.01))
     return out.select("receipt_id", "footer_total", "lines_total", F.coalesce(ok, F.lit(False)).alias("matches"))

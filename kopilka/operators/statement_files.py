@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from kopilka.sources.statements import PATH_PATTERN, csv_files, file_facts
 
 
-def duplicate_files(files: DataFrame) -> DataFrame:
+def duplicate_files(files: DataFrame, keep=None) -> DataFrame:
     """Statement files landed more than once with byte-identical content.
 
     Files are grouped by a SHA-256 digest plus the byte length, so only a
@@ -15,12 +15,16 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     summary is a partial aggregate (map-side combined), so a group holding a
     large share of all files never lands in one task; joining it back is a
     plain equi-join that adaptive execution splits when a group is hot.
+    ``keep`` (for example writing to the shared folder) stores the small
+    fingerprint table once, so the file bytes are read and hashed once.
     Columns: path, original_path, copies.
     """
     prints = (csv_files(files)
               .select("path", "modification_time",
                       F.sha2(F.col("content"), 256).alias("digest"),
                       F.length("content").alias("size")))
+    if keep is not None:
+        prints = keep(prints)
     groups = (prints.groupBy("digest", "size")
               .agg(F.count(F.lit(1)).alias("copies"),
                    F.min(F.struct("modification_time", "path")).alias("first"))

@@ -12,7 +12,7 @@ from kopilka.operators import bank as B
 from kopilka.operators import statement_files as SF
 from kopilka.operators.fx import USD_RUB, asof_quotes, fx_rates as fx_quotes
 from kopilka.operators.suggest import bank_key_features, suggest_labels
-from kopilka.plans.common import landed, prepare, store_for
+from kopilka.plans.common import landed, materialize, prepare, store_for
 from kopilka.sinks.checks import key_violations
 from kopilka.sinks.store import TableStore
 from kopilka.sources import candles as C
@@ -50,7 +50,7 @@ def statement_parse_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SF.duplicate_files(landed(spark, data_dir, "statement_files"))
+    return SF.duplicate_files(landed(spark, data_dir, "statement_files"), keep=materialize)
 
 
 def category_discovery(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -90,8 +90,7 @@ def monthly_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_income_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    cat = _categorized(spark, data_dir)
-    return B.monthly_income_spend(B.income(cat), B.expenses(cat))
+    return B.monthly_income_spend(_categorized(spark, data_dir))
 
 
 def uncategorized_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +153,7 @@ def mapping_export(spark: SparkSession, data_dir: str, store: TableStore | None
 
 def category_label_suggest(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
     """Suggested group for every unlabelled (category, description) of the statements."""
-    tx = _transactions(spark, data_dir)
+    tx = materialize(_transactions(spark, data_dir).select("category", "description", "mcc", "payment_amount"))
     labels = B.unique_map(landed(spark, data_dir, "category_map"))
     feats = bank_key_features(tx, labels)
     labelled = labels.where(F.col("custom_category_group").isNotNull()) \

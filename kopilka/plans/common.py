@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,5 +33,15 @@ def store_for(spark: SparkSession, data_dir: str, store: TableStore | None) -> T
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the shared checkpoint folder (survives lost executors)."""
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Used for a typed input that a job reads several times: every reader
+    then scans the written columns it needs instead of parsing the raw
+    payloads again, and the lineage is cut, so a lost executor never forces a
+    re-parse.  Each call writes a fresh folder; nothing is overwritten.
+    """
+    spark = df.sparkSession
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{shared_dir(spark)}/kopilka-work/{stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -25,8 +25,10 @@ from kopilka.sources import ledger as L
 
 # ---- ledger -----------------------------------------------------------------
 
-def _ledger(spark, data_dir) -> DataFrame:
-    return L.ledger(landed(spark, data_dir, "ledger_exports"))
+def _ledger(spark, data_dir, reuse: bool = False) -> DataFrame:
+    """The typed ledger; with ``reuse`` it is written once for a job that reads it several times."""
+    ledger = L.ledger(landed(spark, data_dir, "ledger_exports"))
+    return materialize(ledger) if reuse else ledger
 
 
 def ledger_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -54,7 +56,7 @@ def cash_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cash_balance_history(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return CA.cash_balance_history(_ledger(spark, data_dir), as_of)
+    return CA.cash_balance_history(_ledger(spark, data_dir, reuse=True), as_of)
 
 
 def dividend_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +74,9 @@ def reporting_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- prices and rates -------------------------------------------------------
 
-def _prices(spark, data_dir) -> DataFrame:
-    return C.prices(landed(spark, data_dir, "candle_responses"))
+def _prices(spark, data_dir, reuse: bool = False) -> DataFrame:
+    prices = C.prices(landed(spark, data_dir, "candle_responses"))
+    return materialize(prices) if reuse else prices
 
 
 def _factors(spark, data_dir, as_of) -> DataFrame:
@@ -113,18 +116,20 @@ def daily_last_close(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
 
 
 def unpriced_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = _ledger(spark, data_dir)
+    ledger = _ledger(spark, data_dir, reuse=True)
     return PR.unpriced_instruments(PR.price_universe(ledger), _prices(spark, data_dir), ledger)
 
 
 def cash_total_converted(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each account's cash in roubles and in dollars at ``as_of``."""
     return PF.cash_total_converted(_ledger(spark, data_dir), _factors(spark, data_dir, as_of), as_of)
 
 
 # ---- bonds ------------------------------------------------------------------
 
-def _coupons(spark, data_dir) -> DataFrame:
-    return BP.coupons(landed(spark, data_dir, "bond_pages"))
+def _coupons(spark, data_dir, reuse: bool = False) -> DataFrame:
+    coupons = BP.coupons(landed(spark, data_dir, "bond_pages"))
+    return materialize(coupons) if reuse else coupons
 
 
 def bond_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +160,10 @@ def upcoming_coupons(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
 
 def daily_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Position, cost, income, value and profit per reporting series and day."""
-    return PF.daily_performance(_ledger(spark, data_dir), _prices(spark, data_dir), _coupons(spark, data_dir),
-                                _factors(spark, data_dir, as_of), as_of)
+    prices = _prices(spark, data_dir, reuse=True)
+    factors = FX.fx_daily_factors(FX.fx_rates(prices), as_of)
+    return PF.daily_performance(_ledger(spark, data_dir, reuse=True), prices, _coupons(spark, data_dir, reuse=True),
+                                factors, as_of)
 
 
 def performance_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -198,11 +205,12 @@ def negative_positions(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
 
 def stale_prices(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                  max_age_days: int = 5) -> DataFrame:
-    return PF.stale_prices(_ledger(spark, data_dir), _prices(spark, data_dir), as_of, max_age_days)
+    return PF.stale_prices(_ledger(spark, data_dir, reuse=True), _prices(spark, data_dir), as_of, max_age_days)
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    ledger = _ledger(spark, data_dir)
-    factors = materialize(_factors(spark, data_dir, as_of))
-    daily = PF.daily_performance(ledger, _prices(spark, data_dir), _coupons(spark, data_dir), factors, as_of)
+    ledger = _ledger(spark, data_dir, reuse=True)
+    prices = _prices(spark, data_dir, reuse=True)
+    factors = materialize(FX.fx_daily_factors(FX.fx_rates(prices), as_of))
+    daily = PF.daily_performance(ledger, prices, _coupons(spark, data_dir, reuse=True), factors, as_of)
     return PF.money_weighted_return(ledger, factors, daily, as_of)

@@ -27,7 +27,7 @@ SCHEDULE_HEADERS = [
 COUPON_COLUMNS = ["bond", "payment_date", "coupon", "payment", "percent", "nominal"]
 
 _PAGE_ROWS_SCHEMA = ("bond string, fetched_at timestamp, has_schedule boolean, start_cell string, "
-                     "row_no int, cells array<string>")
+                     "header array<string>, row_no int, cells array<string>")
 
 
 def _squeeze(text: str) -> str:
@@ -61,11 +61,13 @@ def _page_rows(batches):
             root = H.parse(html)
             rows = _schedule(root)
             start = _start_cell(root)
+            header = rows[0] if rows else None
             if not rows:
-                out.append((bond, fetched_at, rows is not None, start, None, None))
+                out.append((bond, fetched_at, rows is not None, start, header, None, None))
             for i, cells in enumerate(rows or [], 1):
-                out.append((bond, fetched_at, True, start, i, cells))
-        yield pd.DataFrame(out, columns=["bond", "fetched_at", "has_schedule", "start_cell", "row_no", "cells"])
+                out.append((bond, fetched_at, True, start, header, i, cells))
+        yield pd.DataFrame(out, columns=["bond", "fetched_at", "has_schedule", "start_cell", "header", "row_no",
+                                         "cells"])
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -85,21 +87,19 @@ def _start_date(start_cell):
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Per latest page: raw rows plus the header row, start date and reject reason."""
+    """Per latest page: raw rows (each with its header row), start date and reject reason."""
     rows = page_rows(latest_pages(pages))
-    headers = (rows.where(F.col("row_no") == 1)
-               .select("bond", F.col("cells").alias("header")))
-    with_header = rows.join(headers, "bond", "left")
     reason = (F.when(~F.col("has_schedule"), "no_schedule")
               .when(_start_date(F.col("start_cell")).isNull(), "no_start_date")
               .when(~F.coalesce(F.array_contains("header", SCHEDULE_HEADERS[0][0]), F.lit(False)),
                     "no_payment_date_header"))
-    return with_header.withColumn("reason", reason).withColumn("start_date", _start_date(F.col("start_cell")))
+    return rows.withColumn("reason", reason).withColumn("start_date", _start_date(F.col("start_cell")))
 
 
 def page_rejects(pages: DataFrame) -> DataFrame:
-    return (parsed_pages(pages).where(F.col("reason").isNotNull())
-            .select("bond", "fetched_at", "reason").distinct())
+    """One row per latest page that cannot give a schedule: bond, fetched_at, reason."""
+    first = F.col("row_no").isNull() | (F.col("row_no") == 1)
+    return parsed_pages(pages).where(first & F.col("reason").isNotNull()).select("bond", "fetched_at", "reason")
 
 
 def _cell(name: str):
@@ -110,16 +110,15 @@ def _cell(name: str):
 def coupons(pages: DataFrame) -> DataFrame:
     """Typed coupon rows plus one anchor row per bond at its first trading date.
 
-    Pages without a schedule or a start date give no rows.
+    Pages without a schedule or a start date give no rows.  The header row of
+    each page becomes its anchor in the same projection, so each page is
+    parsed once.
     """
-    parsed = parsed_pages(pages).where(F.col("has_schedule") & F.col("start_date").isNotNull())
-    cols = dict(SCHEDULE_HEADERS)
-    inv = {v: k for k, v in cols.items()}
-    body = (parsed.where(F.col("row_no") > 1)
-            .select("bond",
-                    P.day_first_date(_cell(inv["payment_date"])).alias("payment_date"),
-                    *[P.leading_decimal(_cell(inv[c])).alias(c) for c in ("coupon", "payment", "percent", "nominal")]))
-    anchors = (parsed.where(F.col("row_no") == 1)
-               .select("bond", F.col("start_date").alias("payment_date"),
-                       *[F.lit(None).cast("decimal(18,6)").alias(c) for c in ("coupon", "payment", "percent", "nominal")]))
-    return body.unionByName(anchors).select(*COUPON_COLUMNS)
+    parsed = parsed_pages(pages).where(F.col("has_schedule") & F.col("start_date").isNotNull()
+                                       & F.col("row_no").isNotNull())
+    inv = {c: h for h, c in SCHEDULE_HEADERS}
+    anchor = F.col("row_no") == 1
+    amounts = [F.when(~anchor, P.leading_decimal(_cell(inv[c]))).alias(c)
+               for c in ("coupon", "payment", "percent", "nominal")]
+    day = F.when(anchor, F.col("start_date")).otherwise(P.day_first_date(_cell(inv["payment_date"])))
+    return parsed.select("bond", day.alias("payment_date"), *amounts)

@@ -128,11 +128,3 @@ def receipt_lines(rows: DataFrame) -> DataFrame:
         P.flexible_decimal(_cell("texts", 5)).alias("price"),
         P.flexible_decimal(_cell("texts", 6)).alias("total"),
     )
-
-
-def receipt_footers(rows: DataFrame) -> DataFrame:
-    """Per receipt with a positions table: the footer total (last cell of the last row)."""
-    last = F.when(F.col("n_rows") >= 2, P.flexible_decimal(F.element_at("texts", -1)))
-    return (rows.where(F.col("has_table"))
-            .where((F.col("row_no") == F.col("n_rows")) | F.col("row_no").isNull())
-            .select("receipt_id", last.alias("footer_total")))

@@ -14,6 +14,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+_SPLITS: dict[tuple[str, str], int] = {}
+
+
+def _splits(spark: SparkSession, path: str, df: DataFrame) -> int:
+    """Number of scan splits of a table, remembered per application (it only guides spreading)."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _SPLITS:
+        _SPLITS[key] = df.rdd.getNumPartitions()
+    return _SPLITS[key]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read a landed table.
 
@@ -23,10 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     A large table already has enough splits and is read as it is, without a
     shuffle.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    df = spark.read.parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if _splits(spark, path, df) < cores:
             df = df.repartition(cores)
     return df
 

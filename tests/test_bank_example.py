@@ -71,3 +71,13 @@ def test_discovery_adds_each_unseen_key_once(spark):
     assert added == {("Food", "Cafe")}
     again = bank.discover_categories(tx, new_map)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, new_map.collect()))
+
+
+def test_monthly_income_spend_matches_the_reports(spark):
+    tx, labels = _frames(spark)
+    cat = bank.categorize(tx, labels)
+    got = {r["month"]: (r["income"], r["expenses"], r["net"])
+           for r in bank.monthly_income_spend(cat, cards=("*0000",), group="Transfers", rules=RULES).collect()}
+    inc = sum(r["payment_amount"] for r in bank.income(cat, cards=("*0000",), group="Transfers").collect())
+    exp = sum(r["payment_amount"] for r in bank.expenses(cat, cards=("*0000",), group="Transfers", rules=RULES).collect())
+    assert got == {dt.date(2024, 1, 1): (inc, exp, inc + exp)}
