@@ -33,25 +33,23 @@ def receipt_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return GP.receipt_lines(rows).select(*GP.RECEIPT_LINE_COLUMNS)
 
 
-def _sync(spark, data_dir, keep: bool = False):
-    """Stored lines plus the loadable lines of new orders, and the new orders' rejects.
+def _sync(spark, data_dir):
+    """Stored lines plus the loadable lines of new orders, the new orders' rejects, and the listed orders.
 
-    Stored orders are removed before any page is parsed.  With ``keep``, the
-    parsed pages are checkpointed once so that both outputs reuse one parse.
+    Stored orders are removed before any receipt page is parsed.  The parsed
+    order list, print links and receipt rows are each written once to the
+    shared folder, so every output reuses one parse of each page.
     """
     stored = landed(spark, data_dir, "order_lines")
-    fresh = G.new_orders(order_list_extract(spark, data_dir), stored)
+    listed = materialize(order_list_extract(spark, data_dir))
+    fresh = G.new_orders(listed, stored)
     order_pages = landed(spark, data_dir, "order_pages").join(fresh.select("order_id"), "order_id", "left_semi")
-    links = GP.receipt_links(order_pages)
-    if keep:
-        links = materialize(links)
-    rows = G.wanted_rows(fresh, links, landed(spark, data_dir, "receipt_pages"))
-    if keep:
-        rows = materialize(rows)
+    links = materialize(GP.receipt_links(order_pages))
+    rows = materialize(G.wanted_rows(fresh, links, landed(spark, data_dir, "receipt_pages")))
     lines = G.lines_for_orders(fresh, links, rows)
     out = stored.select(*GP.ORDER_LINE_COLUMNS).unionByName(G.loadable_lines(lines))
     rejects = G.order_rejects(fresh, order_pages, links, rows)
-    return out, rejects
+    return out, rejects, listed
 
 
 def grocery_receipt_sync(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -62,7 +60,7 @@ def grocery_receipt_sync(spark: SparkSession, data_dir: str, store: TableStore |
     published; the returned frame is the published ``order_lines``.
     """
     store = store_for(spark, data_dir, store)
-    out, rejects = _sync(spark, data_dir, keep=True)
+    out, rejects, _ = _sync(spark, data_dir)
     store.publish(rejects, "grocery_rejects")
     published = store.publish_and_read(out, "order_lines")
     products = G.discover_products(published, landed(spark, data_dir, "product_map"))
@@ -72,7 +70,7 @@ def grocery_receipt_sync(spark: SparkSession, data_dir: str, store: TableStore |
 
 def product_discovery(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     store = store_for(spark, data_dir, store)
-    out, _ = _sync(spark, data_dir)
+    out, _, _ = _sync(spark, data_dir)
     products = G.discover_products(out, landed(spark, data_dir, "product_map"))
     return store.publish_and_read(products, "product_map", key=["name"])
 
@@ -88,8 +86,8 @@ def order_lines_rebuild(spark: SparkSession, data_dir: str, store: TableStore |
 
 
 def grocery_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    listed = order_list_extract(spark, data_dir)
-    links = receipt_links(spark, data_dir)
+    listed = materialize(order_list_extract(spark, data_dir))
+    links = materialize(receipt_links(spark, data_dir))
     rows = G.wanted_rows(listed, links, landed(spark, data_dir, "receipt_pages"))
     return G.order_rejects(listed, landed(spark, data_dir, "order_pages"), links, rows)
 
@@ -97,19 +95,19 @@ def grocery_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     links = receipt_links(spark, data_dir)
     stored = landed(spark, data_dir, "order_lines")
-    wanted = links.join(stored.select("order_id").distinct(), "order_id", "left_semi")
+    wanted = materialize(links.join(stored.select("order_id").distinct(), "order_id", "left_semi"))
     rows = G.wanted_rows(wanted, wanted, landed(spark, data_dir, "receipt_pages"))
     parsed = G.lines_for_orders(wanted.select("order_id"), wanted, rows)
     return G.drift(stored, parsed)
 
 
 def grocery_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, _ = _sync(spark, data_dir)
-    return G.monthly_spend(out, order_list_extract(spark, data_dir), landed(spark, data_dir, "product_map"))
+    out, _, listed = _sync(spark, data_dir)
+    return G.monthly_spend(out, listed, landed(spark, data_dir, "product_map"))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, _ = _sync(spark, data_dir)
+    out, _, _ = _sync(spark, data_dir)
     return G.price_history(out)
 
 
@@ -119,8 +117,9 @@ def receipt_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_label_suggest(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
     """Suggested category for each product name that has no label yet."""
-    out, _ = _sync(spark, data_dir)
-    products = G.discover_products(out, landed(spark, data_dir, "product_map"))
+    out, _, _ = _sync(spark, data_dir)
+    out = materialize(out)
+    products = materialize(G.discover_products(out, landed(spark, data_dir, "product_map")))
     feats = product_features(out, products)
     labelled = products.where(F.col("custom_category").isNotNull()) \
         .select("name", F.col("custom_category").alias("label"))
