@@ -28,6 +28,7 @@ from kopilka.operators.bonds import accruals
 from kopilka.operators.cash import cash_balances
 from kopilka.operators.fx import with_day_factor
 from kopilka.operators.prices import daily_last_close, instrument_rows
+from kopilka.functions.parsing import utc_date
 from kopilka.operators.timeseries import as_date, carry_forward, day_spine
 from kopilka.sources.ledger import MONEY
 
@@ -232,7 +233,7 @@ def stale_prices(ledger: DataFrame, prices: DataFrame, as_of, max_age_days: int
     as_of = as_date(as_of)
     held = positions_at(ledger, as_of).where(F.col("quantity") > 0).select("account_id", "ticker")
     closes = (daily_last_close(prices, as_of).where(F.col("date") == as_of)
-              .select("ticker", F.to_date(F.col("close_time")).alias("last_close_date")))
+              .select("ticker", utc_date("close_time").alias("last_close_date")))
     out = held.join(closes, "ticker", "left").withColumn("age_days", F.datediff(as_of, "last_close_date"))
     return (out.where(F.col("last_close_date").isNull() | (F.col("age_days") > max_age_days))
             .select("account_id", "ticker", "last_close_date", F.col("age_days").cast("int")))

@@ -27,8 +27,13 @@ QUERIES = {
     "fx_daily_factors": ("fx_daily_factors", ("prices",)),
     "daily_last_close": ("daily_last_close", ("prices",)),
     "price_gaps": ("price_gaps", ("prices",)),
+    "ledger_parse_issues": ("ledger_parse_issues", ("records",)),
+    "ledger_key_check": ("ledger_key_check", ("records",)),
+    "cash_total_converted": ("cash_total_converted", ("ledger", "cash_effects", "prices")),
+    "unpriced_instruments": ("unpriced_instruments", ("ledger", "prices")),
 }
-_SHARED = {"ledger": "typed_ledger", "prices": "typed_prices", "cash_effects": "cash_effects"}
+_SHARED = {"ledger": "typed_ledger", "prices": "typed_prices", "cash_effects": "cash_effects",
+           "records": "ledger_records"}
 
 
 def _text(name: str) -> str:
