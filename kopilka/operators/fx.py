@@ -22,6 +22,8 @@ DEFAULT_PAIRS = {USD_RUB_TICKER: USD_RUB}
 FX_HISTORY_START = dt.date(2016, 1, 1)
 
 _MICROS_PER_DAY = 86_400_000_000
+# Largest side broadcast to every task, in rows; bigger tables are joined by shuffle.
+BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def fx_rates(prices: DataFrame, pairs: dict[str, str] | None = None) -> DataFrame:
@@ -85,14 +87,25 @@ def convert_on_day(amount: Column, from_ccy: Column, to_ccy: Column, factor: Col
     return F.when(from_ccy == to_ccy, amount.cast("double")).otherwise(amount.cast("double") * factor)
 
 
+def factor_rows(as_of, start=FX_HISTORY_START, pairs: dict[str, str] | None = None) -> int:
+    """Upper bound on the rows of ``fx_daily_factors``: days x 2 directions x pairs."""
+    as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    days = max((as_of - start).days + 1, 0)
+    return days * 2 * len(set((pairs or DEFAULT_PAIRS).values()))
+
+
 def with_day_factor(df: DataFrame, factors: DataFrame, from_col: str, to_col: str, date_col: str,
-                    out: str = "factor") -> DataFrame:
+                    out: str = "factor", broadcast: bool = True) -> DataFrame:
     """Attach the end-of-day factor for (from, to, date); NULL when there is none.
 
-    ``factors`` is bounded by days x directions, so it is broadcast.
+    Pass ``broadcast`` from ``factor_rows(...) <= BROADCAST_ROW_LIMIT``: the
+    factor table is bounded by its calendar, so its size is known before any
+    job runs.  Otherwise it is joined by shuffle on the date.
     """
-    f = F.broadcast(factors.select(F.col("date").alias("_fd"), F.col("from_currency").alias("_ff"),
-                                   F.col("to_currency").alias("_ft"), F.col("factor").alias(out)))
+    f = factors.select(F.col("date").alias("_fd"), F.col("from_currency").alias("_ff"),
+                       F.col("to_currency").alias("_ft"), F.col("factor").alias(out))
+    if broadcast:
+        f = F.broadcast(f)
     cond = (F.col(date_col) == F.col("_fd")) & (F.col(from_col) == F.col("_ff")) & (F.col(to_col) == F.col("_ft"))
     return df.join(f, cond, "left").drop("_fd", "_ff", "_ft")
 
@@ -110,16 +123,20 @@ def asof_quotes(facts: DataFrame, rates: DataFrame, time_col: str, rate_col: str
     Adds ``quote_value`` and ``quote_time`` (NULL when no quote precedes the
     fact).  Quote intervals are cut at day boundaries and joined on (pair,
     UTC day) plus a range test; the last quote, open-ended, is attached from
-    a one-row-per-pair table.  Both sides are bounded by the calendar and
-    broadcast, so the fact table is never shuffled.
+    a one-row-per-pair table.  The pieces number the quotes plus the days
+    they span; they are counted first and broadcast only below
+    ``BROADCAST_ROW_LIMIT``, otherwise joined by shuffle on (pair, day), where
+    adaptive execution splits a hot day.
     """
     iv = quote_intervals(rates)
     closed = iv.where(F.col("next_time").isNotNull())
     pieces = closed.select("rate", "time", "value", "next_time",
                            F.explode(F.sequence(utc_date("time"), utc_date("next_time"))).alias("day"))
-    pieces = F.broadcast(pieces.select(F.col("rate").alias("_r"), F.col("day").alias("_d"),
-                                       F.col("time").alias("_t"), F.col("value").alias("_v"),
-                                       F.col("next_time").alias("_n")))
+    pieces = pieces.select(F.col("rate").alias("_r"), F.col("day").alias("_d"),
+                           F.col("time").alias("_t"), F.col("value").alias("_v"),
+                           F.col("next_time").alias("_n"))
+    if pieces.count() <= BROADCAST_ROW_LIMIT:
+        pieces = F.broadcast(pieces)
     last = F.broadcast(iv.where(F.col("next_time").isNull())
                        .select(F.col("rate").alias("_lr"), F.col("time").alias("_lt"), F.col("value").alias("_lv")))
     t = F.col(time_col)

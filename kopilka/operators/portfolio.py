@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from kopilka.operators.bonds import accruals
 from kopilka.operators.cash import cash_balances
-from kopilka.operators.fx import with_day_factor
+from kopilka.operators.fx import BROADCAST_ROW_LIMIT, factor_rows, with_day_factor
 from kopilka.operators.prices import daily_last_close, instrument_rows
 from kopilka.functions.parsing import utc_date
 from kopilka.operators.timeseries import as_date, carry_forward, day_spine
@@ -94,12 +94,13 @@ def daily_performance(ledger: DataFrame, prices: DataFrame, coupons: DataFrame,
     converted at their own day's factor, the close and accrued interest at
     the valued day's factor.
     """
+    small = factor_rows(as_of) <= BROADCAST_ROW_LIMIT
     as_of = as_date(as_of)
     series = reporting_series(ledger)
     starts = ledger.where(F.col("date").isNotNull()).groupBy("account_id").agg(F.min("date").alias("start"))
     flows = _daily_flows(ledger).where(F.col("date") <= as_of)
     per_series = (series.join(flows.withColumnRenamed("instrument", "ticker"), ["account_id", "ticker"]))
-    per_series = with_day_factor(per_series, factors, "original_currency", "currency", "date")
+    per_series = with_day_factor(per_series, factors, "original_currency", "currency", "date", broadcast=small)
     converted = per_series.select(*SERIES_KEY, "ticker_full", "date", F.col("dq"),
                                   *[_converted(c).alias(c) for c in ("dspent", "dfees", "dgot", "ddivs")],
                                   "drows")
@@ -126,7 +127,7 @@ def daily_performance(ledger: DataFrame, prices: DataFrame, coupons: DataFrame,
     grid = carried.unionByName(lead_in)
     valuation = ticker_valuation(prices, coupons, ledger, as_of)
     valued = grid.join(valuation, ["ticker", "date"], "left")
-    valued = with_day_factor(valued, factors, "original_currency", "currency", "date")
+    valued = with_day_factor(valued, factors, "original_currency", "currency", "date", broadcast=small)
     price = _converted("close")
     nkd = _converted("nkd")
     out = (valued.withColumn("current_price", price)
@@ -241,11 +242,12 @@ def stale_prices(ledger: DataFrame, prices: DataFrame, as_of, max_age_days: int
 
 def cash_total_converted(ledger: DataFrame, factors: DataFrame, as_of, targets=REPORT_CURRENCIES) -> DataFrame:
     """Each account's cash in each target currency at ``as_of``, converting what the rates allow."""
+    small = factor_rows(as_of) <= BROADCAST_ROW_LIMIT
     as_of = as_date(as_of)
     balances = cash_balances(ledger).where(F.col("value").isNotNull())
     pairs = (balances.withColumn("target", F.explode(F.array(*[F.lit(t) for t in targets])))
              .withColumn("on", as_of))
-    pairs = with_day_factor(pairs, factors, "currency", "target", "on")
+    pairs = with_day_factor(pairs, factors, "currency", "target", "on", broadcast=small)
     value = F.when(F.col("currency") == F.col("target"), F.col("value").cast("double")) \
         .otherwise(F.col("value").cast("double") * F.col("factor"))
     return (pairs.withColumn("converted", value)
@@ -308,13 +310,14 @@ def money_weighted_return(ledger: DataFrame, factors: DataFrame, daily: DataFram
     summed per day before the solver runs, so each solver group holds at most
     one row per calendar day plus the terminal flow.
     """
+    small = factor_rows(as_of) <= BROADCAST_ROW_LIMIT
     as_of = as_date(as_of)
     pq = (F.col("price") * F.col("quantity")).cast("double")
     moves = (ledger.where(F.col("date").isNotNull() & (F.col("date") <= as_of)
                           & (_is("BUY", "M") | _is("SELL", "M")))
              .select("account_id", "date", "currency", F.when(_is("BUY", "M"), -pq).otherwise(pq).alias("amount"),
                      F.explode(F.array(*[F.lit(t) for t in targets])).alias("target")))
-    moves = with_day_factor(moves, factors, "currency", "target", "date")
+    moves = with_day_factor(moves, factors, "currency", "target", "date", broadcast=small)
     moves = moves.withColumn("flow", F.when(F.col("currency") == F.col("target"), F.col("amount"))
                              .otherwise(F.col("amount") * F.col("factor")))
     day_flows = (moves.groupBy("account_id", F.col("target").alias("currency"), "date")
