@@ -147,3 +147,31 @@ def asof_quotes(facts: DataFrame, rates: DataFrame, time_col: str, rate_col: str
     return (joined.withColumn("quote_time", F.coalesce("_t", "_lt"))
             .withColumn("quote_value", F.when(F.col("_t").isNotNull(), F.col("_v")).otherwise(F.col("_lv")))
             .drop("_fd", "_r", "_d", "_t", "_v", "_n", "_lr", "_lt", "_lv"))
+
+
+def convert_at(facts: DataFrame, rates: DataFrame, amount_col: str, from_col: str, to_col: str, time_col: str,
+               out: str = "converted") -> DataFrame:
+    """Convert ``amount_col`` from one currency to another at the rate in force at ``time_col``.
+
+    The same currency is returned as is, with no lookup.  Otherwise the latest
+    quote at or before the instant is taken from the pair quoted either way:
+    a direct pair (``from/to``) multiplies, an inverse pair (``to/from``)
+    divides.  No quote, or a NULL or zero quote, gives NULL; there are no
+    cross rates.  Adds ``out`` and ``<out>_rate_time``.
+    """
+    src, dst, t = F.col(from_col), F.col(to_col), F.col(time_col)
+    direct = F.concat(src, F.lit("/"), dst)
+    inverse = F.concat(dst, F.lit("/"), src)
+    with_d = asof_quotes(facts.withColumn("_pair_d", direct), rates, time_col, "_pair_d") \
+        .withColumnRenamed("quote_value", "_qd").withColumnRenamed("quote_time", "_td")
+    with_i = asof_quotes(with_d.withColumn("_pair_i", inverse), rates, time_col, "_pair_i") \
+        .withColumnRenamed("quote_value", "_qi").withColumnRenamed("quote_time", "_ti")
+    amount = F.col(amount_col).cast("double")
+    qd, qi = F.col("_qd").cast("double"), F.col("_qi").cast("double")
+    use_direct = F.col("_td").isNotNull() & (F.col("_ti").isNull() | (F.col("_td") >= F.col("_ti")))
+    value = (F.when(src == dst, amount)
+             .when(use_direct, F.when(qd != 0, amount * qd))
+             .when(F.col("_ti").isNotNull(), F.when(qi != 0, amount / qi)))
+    rate_time = F.when(src != dst, F.when(use_direct, F.col("_td")).otherwise(F.col("_ti")))
+    return (with_i.withColumn(out, value).withColumn(f"{out}_rate_time", rate_time)
+            .drop("_pair_d", "_pair_i", "_qd", "_td", "_qi", "_ti"))

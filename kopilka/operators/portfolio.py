@@ -335,3 +335,19 @@ def money_weighted_return(ledger: DataFrame, factors: DataFrame, daily: DataFram
     return (allflows.select("account_id", "currency", "day", "flow", "nulls")
             .groupBy("account_id", "currency")
             .applyInPandas(_irr_groups, "account_id bigint, currency string, annual_rate double"))
+
+
+def report_order(df: DataFrame, report: str) -> DataFrame:
+    """Presentation order of a report: a global sort, so apply it only to what is shown.
+
+    ``daily``: newest date first, then ticker; ``current``: largest share
+    first with NULL shares first; ``weekly``: newest week-end first, then the
+    series label.
+    """
+    if report == "daily":
+        return df.orderBy(F.col("date").desc(), F.col("ticker").asc())
+    if report == "current":
+        return df.orderBy(F.col("share").desc_nulls_first())
+    if report == "weekly":
+        return df.orderBy(F.col("date").desc(), F.col("ticker_full").asc())
+    raise ValueError(report)

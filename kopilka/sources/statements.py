@@ -55,6 +55,17 @@ _RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
 PATH_PATTERN = r"acc-([0-9]+)/[^/]+/card-(.{4})_([0-9]{4})-([0-9]{2})\.csv$"
 
 
+def statement_files_from_folder(spark, folder: str, recursive: bool = True) -> DataFrame:
+    """Statement files lying in a folder, as the landed table ``(path, modification_time, length, content)``.
+
+    Spark's ``binaryFile`` source lists and reads the files in parallel; only
+    names ending in '.csv' (case-sensitive) are read.
+    """
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+            .option("recursiveFileLookup", str(recursive).lower()).load(folder)
+            .select("path", F.col("modificationTime").alias("modification_time"), "length", "content"))
+
+
 def csv_files(files: DataFrame) -> DataFrame:
     """Only statement files: the path ends in '.csv' (case-sensitive)."""
     return files.where(F.col("path").endswith(".csv"))

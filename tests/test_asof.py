@@ -119,3 +119,21 @@ def test_carry_forward_grid_size(spark):
     assert len(rows) == 10 + 2
     assert rows[("k", dt.date(2024, 1, 4))] == 1 and rows[("k", dt.date(2024, 1, 10))] == 2
     assert out.where(F.col("key") == "j").count() == 2
+
+
+def test_convert_at_uses_either_direction(spark):
+    rates = spark.createDataFrame([
+        (dt.datetime(2024, 1, 1, 7, tzinfo=UTC), "USD/RUB", Decimal(80)),
+        (dt.datetime(2024, 1, 3, 7, tzinfo=UTC), "USD/RUB", Decimal(100)),
+        (dt.datetime(2024, 1, 4, 7, tzinfo=UTC), "USD/RUB", Decimal(0)),
+    ], "time timestamp, rate string, value decimal(18,6)")
+    facts = spark.createDataFrame([
+        (1, Decimal(2), "USD", "RUB", dt.datetime(2024, 1, 2, tzinfo=UTC)),
+        (2, Decimal(200), "RUB", "USD", dt.datetime(2024, 1, 3, 8, tzinfo=UTC)),
+        (3, Decimal(5), "EUR", "EUR", None),
+        (4, Decimal(5), "EUR", "USD", dt.datetime(2024, 1, 3, 8, tzinfo=UTC)),
+        (5, Decimal(5), "USD", "RUB", dt.datetime(2023, 12, 31, tzinfo=UTC)),
+        (6, Decimal(5), "USD", "RUB", dt.datetime(2024, 1, 5, tzinfo=UTC)),
+    ], "id int, amount decimal(18,6), src string, dst string, at timestamp")
+    got = {r["id"]: r["converted"] for r in fx.convert_at(facts, rates, "amount", "src", "dst", "at").collect()}
+    assert got == {1: 160.0, 2: 2.0, 3: 5.0, 4: None, 5: None, 6: None}

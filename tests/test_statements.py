@@ -120,3 +120,26 @@ def test_month_coverage(spark, data_root):
             y, mo = (y + 1, 1) if mo == 12 else (y, mo + 1)
     got = {tuple(r) for r in bank.statement_month_coverage(spark, data_dir).collect()}
     assert got == want
+
+
+def test_folder_of_files_reads_like_the_landed_table(spark, data_root):
+    import tempfile
+
+    from kopilka.sources import statements as S
+
+    data_dir = os.path.join(data_root, "odd")
+    folder = tempfile.mkdtemp(prefix="kopilka-statements-")
+    files = pq.read_table(os.path.join(data_dir, "statement_files.parquet")).to_pylist()[:12]
+    for i, f in enumerate(files):
+        name = f["path"].rsplit("/", 1)[-1]
+        sub = os.path.join(folder, f"batch{i}")
+        os.makedirs(sub)
+        with open(os.path.join(sub, name), "wb") as out:
+            out.write(f["content"])
+    landed = S.statement_files_from_folder(spark, folder)
+    csv_count = sum(1 for f in files if f["path"].endswith(".csv"))
+    assert landed.count() == csv_count
+    rows = S.transactions(landed).count()
+    want = sum(len(list(csv.reader(io.StringIO(f["content"].decode("cp1251"), newline=""), delimiter=";"))) - 1
+               for f in files if f["path"].endswith(".csv"))
+    assert rows == want
