@@ -207,6 +207,22 @@ def portfolio_value_daily(daily: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("series")))
 
 
+def currency_exposure(daily: DataFrame) -> DataFrame:
+    """Share of each account's visible value by original currency, per day and reporting currency.
+
+    value sums current_value of the visible series with that original
+    currency (NULL terms skipped); share is value over the account's visible
+    total in that reporting currency on that day, NULL when the total is NULL
+    or 0.  The share window holds one row per original currency.
+    """
+    per = (daily.where(F.col("visible"))
+           .groupBy("account_id", "date", "currency", "original_currency")
+           .agg(F.sum("current_value").alias("value"), F.count(F.lit(1)).alias("series")))
+    total = F.sum("value").over(Window.partitionBy("account_id", "date", "currency"))
+    return per.withColumn("share", F.when(total != 0, F.col("value") / total)) \
+        .select("account_id", "date", "currency", "original_currency", "value", "share", "series")
+
+
 def negative_positions(daily: DataFrame) -> DataFrame:
     neg = F.col("quantity") < 0
     return (daily.groupBy("account_id", "ticker")

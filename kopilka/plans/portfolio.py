@@ -199,6 +199,11 @@ def portfolio_value_daily(spark: SparkSession, data_dir: str, as_of: dt.date = D
     return PF.portfolio_value_daily(daily_performance(spark, data_dir, as_of))
 
 
+def currency_exposure(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per account, day and reporting currency: visible value and its share by original currency."""
+    return PF.currency_exposure(daily_performance(spark, data_dir, as_of))
+
+
 def negative_positions(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return PF.negative_positions(daily_performance(spark, data_dir, as_of))
 

@@ -138,3 +138,14 @@ def test_weekly(daily):
     assert r["date"] == dt.date(2024, 1, 7)
     assert r["current_value"] == pytest.approx(100)
     assert r["total"] == pytest.approx(-1)
+
+
+def test_currency_exposure(daily):
+    rows = {(r["currency"], r["original_currency"]): r for r in
+            portfolio.currency_exposure(daily).where(F.col("date") == AS_OF).collect()}
+    rub_total = 9000 + 2010
+    assert rows[("RUB", "USD")]["value"] == pytest.approx(9000)
+    assert rows[("RUB", "USD")]["share"] == pytest.approx(9000 / rub_total)
+    assert rows[("RUB", "RUB")]["share"] == pytest.approx(2010 / rub_total)
+    assert rows[("RUB", "EUR")]["value"] is None
+    assert rows[("EUR", "EUR")]["share"] == pytest.approx(1.0)
