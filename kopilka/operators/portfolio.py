@@ -44,22 +44,21 @@ def reporting_series(ledger: DataFrame, targets=REPORT_CURRENCIES) -> DataFrame:
 
     Per account and ticker: (t, min currency, min currency) over all rows, and
     for each target T, (t, min currency of rows not in T, T).  Duplicates are
-    removed, so a RUB instrument has two series and a EUR one three.
+    removed, so a RUB instrument has two series and a EUR one three.  One
+    aggregation computes every minimum.
     """
     base = ledger.where(F.col("ticker").isNotNull() & (F.col("ticker") != MONEY)) \
         .select("account_id", "ticker", "currency")
-    own = (base.groupBy("account_id", "ticker").agg(F.min("currency").alias("original_currency"))
-           .withColumn("currency", F.col("original_currency")))
-    parts = [own]
-    for t in targets:
-        parts.append(base.where(F.col("currency") != t).groupBy("account_id", "ticker")
-                     .agg(F.min("currency").alias("original_currency"))
-                     .withColumn("currency", F.lit(t)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (out.distinct()
-            .withColumn("ticker_full", F.concat(F.col("ticker"), F.lit(" "), F.col("currency"))))
+    mins = base.groupBy("account_id", "ticker").agg(
+        F.min("currency").alias("own"),
+        *[F.min(F.when(F.col("currency") != t, F.col("currency"))).alias(f"not_{t}") for t in targets])
+    candidates = F.array(
+        F.struct(F.col("own").alias("original_currency"), F.col("own").alias("currency")),
+        *[F.struct(F.col(f"not_{t}").alias("original_currency"), F.lit(t).alias("currency")) for t in targets])
+    series = (mins.select("account_id", "ticker", F.inline(candidates))
+              .where(F.col("currency").isNull() | F.col("original_currency").isNotNull())
+              .distinct())
+    return series.withColumn("ticker_full", F.concat(F.col("ticker"), F.lit(" "), F.col("currency")))
 
 
 def _is(op: str, typ: str):

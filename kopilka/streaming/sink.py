@@ -45,12 +45,9 @@ class BatchSink:
         return out
 
     def read(self, schema: StructType) -> DataFrame:
-        """Every committed batch, with its id in column ``_batch``."""
-        parts = [self.spark.read.schema(schema).parquet(p).withColumn("_batch", F.lit(b).cast("bigint"))
-                 for b, p in self.batches()]
-        if not parts:
+        """Every committed batch in one scan, with its id in column ``_batch``."""
+        paths = [p for _, p in self.batches()]
+        if not paths:
             return self.spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("bigint"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch-([0-9]+)/", 1).cast("bigint")
+        return self.spark.read.schema(schema).parquet(*paths).withColumn("_batch", batch)
