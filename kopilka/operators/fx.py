@@ -88,7 +88,13 @@ def convert_on_day(amount: Column, from_ccy: Column, to_ccy: Column, factor: Col
 
 
 def factor_rows(as_of, start=FX_HISTORY_START, pairs: dict[str, str] | None = None) -> int:
-    """Upper bound on the rows of ``fx_daily_factors``: days x 2 directions x pairs."""
+    """Upper bound on the rows of ``fx_daily_factors``: days x 2 directions x pairs.
+
+    ``as_of`` is a date or an ISO date string; a report date only known at run
+    time (a column) has no bound, so the table is then never broadcast.
+    """
+    if isinstance(as_of, Column):
+        return BROADCAST_ROW_LIMIT + 1
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     days = max((as_of - start).days + 1, 0)
     return days * 2 * len(set((pairs or DEFAULT_PAIRS).values()))

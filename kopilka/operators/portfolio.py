@@ -326,6 +326,7 @@ def money_weighted_return(ledger: DataFrame, factors: DataFrame, daily: DataFram
     one row per calendar day plus the terminal flow.
     """
     small = factor_rows(as_of) <= BROADCAST_ROW_LIMIT
+    report_day = as_of
     as_of = as_date(as_of)
     pq = (F.col("price") * F.col("quantity")).cast("double")
     moves = (ledger.where(F.col("date").isNotNull() & (F.col("date") <= as_of)
@@ -339,7 +340,7 @@ def money_weighted_return(ledger: DataFrame, factors: DataFrame, daily: DataFram
                  .agg(F.sum("flow").alias("flow"), F.count(F.when(F.col("flow").isNull(), 1)).alias("nulls")))
     value = (portfolio_value_daily(daily).where(F.col("date") == as_of)
              .select("account_id", "currency", F.col("current_value").alias("value")))
-    cash = cash_total_converted(ledger, factors, as_of, targets).select("account_id", "currency",
+    cash = cash_total_converted(ledger, factors, report_day, targets).select("account_id", "currency",
                                                                           F.col("total").alias("cash"))
     accounts = day_flows.select("account_id", "currency").distinct()
     terminal = (accounts.join(value, ["account_id", "currency"], "left").join(cash, ["account_id", "currency"], "left")
