@@ -46,10 +46,18 @@ def _publish_categories(spark, data_dir, store, transactions) -> DataFrame:
 
 
 def statement_parse_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-blank statement cell of a typed column that could not be typed: path, line_no, field, raw_value.
+
+    Traces bad source values (impossible dates, 'н/д' amounts) back to the file and line.
+    """
     return S.parse_issues(landed(spark, data_dir, "statement_files"))
 
 
 def duplicate_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement files landed more than once with identical bytes: path, original_path, copies.
+
+    The original is the earliest landed copy (then the smallest path).
+    """
     return SF.duplicate_files(landed(spark, data_dir, "statement_files"), keep=materialize)
 
 
@@ -63,53 +71,68 @@ def category_discovery(spark: SparkSession, data_dir: str, store: TableStore | N
 
 
 def categorized_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with the custom category and group of its exact (category, description) label."""
     return _categorized(spark, data_dir)
 
 
 def expense_report(spark: SparkSession, data_dir: str, cards=B.EXCLUDED_CARDS, group=B.OWN_TRANSFER_GROUP,
                    rules=B.DEFAULT_RULES) -> DataFrame:
+    """Counted spending: categorised negative payments that pass the status, card, group and exclusion-rule tests."""
     return B.expenses(_categorized(spark, data_dir), cards, group, rules)
 
 
 def income_report(spark: SparkSession, data_dir: str, cards=B.EXCLUDED_CARDS,
                   group=B.OWN_TRANSFER_GROUP) -> DataFrame:
+    """Counted income: categorised payments of zero or more that pass the status, card and group tests."""
     return B.income(_categorized(spark, data_dir), cards, group)
 
 
 def report_exclusions(spark: SparkSession, data_dir: str, cards=B.EXCLUDED_CARDS, group=B.OWN_TRANSFER_GROUP,
                       rules=B.DEFAULT_RULES) -> DataFrame:
+    """For each transaction in neither report, the first reason it was left out.
+
+    Every transaction is in exactly one of: the expense report, the income report, this list.
+    """
     return B.exclusion_reasons(_categorized(spark, data_dir), cards, group, rules)
 
 
 def category_map_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label-map keys that are repeated or partly NULL, with their row counts; empty means publishable."""
     return key_violations(landed(spark, data_dir, "category_map"), ["category", "description"])
 
 
 def monthly_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted spending per account, month and custom category (amounts stay negative, unconverted)."""
     return B.monthly_category_spend(expense_report(spark, data_dir))
 
 
 def monthly_income_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income, expenses and net money flow per account and month."""
     return B.monthly_income_spend(_categorized(spark, data_dir))
 
 
 def uncategorized_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worklist of (category, description) pairs still without a group, with the money they carry."""
     return B.uncategorized_spend(_categorized(spark, data_dir))
 
 
 def statement_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months without a statement file between a card's first and last statement month."""
     return SF.missing_statement_months(landed(spark, data_dir, "statement_files"))
 
 
 def spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of expense sizes per group and month."""
     return B.spend_percentiles(expense_report(spark, data_dir))
 
 
 def top_merchants(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each account's ``k`` largest spending destinations by counted expense."""
     return B.top_merchants(expense_report(spark, data_dir), k)
 
 
 def late_statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows carried by a statement of a later month than their operation, with how many months late."""
     return SF.late_rows(_transactions(spark, data_dir))
 
 

@@ -24,11 +24,13 @@ def prepare(spark: SparkSession) -> None:
 
 
 def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table of ``data_dir``, after preparing the session for the jobs."""
     prepare(spark)
     return read_table(spark, data_dir, name)
 
 
 def store_for(spark: SparkSession, data_dir: str, store: TableStore | None) -> TableStore:
+    """The given store, or the store of tables published from ``data_dir``."""
     return store or TableStore.for_data(spark, data_dir)
 
 

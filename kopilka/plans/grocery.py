@@ -17,18 +17,22 @@ from kopilka.sources import grocery_pages as GP
 
 
 def order_list_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids listed on each account's yearly order-list page, text exactly as written."""
     return GP.order_list_extract(landed(spark, data_dir, "order_list_pages"))
 
 
 def new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed orders that have no stored receipt line yet and must be loaded."""
     return G.new_orders(order_list_extract(spark, data_dir), landed(spark, data_dir, "order_lines"))
 
 
 def receipt_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order id to receipt id, from the digits of each order page's print link."""
     return GP.receipt_links(landed(spark, data_dir, "order_pages"))
 
 
 def receipt_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed receipt page as typed receipt lines with the issue date."""
     rows = GP.receipt_rows(landed(spark, data_dir, "receipt_pages"))
     return GP.receipt_lines(rows).select(*GP.RECEIPT_LINE_COLUMNS)
 
@@ -69,6 +73,7 @@ def grocery_receipt_sync(spark: SparkSession, data_dir: str, store: TableStore |
 
 
 def product_discovery(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Publish the product label map plus every unseen product name with an empty label."""
     store = store_for(spark, data_dir, store)
     out, _, _ = _sync(spark, data_dir)
     products = G.discover_products(out, landed(spark, data_dir, "product_map"))
@@ -86,6 +91,7 @@ def order_lines_rebuild(spark: SparkSession, data_dir: str, store: TableStore |
 
 
 def grocery_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listed order that cannot be loaded from the landed pages, the first reason why."""
     listed = materialize(order_list_extract(spark, data_dir))
     links = materialize(receipt_links(spark, data_dir))
     rows = G.wanted_rows(listed, links, landed(spark, data_dir, "receipt_pages"))
@@ -93,6 +99,7 @@ def grocery_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored receipt lines against a fresh parse of the same orders' receipts, to find stale or partial loads."""
     links = receipt_links(spark, data_dir)
     stored = landed(spark, data_dir, "order_lines")
     wanted = materialize(links.join(stored.select("order_id").distinct(), "order_id", "left_semi"))
@@ -102,16 +109,19 @@ def stored_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grocery_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grocery spending per account, month and product category, over stored and newly loaded lines."""
     out, _, listed = _sync(spark, data_dir)
     return G.monthly_spend(out, listed, landed(spark, data_dir, "product_map"))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly unit-price range and mean of each product."""
     out, _, _ = _sync(spark, data_dir)
     return G.price_history(out)
 
 
 def receipt_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each receipt's item totals add up to its footer total."""
     return G.receipt_totals(GP.receipt_rows(landed(spark, data_dir, "receipt_pages")))
 
 

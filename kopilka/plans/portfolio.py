@@ -40,34 +40,42 @@ def ledger_load(spark: SparkSession, data_dir: str, store: TableStore | None = N
 
 
 def ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records changed or added back-dated between an account's successive exports."""
     return L.corrections(landed(spark, data_dir, "ledger_exports"))
 
 
 def ledger_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing ids, ids repeated inside an export and ids shared by accounts; empty means ids are a key."""
     return L.key_problems(landed(spark, data_dir, "ledger_exports"))
 
 
 def ledger_parse_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present export values of typed fields that could not be typed, per record and field."""
     return L.parse_issues(landed(spark, data_dir, "ledger_exports"))
 
 
 def cash_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unconverted cash per account and currency implied by all ledger operations."""
     return CA.cash_balances(_ledger(spark, data_dir))
 
 
 def cash_balance_history(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Daily running cash balance per account and currency through ``as_of``."""
     return CA.cash_balance_history(_ledger(spark, data_dir, reuse=True), as_of)
 
 
 def dividend_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dividends and coupons received per account, year, paying instrument and currency."""
     return CA.dividend_income(_ledger(spark, data_dir))
 
 
 def fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fees, charges and taxes per account, year and currency."""
     return CA.fee_summary(_ledger(spark, data_dir))
 
 
 def reporting_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series each account reports: every instrument in its own currency and in roubles and dollars."""
     return PF.reporting_series(_ledger(spark, data_dir)).select(
         "account_id", "ticker", "original_currency", "currency", "ticker_full")
 
@@ -92,30 +100,37 @@ def price_load(spark: SparkSession, data_dir: str, store: TableStore | None = No
 
 
 def fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes of the rate instrument labelled with their currency pair: time, rate, value."""
     return FX.fx_rates(_prices(spark, data_dir))
 
 
 def fx_daily_factors(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """End-of-day factor per day and direction of the currency pair, from 2016-01-01 through ``as_of``."""
     return _factors(spark, data_dir, as_of)
 
 
 def price_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instruments whose daily prices must be fetched, with the date their history starts."""
     return PR.price_universe(_ledger(spark, data_dir))
 
 
 def backfill_windows(spark: SparkSession, data_dir: str, now=PR.DEFAULT_NOW, gap_days: int = 0) -> DataFrame:
+    """Price request windows of at most one year per instrument, up to ``now``."""
     return PR.backfill_windows(price_universe(spark, data_dir), now, gap_days)
 
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekdays inside each instrument's candle history that have no candle."""
     return PR.price_gaps(_prices(spark, data_dir))
 
 
 def daily_last_close(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each instrument's latest close carried to every day through ``as_of``."""
     return PR.daily_last_close(_prices(spark, data_dir), as_of)
 
 
 def unpriced_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traded instruments without any candle, with how many accounts and rows use them."""
     ledger = _ledger(spark, data_dir, reuse=True)
     return PR.unpriced_instruments(PR.price_universe(ledger), _prices(spark, data_dir), ledger)
 
@@ -133,6 +148,7 @@ def _coupons(spark, data_dir, reuse: bool = False) -> DataFrame:
 
 
 def bond_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bonds named in any ledger, which need a coupon schedule."""
     return BO.bond_universe(_ledger(spark, data_dir))
 
 
@@ -145,14 +161,17 @@ def coupon_load(spark: SparkSession, data_dir: str, store: TableStore | None = N
 
 
 def bond_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest bond pages that cannot give a schedule, with the reason, so they can be fetched again."""
     return BP.page_rejects(landed(spark, data_dir, "bond_pages"))
 
 
 def bond_accruals(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Accrued coupon interest per held bond and day through ``as_of``."""
     return BO.accruals(_ledger(spark, data_dir), _coupons(spark, data_dir), as_of)
 
 
 def upcoming_coupons(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Next expected coupon per account and held bond after ``as_of``, with the amount it should bring."""
     return BO.upcoming_coupons(_ledger(spark, data_dir), _coupons(spark, data_dir), as_of)
 
 
@@ -184,18 +203,22 @@ def _daily(spark, data_dir, as_of) -> DataFrame:
 
 
 def current_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Latest visible positions with return on cost, share of the portfolio and day, week and month changes."""
     return PF.current_performance(_daily(spark, data_dir, as_of))
 
 
 def weekly_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Week-end snapshot of every series visible on some day of that week."""
     return PF.weekly_performance(daily_performance(spark, data_dir, as_of))
 
 
 def monthly_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Month-end snapshot of every series visible on some day of that month."""
     return PF.monthly_performance(daily_performance(spark, data_dir, as_of))
 
 
 def portfolio_value_daily(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Daily value and profit of each account's visible positions per reporting currency."""
     return PF.portfolio_value_daily(daily_performance(spark, data_dir, as_of))
 
 
@@ -205,15 +228,18 @@ def currency_exposure(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
 
 
 def negative_positions(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Instruments whose running quantity goes below zero: first such day, lowest quantity, days negative."""
     return PF.negative_positions(daily_performance(spark, data_dir, as_of))
 
 
 def stale_prices(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                  max_age_days: int = 5) -> DataFrame:
+    """Held positions whose latest close is missing or older than ``max_age_days`` at ``as_of``."""
     return PF.stale_prices(_ledger(spark, data_dir, reuse=True), _prices(spark, data_dir), as_of, max_age_days)
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Annualised money-weighted return per account in roubles and in dollars."""
     ledger = _ledger(spark, data_dir, reuse=True)
     prices = _prices(spark, data_dir, reuse=True)
     factors = materialize(FX.fx_daily_factors(FX.fx_rates(prices), as_of))
