@@ -29,7 +29,7 @@ from kopilka.operators.cash import cash_balances
 from kopilka.operators.fx import BROADCAST_ROW_LIMIT, factor_rows, with_day_factor
 from kopilka.operators.prices import daily_last_close, instrument_rows
 from kopilka.functions.parsing import utc_date
-from kopilka.operators.timeseries import as_date, carry_forward, day_spine
+from kopilka.operators.timeseries import as_date, carry_forward, day_spine, keep_days
 from kopilka.sources.ledger import MONEY
 
 SERIES_KEY = ["account_id", "ticker", "original_currency", "currency"]
@@ -86,12 +86,15 @@ def _converted(x: str) -> F.Column:
 
 
 def daily_performance(ledger: DataFrame, prices: DataFrame, coupons: DataFrame, factors: DataFrame,
-                      as_of) -> DataFrame:
+                      as_of, only_days=None) -> DataFrame:
     """Position, cost, income, value and profit per series and day through ``as_of``.
 
     ``factors`` is the end-of-day FX table (``fx_daily_factors``).  Flows are
     converted at their own day's factor, the close and accrued interest at
-    the valued day's factor.
+    the valued day's factor.  ``only_days`` returns just those days: running
+    totals still see the whole history, but only the wanted days are
+    expanded, valued and returned (a snapshot report needs a handful of days,
+    not the whole calendar).
     """
     small = factor_rows(as_of) <= BROADCAST_ROW_LIMIT
     as_of = as_date(as_of)
@@ -111,20 +114,21 @@ def daily_performance(ledger: DataFrame, prices: DataFrame, coupons: DataFrame,
         F.col("drows").alias("day_rows"))
     # Each change day repeats until the next one; the change day keeps its row count, later days 0.
     carried = carry_forward(changes.withColumnRenamed("date", "changed_on"), SERIES_KEY, "changed_on", as_of,
-                            keep_start=True)
+                            keep_start=True, only_days=only_days)
     carried = carried.withColumn("day_rows", F.when(F.col("date") == F.col("changed_on"), F.col("day_rows"))
                                  .otherwise(F.lit(0).cast("bigint"))).drop("changed_on")
     first_change = changes.groupBy(*SERIES_KEY).agg(F.min("date").alias("first"))
     lead_in = (series.join(starts, "account_id").join(first_change, SERIES_KEY, "left")
                .select(*SERIES_KEY, "ticker_full",
-                       F.explode(day_spine(F.col("start"), F.least(
-                           F.date_sub(F.coalesce("first", F.date_add(as_of, 1)), 1), as_of))).alias("date"))
+                       F.explode(keep_days(day_spine(F.col("start"), F.least(
+                           F.date_sub(F.coalesce("first", F.date_add(as_of, 1)), 1), as_of)), only_days))
+                       .alias("date"))
                .select(*SERIES_KEY, "ticker_full", "date",
                        F.lit(None).cast("decimal(38,6)").alias("quantity"),
                        *[F.lit(None).cast("double").alias(m) for m in ("spent", "fees", "got", "divs")],
                        F.lit(None).cast("bigint").alias("day_rows")))
     grid = carried.unionByName(lead_in)
-    valuation = ticker_valuation(prices, coupons, ledger, as_of)
+    valuation = ticker_valuation(prices, coupons, ledger, as_of, only_days)
     valued = grid.join(valuation, ["ticker", "date"], "left")
     valued = with_day_factor(valued, factors, "original_currency", "currency", "date", broadcast=small)
     price = _converted("close")
@@ -139,13 +143,30 @@ def daily_performance(ledger: DataFrame, prices: DataFrame, coupons: DataFrame,
     return out.select(*DAILY_COLUMNS)
 
 
-def ticker_valuation(prices: DataFrame, coupons: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
+def ticker_valuation(prices: DataFrame, coupons: DataFrame, ledger: DataFrame, as_of, only_days=None) -> DataFrame:
     """Close and accrued interest per (ticker, day), unconverted: ticker, date, close, nkd."""
-    closes = daily_last_close(prices, as_of).select("ticker", "date", F.col("close").cast("double").alias("close"))
+    closes = daily_last_close(prices, as_of, only_days).select("ticker", "date",
+                                                               F.col("close").cast("double").alias("close"))
     nkd = accruals(ledger, coupons, as_of).select(F.col("bond").alias("ticker"), "date", "nkd")
+    if only_days is not None:
+        nkd = nkd.where(F.col("date").isin(*[F.lit(d).cast("date") for d in only_days]))
     return closes.join(nkd, ["ticker", "date"], "full")
 
 
+def snapshot_days(as_of) -> list:
+    """The days a current snapshot at ``as_of`` reads: the day itself and one day, week and month before.
+
+    The month step keeps the day of month or takes the month's last day.
+    """
+    import calendar
+    import datetime as dt
+
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    year, month = (day.year, day.month - 1) if day.month > 1 else (day.year - 1, 12)
+    month_back = dt.date(year, month, min(day.day, calendar.monthrange(year, month)[1]))
+    return [day, day - dt.timedelta(days=1), day - dt.timedelta(days=7), month_back]
+
+
 def current_performance(daily: DataFrame, targets=REPORT_CURRENCIES) -> DataFrame:
     """Latest visible positions with return on cost, share and day, week and month changes."""
     latest = daily.agg(F.max("date").alias("latest"))

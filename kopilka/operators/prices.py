@@ -59,9 +59,12 @@ def daily_closes(prices: DataFrame) -> DataFrame:
             .select("ticker", "day", "k.close", "k.close_time"))
 
 
-def daily_last_close(prices: DataFrame, as_of) -> DataFrame:
-    """Each ticker's latest close carried to every day from its first candle day through ``as_of``."""
-    return carry_forward(daily_closes(prices), ["ticker"], "day", as_date(as_of)) \
+def daily_last_close(prices: DataFrame, as_of, only_days=None) -> DataFrame:
+    """Each ticker's latest close carried to every day from its first candle day through ``as_of``.
+
+    ``only_days`` limits the output to those days.
+    """
+    return carry_forward(daily_closes(prices), ["ticker"], "day", as_date(as_of), only_days=only_days) \
         .select("ticker", "date", "close", "close_time")
 
 

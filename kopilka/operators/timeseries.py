@@ -21,19 +21,30 @@ def as_date(value) -> Column:
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], date_col: str, end, out_col: str = "date",
-                  keep_start: bool = False) -> DataFrame:
+                  keep_start: bool = False, only_days: Sequence | None = None) -> DataFrame:
     """Repeat each row on every day from its date until the key's next row (or ``end``).
 
     ``df`` must hold at most one row per key and date.  Rows dated after
     ``end`` are dropped.  The output has ``out_col`` as the expanded day and,
     with ``keep_start``, keeps ``date_col`` (the day the row was observed).
+    ``only_days`` keeps just those days, dropped inside the array before it
+    is exploded, so unwanted days are never materialised.
     """
     end = as_date(end)
     w = Window.partitionBy(*keys).orderBy(date_col)
     until = F.least(F.coalesce(F.date_sub(F.lead(date_col).over(w), 1), end), end)
     with_until = df.where(F.col(date_col) <= end).withColumn("_until", until)
     others = [c for c in with_until.columns if c != "_until" and (keep_start or c != date_col)]
-    return with_until.select(*others, F.explode(F.sequence(F.col(date_col), F.col("_until"))).alias(out_col))
+    return with_until.select(*others, F.explode(keep_days(F.sequence(F.col(date_col), F.col("_until")),
+                                                          only_days)).alias(out_col))
+
+
+def keep_days(days: Column, only_days: Sequence | None) -> Column:
+    """The days of an array that are in ``only_days`` (all of them when it is None)."""
+    if only_days is None:
+        return days
+    wanted = [F.lit(d).cast("date") for d in only_days]
+    return F.filter(days, lambda d: d.isin(*wanted))
 
 
 def day_spine(start, end) -> Column:

@@ -177,12 +177,13 @@ def upcoming_coupons(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
 
 # ---- performance ------------------------------------------------------------
 
-def daily_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def daily_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                      only_days=None) -> DataFrame:
     """Position, cost, income, value and profit per reporting series and day."""
     prices = _prices(spark, data_dir, reuse=True)
     factors = FX.fx_daily_factors(FX.fx_rates(prices), as_of)
     return PF.daily_performance(_ledger(spark, data_dir, reuse=True), prices, _coupons(spark, data_dir, reuse=True),
-                                factors, as_of)
+                                factors, as_of, only_days)
 
 
 def performance_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -198,13 +199,14 @@ def performance_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
     return spark.read.parquet(path).select(*PF.DAILY_COLUMNS)
 
 
-def _daily(spark, data_dir, as_of) -> DataFrame:
-    return materialize(daily_performance(spark, data_dir, as_of))
-
-
 def current_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Latest visible positions with return on cost, share of the portfolio and day, week and month changes."""
-    return PF.current_performance(_daily(spark, data_dir, as_of))
+    """Latest visible positions with return on cost, share of the portfolio and day, week and month changes.
+
+    The daily table runs through ``as_of`` for every account, so its latest
+    date is ``as_of``; only that day and the three lookback days are built.
+    """
+    days = PF.snapshot_days(as_of)
+    return PF.current_performance(materialize(daily_performance(spark, data_dir, as_of, only_days=days)))
 
 
 def weekly_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -239,9 +241,13 @@ def stale_prices(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Annualised money-weighted return per account in roubles and in dollars."""
+    """Annualised money-weighted return per account in roubles and in dollars.
+
+    The terminal value needs the daily table on ``as_of`` only, so only that day is built.
+    """
     ledger = _ledger(spark, data_dir, reuse=True)
     prices = _prices(spark, data_dir, reuse=True)
     factors = materialize(FX.fx_daily_factors(FX.fx_rates(prices), as_of))
-    daily = PF.daily_performance(ledger, prices, _coupons(spark, data_dir, reuse=True), factors, as_of)
+    daily = PF.daily_performance(ledger, prices, _coupons(spark, data_dir, reuse=True), factors, as_of,
+                                 only_days=[as_of])
     return PF.money_weighted_return(ledger, factors, daily, as_of)

@@ -149,3 +149,24 @@ def test_currency_exposure(daily):
     assert rows[("RUB", "RUB")]["share"] == pytest.approx(2010 / rub_total)
     assert rows[("RUB", "EUR")]["value"] is None
     assert rows[("EUR", "EUR")]["share"] == pytest.approx(1.0)
+
+
+def test_snapshot_days_give_the_same_current_report(spark, daily, small_dir):
+    days = portfolio.snapshot_days(AS_OF)
+    assert days == [AS_OF, dt.date(2024, 2, 4), dt.date(2024, 1, 29), dt.date(2024, 1, 5)]
+    assert portfolio.snapshot_days(dt.date(2024, 3, 31))[-1] == dt.date(2024, 2, 29)
+    factors = fx.fx_daily_factors(fx.fx_rates(_prices(spark)), AS_OF)
+    few = portfolio.daily_performance(_ledger(spark), _prices(spark), _coupons(spark), factors, AS_OF, only_days=days)
+    full = sorted(map(repr, portfolio.current_performance(daily).collect()))
+    assert sorted(map(repr, portfolio.current_performance(few).collect())) == full
+
+
+def _rounded(rows):
+    return sorted(tuple(f"{v:.9g}" if isinstance(v, float) else v for v in r) for r in rows)
+
+
+def test_current_job_matches_the_full_table(spark, small_dir):
+    from kopilka.plans import portfolio as jobs
+
+    full = portfolio.current_performance(jobs.daily_performance(spark, small_dir))
+    assert _rounded(jobs.current_performance(spark, small_dir).collect()) == _rounded(full.collect())
