@@ -85,16 +85,12 @@ def _converted(x: str) -> F.Column:
     return F.when(same, F.col(x)).otherwise(F.col(x) * F.col("factor"))
 
 
-def daily_performance(ledger: DataFrame, prices: DataFrame, coupons: DataFrame, factors: DataFrame,
-                      as_of, only_days=None) -> DataFrame:
-    """Position, cost, income, value and profit per series and day through ``as_of``.
+def position_grid(ledger: DataFrame, factors: DataFrame, as_of, only_days=None) -> DataFrame:
+    """Running position measures per series and day, before valuation.
 
-    ``factors`` is the end-of-day FX table (``fx_daily_factors``).  Flows are
-    converted at their own day's factor, the close and accrued interest at
-    the valued day's factor.  ``only_days`` returns just those days: running
-    totals still see the whole history, but only the wanted days are
-    expanded, valued and returned (a snapshot report needs a handful of days,
-    not the whole calendar).
+    Columns: the series key, ticker_full, date, quantity, spent, fees, got,
+    divs, day_rows (ledger rows dated that day; NULL before the first) and
+    visible.  ``only_days`` keeps just those days.
     """
     small = factor_rows(as_of) <= BROADCAST_ROW_LIMIT
     as_of = as_date(as_of)
@@ -127,20 +123,61 @@ def daily_performance(ledger: DataFrame, prices: DataFrame, coupons: DataFrame,
                        F.lit(None).cast("decimal(38,6)").alias("quantity"),
                        *[F.lit(None).cast("double").alias(m) for m in ("spent", "fees", "got", "divs")],
                        F.lit(None).cast("bigint").alias("day_rows")))
-    grid = carried.unionByName(lead_in)
+    return (carried.unionByName(lead_in)
+            .withColumn("visible", (F.col("quantity") > 0) | (F.col("day_rows") > 0)))
+
+
+def value_positions(grid: DataFrame, prices: DataFrame, coupons: DataFrame, ledger: DataFrame,
+                    factors: DataFrame, as_of, only_days=None) -> DataFrame:
+    """Value grid rows: converted close and accrued interest of the day, then value, outcome, income, total."""
+    small = factor_rows(as_of) <= BROADCAST_ROW_LIMIT
     valuation = ticker_valuation(prices, coupons, ledger, as_of, only_days)
     valued = grid.join(valuation, ["ticker", "date"], "left")
     valued = with_day_factor(valued, factors, "original_currency", "currency", "date", broadcast=small)
     price = _converted("close")
     nkd = _converted("nkd")
-    out = (valued.withColumn("current_price", price)
-           .withColumn("current_value", F.col("quantity").cast("double")
-                       * (F.col("current_price") + F.coalesce(nkd, F.lit(0.0))))
-           .withColumn("outcome", F.col("spent") + F.col("fees"))
-           .withColumn("income", F.coalesce("got", F.lit(0.0)) + F.coalesce("divs", F.lit(0.0)))
-           .withColumn("total", F.col("current_value") + F.col("income") - F.col("outcome"))
-           .withColumn("visible", (F.col("quantity") > 0) | (F.col("day_rows") > 0)))
-    return out.select(*DAILY_COLUMNS)
+    return (valued.withColumn("current_price", price)
+            .withColumn("current_value", F.col("quantity").cast("double")
+                        * (F.col("current_price") + F.coalesce(nkd, F.lit(0.0))))
+            .withColumn("outcome", F.col("spent") + F.col("fees"))
+            .withColumn("income", F.coalesce("got", F.lit(0.0)) + F.coalesce("divs", F.lit(0.0)))
+            .withColumn("total", F.col("current_value") + F.col("income") - F.col("outcome")))
+
+
+def daily_performance(ledger: DataFrame, prices: DataFrame, coupons: DataFrame, factors: DataFrame,
+                      as_of, only_days=None) -> DataFrame:
+    """Position, cost, income, value and profit per series and day through ``as_of``.
+
+    ``factors`` is the end-of-day FX table (``fx_daily_factors``).  Flows are
+    converted at their own day's factor, the close and accrued interest at
+    the valued day's factor.  ``only_days`` returns just those days: running
+    totals still see the whole history, but only the wanted days are
+    expanded, valued and returned (a snapshot report needs a handful of days,
+    not the whole calendar).
+    """
+    grid = position_grid(ledger, factors, as_of, only_days)
+    return value_positions(grid, prices, coupons, ledger, factors, as_of, only_days).select(*DAILY_COLUMNS)
+
+
+def period_performance(ledger: DataFrame, prices: DataFrame, coupons: DataFrame, factors: DataFrame, as_of,
+                       period: str) -> DataFrame:
+    """Period-end rows of the daily table (``period`` 'week' or 'month') for series visible in the period.
+
+    The same rows as ``weekly_performance``/``monthly_performance`` of the
+    daily table, but only the period-end rows are valued: visibility needs
+    no prices, so the whole grid is reduced to one row per series and period
+    before the valuation join.
+    """
+    grid = position_grid(ledger, factors, as_of)
+    label = "wdate" if period == "week" else "month"
+    keep = [c for c in grid.columns if c not in SERIES_KEY + ["date"]]
+    ends = (grid.groupBy(*SERIES_KEY, F.trunc("date", period).alias(label))
+            .agg(F.max_by(F.struct("date", *keep), "date").alias("r"), F.bool_or("visible").alias("seen"))
+            .where(F.col("seen"))
+            .select(*SERIES_KEY, label, "r.*"))
+    valued = value_positions(ends, prices, coupons, ledger, factors, as_of)
+    columns = WEEKLY_COLUMNS if period == "week" else MONTHLY_COLUMNS
+    return valued.select(*columns)
 
 
 def ticker_valuation(prices: DataFrame, coupons: DataFrame, ledger: DataFrame, as_of, only_days=None) -> DataFrame:

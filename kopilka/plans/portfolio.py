@@ -209,14 +209,28 @@ def current_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
     return PF.current_performance(materialize(daily_performance(spark, data_dir, as_of, only_days=days)))
 
 
+def _inputs(spark, data_dir, as_of):
+    prices = _prices(spark, data_dir, reuse=True)
+    factors = FX.fx_daily_factors(FX.fx_rates(prices), as_of)
+    return _ledger(spark, data_dir, reuse=True), prices, _coupons(spark, data_dir, reuse=True), factors
+
+
 def weekly_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Week-end snapshot of every series visible on some day of that week."""
-    return PF.weekly_performance(daily_performance(spark, data_dir, as_of))
+    """Week-end snapshot of every series visible on some day of that week.
+
+    Only the week-end rows are valued.
+    """
+    ledger, prices, coupons, factors = _inputs(spark, data_dir, as_of)
+    return PF.period_performance(ledger, prices, coupons, factors, as_of, "week")
 
 
 def monthly_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Month-end snapshot of every series visible on some day of that month."""
-    return PF.monthly_performance(daily_performance(spark, data_dir, as_of))
+    """Month-end snapshot of every series visible on some day of that month.
+
+    Only the month-end rows are valued.
+    """
+    ledger, prices, coupons, factors = _inputs(spark, data_dir, as_of)
+    return PF.period_performance(ledger, prices, coupons, factors, as_of, "month")
 
 
 def portfolio_value_daily(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -170,3 +170,19 @@ def test_current_job_matches_the_full_table(spark, small_dir):
 
     full = portfolio.current_performance(jobs.daily_performance(spark, small_dir))
     assert _rounded(jobs.current_performance(spark, small_dir).collect()) == _rounded(full.collect())
+
+
+@pytest.mark.parametrize("period", ["week", "month"])
+def test_period_snapshots_value_only_period_ends(spark, daily, period):
+    factors = fx.fx_daily_factors(fx.fx_rates(_prices(spark)), AS_OF)
+    fast = portfolio.period_performance(_ledger(spark), _prices(spark), _coupons(spark), factors, AS_OF, period)
+    slow = portfolio.weekly_performance(daily) if period == "week" else portfolio.monthly_performance(daily)
+    assert fast.columns == slow.columns
+    assert _rounded(fast.collect()) == _rounded(slow.collect())
+
+
+def test_weekly_job_matches_the_full_table(spark, small_dir):
+    from kopilka.plans import portfolio as jobs
+
+    full = portfolio.weekly_performance(jobs.daily_performance(spark, small_dir))
+    assert _rounded(jobs.weekly_performance(spark, small_dir).collect()) == _rounded(full.collect())
