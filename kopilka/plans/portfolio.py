@@ -190,12 +190,13 @@ def performance_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
                         store: TableStore | None = None) -> DataFrame:
     """Recompute the daily table and publish it as a new version partitioned by month.
 
-    Readers switch to it only once the write is complete.  Returns the
-    stored table as read back.
+    Readers switch to it only once the write is complete.  Rows are spread
+    by (month, account) before the write, so a month is written by many
+    tasks instead of one.  Returns the stored table as read back.
     """
     store = store_for(spark, data_dir, store)
     daily = daily_performance(spark, data_dir, as_of).withColumn("month", F.trunc("date", "month"))
-    path = store.publish(daily.repartition("month"), "daily_performance", partition_by=["month"])
+    path = store.publish(daily.repartition("month", "account_id"), "daily_performance", partition_by=["month"])
     return spark.read.parquet(path).select(*PF.DAILY_COLUMNS)
 
 

@@ -30,7 +30,7 @@ def _refresh(spark: SparkSession, store: TableStore, as_of) -> None:
     ledger, prices, coupons = store.read("ledger"), store.read("prices"), store.read("coupons")
     factors = FX.fx_daily_factors(FX.fx_rates(prices), as_of)
     daily = PF.daily_performance(ledger, prices, coupons, factors, as_of).withColumn("month", F.trunc("date", "month"))
-    store.publish(daily.repartition("month"), "daily_performance", partition_by=["month"])
+    store.publish(daily.repartition("month", "account_id"), "daily_performance", partition_by=["month"])
 
 
 def _step(spark, data_dir, store, step, as_of) -> list[str]:
