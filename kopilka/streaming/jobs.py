@@ -174,7 +174,9 @@ def performance_stream_refresh(spark: SparkSession, data_dir: str, as_of=None,
         factors = FX.fx_daily_factors(FX.fx_rates(prices), as_of)
         affected = ledger.join(accounts, "account_id", "left_semi")
         daily = PF.daily_performance(affected, prices, coupons, factors, as_of)
-        refresh = max(committed, default=0) + 1
+        # A refresh id is never reused: rows written by a refresh that stopped
+        # before its progress record are ignored, never overwritten.
+        refresh = max([b for b, _ in rows_sink.batches()] + list(done), default=0) + 1
         rows_sink.write(daily, refresh)
         progress_sink.write(spark.createDataFrame([(refresh, top_ledger, top_price)], progress_schema), refresh)
         committed.add(refresh)
