@@ -1,4 +1,4 @@
-"""The whole sync as one job: statements, ledger, prices, coupons, groceries, then the refresh.
+"""The whole sync as one job: statements, ledger, prices, coupons, groceries, the refresh, the reports.
 
 Every step publishes complete table versions (see ``TableStore``) and then
 records itself in the run log ``<store>/_sync/<run>/<step>``.  A restart
@@ -6,7 +6,8 @@ resumes the latest unfinished run: steps already recorded are skipped, the
 others run again from the landed inputs.  Steps are pure functions of those
 inputs, so every published table ends as after one uninterrupted run.  The
 performance refresh reads the ledger, prices and coupons that the earlier
-steps of the same run published.
+steps of the same run published, and the current and weekly reports read the
+stored daily table.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from kopilka.plans import bank, grocery, portfolio
 from kopilka.plans.common import DEFAULT_AS_OF, prepare, store_for
 from kopilka.sinks.store import TableStore
 
-STEPS = ["statements", "ledger", "prices", "coupons", "grocery", "performance"]
+STEPS = ["statements", "ledger", "prices", "coupons", "grocery", "performance", "reports"]
 _LOG_SCHEMA = "run string, step string, tables string, finished_at timestamp"
 
 
@@ -52,6 +53,11 @@ def _step(spark, data_dir, store, step, as_of) -> list[str]:
     if step == "performance":
         _refresh(spark, store, as_of)
         return ["daily_performance"]
+    if step == "reports":
+        daily = store.read("daily_performance").drop("month")
+        store.publish(PF.current_performance(daily), "current_performance")
+        store.publish(PF.weekly_performance(daily), "weekly_performance")
+        return ["current_performance", "weekly_performance"]
     raise ValueError(step)
 
 
