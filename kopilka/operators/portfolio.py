@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from kopilka.operators.bonds import accruals
 from kopilka.operators.cash import cash_balances
-from kopilka.operators.fx import BROADCAST_ROW_LIMIT, factor_rows, with_day_factor
+from kopilka.operators.fx import BROADCAST_ROW_LIMIT, convert_on_day, factor_rows, with_day_factor
 from kopilka.operators.prices import daily_last_close, instrument_rows
 from kopilka.functions.parsing import utc_date
 from kopilka.operators.timeseries import as_date, carry_forward, day_spine, keep_days
@@ -81,8 +81,8 @@ def _daily_flows(ledger: DataFrame) -> DataFrame:
 
 
 def _converted(x: str) -> F.Column:
-    same = F.col("original_currency") == F.col("currency")
-    return F.when(same, F.col(x)).otherwise(F.col(x) * F.col("factor"))
+    """``x`` from the series' original currency into its reporting currency at the row's factor."""
+    return convert_on_day(F.col(x), F.col("original_currency"), F.col("currency"), F.col("factor"))
 
 
 def position_grid(ledger: DataFrame, factors: DataFrame, as_of, only_days=None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from kopilka.sources.statements import PATH_PATTERN, csv_files, file_facts
+from kopilka.sources.statements import csv_files, file_facts
 
 
 def duplicate_files(files: DataFrame, keep=None) -> DataFrame:
@@ -62,5 +62,3 @@ def late_rows(transactions: DataFrame) -> DataFrame:
             .select("path", "line_no", "operation_time", "file_month",
                     F.months_between("file_month", "op_month").cast("int").alias("months_late")))
 
-
-__all__ = ["duplicate_files", "missing_statement_months", "late_rows", "PATH_PATTERN"]

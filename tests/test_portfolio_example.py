@@ -186,3 +186,11 @@ def test_weekly_job_matches_the_full_table(spark, small_dir):
 
     full = portfolio.weekly_performance(jobs.daily_performance(spark, small_dir))
     assert _rounded(jobs.weekly_performance(spark, small_dir).collect()) == _rounded(full.collect())
+
+
+def test_report_order(daily):
+    top = portfolio.report_order(daily, "daily").first()
+    assert top["date"] == AS_OF and top["ticker"] == "AAA"
+    shares = [r["share"] for r in portfolio.report_order(portfolio.current_performance(daily), "current").collect()]
+    nulls = [s for s in shares if s is None]
+    assert shares[:len(nulls)] == nulls and shares[len(nulls):] == sorted(shares[len(nulls):], reverse=True)

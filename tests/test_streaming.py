@@ -1,6 +1,5 @@
 """Streaming jobs: input landing in two waves with a restart in between equals the batch job."""
 
-import os
 import tempfile
 
 import pytest
