@@ -1,4 +1,7 @@
-"""As-of lookups against brute force on small made-up series with ties, NULLs and zeros."""
+"""As-of lookups against brute force on small made-up series with ties, NULLs and zeros.
+
+All quotes and candles here are made up for the test.
+"""
 
 import datetime as dt
 import random

@@ -14,7 +14,7 @@ MAP_SCHEMA = ("category string, description string, approved boolean, custom_cat
 NOON = dt.datetime(2024, 1, 5, 12, 0, 0)
 RULES = (bank.ExclusionRule("Cash", time_from=dt.datetime(2024, 1, 10), time_to=dt.datetime(2024, 1, 12)),)
 
-# (line, category, description, amount, card, status, time)
+# Made-up transactions for the test: (line, category, description, amount, card, status, time).
 CASES = [
     (1, "Food", "Shop", -10, "*1111", "OK", NOON),
     (2, "Food", "Shop", -10, None, "OK", NOON),

@@ -1,4 +1,7 @@
-"""Page parsers: rendered pages round-trip to the rows they were rendered from."""
+"""Page parsers: rendered pages round-trip to the rows they were rendered from.
+
+All pages, products and amounts here are made up for the test.
+"""
 
 import datetime as dt
 from decimal import Decimal

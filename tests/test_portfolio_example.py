@@ -18,6 +18,7 @@ LEDGER_SCHEMA = ("account_id bigint, id bigint, transaction_code string, asset s
 
 
 def _ledger(spark):
+    """A made-up ledger for the test."""
     d = dt.date
     rows = [
         (1, d(2024, 1, 2), "MONEY", None, "BUY", "M", 1, 1000, 0, None, "USD"),
