@@ -47,3 +47,11 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(spark)}/kopilka-work/{stamp}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_many(*dfs: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent inputs as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(dfs)) as pool:
+        return list(pool.map(materialize, dfs))

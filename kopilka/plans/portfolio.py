@@ -16,7 +16,7 @@ from kopilka.operators import cash as CA
 from kopilka.operators import fx as FX
 from kopilka.operators import portfolio as PF
 from kopilka.operators import prices as PR
-from kopilka.plans.common import DEFAULT_AS_OF, landed, materialize, store_for
+from kopilka.plans.common import DEFAULT_AS_OF, landed, materialize, materialize_many, store_for
 from kopilka.sinks.store import TableStore
 from kopilka.sources import bond_pages as BP
 from kopilka.sources import candles as C
@@ -177,13 +177,19 @@ def upcoming_coupons(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
 
 # ---- performance ------------------------------------------------------------
 
+def _inputs(spark, data_dir, as_of):
+    """Typed ledger, prices and coupons, each written once (concurrently), plus the FX factors."""
+    ledger, prices, coupons = materialize_many(_ledger(spark, data_dir), _prices(spark, data_dir),
+                                               _coupons(spark, data_dir))
+    factors = FX.fx_daily_factors(FX.fx_rates(prices), as_of)
+    return ledger, prices, coupons, factors
+
+
 def daily_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                       only_days=None) -> DataFrame:
     """Position, cost, income, value and profit per reporting series and day."""
-    prices = _prices(spark, data_dir, reuse=True)
-    factors = FX.fx_daily_factors(FX.fx_rates(prices), as_of)
-    return PF.daily_performance(_ledger(spark, data_dir, reuse=True), prices, _coupons(spark, data_dir, reuse=True),
-                                factors, as_of, only_days)
+    ledger, prices, coupons, factors = _inputs(spark, data_dir, as_of)
+    return PF.daily_performance(ledger, prices, coupons, factors, as_of, only_days)
 
 
 def performance_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -210,12 +216,6 @@ def current_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
     return PF.current_performance(materialize(daily_performance(spark, data_dir, as_of, only_days=days)))
 
 
-def _inputs(spark, data_dir, as_of):
-    prices = _prices(spark, data_dir, reuse=True)
-    factors = FX.fx_daily_factors(FX.fx_rates(prices), as_of)
-    return _ledger(spark, data_dir, reuse=True), prices, _coupons(spark, data_dir, reuse=True), factors
-
-
 def weekly_performance(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Week-end snapshot of every series visible on some day of that week.
 
@@ -260,9 +260,7 @@ def money_weighted_return(spark: SparkSession, data_dir: str, as_of: dt.date = D
 
     The terminal value needs the daily table on ``as_of`` only, so only that day is built.
     """
-    ledger = _ledger(spark, data_dir, reuse=True)
-    prices = _prices(spark, data_dir, reuse=True)
-    factors = materialize(FX.fx_daily_factors(FX.fx_rates(prices), as_of))
-    daily = PF.daily_performance(ledger, prices, _coupons(spark, data_dir, reuse=True), factors, as_of,
-                                 only_days=[as_of])
+    ledger, prices, coupons, factors = _inputs(spark, data_dir, as_of)
+    factors = materialize(factors)
+    daily = PF.daily_performance(ledger, prices, coupons, factors, as_of, only_days=[as_of])
     return PF.money_weighted_return(ledger, factors, daily, as_of)
