@@ -330,30 +330,35 @@ def cash_total_converted(ledger: DataFrame, factors: DataFrame, as_of, targets=R
 
 
 def _solve_rate(days: np.ndarray, flows: np.ndarray) -> float | None:
-    """Root r > -1 of sum(flow * (1 + r) ** (-t / 365)) closest to 0, or None."""
+    """Root r > -1 of sum(flow * (1 + r) ** (-t / 365)) closest to 0, or None.
+
+    The search runs on u = log(1 + r): the present value is scanned on a grid
+    of u for sign changes, each bracket is bisected, and the root nearest to
+    r = 0 is kept.
+    """
     t = (days - days.min()) / 365.0
     if not (np.any(flows > 0) and np.any(flows < 0)) or np.all(t == 0):
         return None
 
-    def npv(u):  # u = log(1 + r)
-        return float(np.sum(flows * np.exp(-np.outer(np.atleast_1d(u), t)), axis=1)[0]) if np.isscalar(u) else \
-            np.sum(flows * np.exp(-np.outer(u, t)), axis=1)
+    def present_values(u: np.ndarray) -> np.ndarray:
+        return np.exp(-np.outer(u, t)) @ flows
+
+    def present_value(u: float) -> float:
+        return float(present_values(np.array([u]))[0])
 
     grid = np.linspace(-12.0, 12.0, 24001)
-    values = npv(grid)
-    roots = []
-    for i in np.nonzero(values == 0)[0]:
-        roots.append(grid[i])
+    values = present_values(grid)
+    roots = list(grid[values == 0])
     for i in np.nonzero(np.sign(values[:-1]) * np.sign(values[1:]) < 0)[0]:
-        lo, hi, flo = grid[i], grid[i + 1], values[i]
+        lo, hi, f_lo = grid[i], grid[i + 1], values[i]
         for _ in range(80):
             mid = (lo + hi) / 2
-            fm = npv(mid)
-            if fm == 0:
+            f_mid = present_value(mid)
+            if f_mid == 0:
                 lo = hi = mid
                 break
-            if np.sign(fm) == np.sign(flo):
-                lo, flo = mid, fm
+            if np.sign(f_mid) == np.sign(f_lo):
+                lo, f_lo = mid, f_mid
             else:
                 hi = mid
         roots.append((lo + hi) / 2)
