@@ -14,6 +14,7 @@ A NULL factor, a NULL fee included, makes the effect NULL.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 EFFECT_TYPE = "decimal(28,6)"
@@ -88,3 +89,57 @@ def fee_summary(ledger: DataFrame) -> DataFrame:
             .agg(F.sum("fee").cast("decimal(38,6)").alias("fees"),
                  F.coalesce(F.sum(F.when(_is("SELL", "F"), pq)).cast("decimal(38,6)"), zero).alias("charges"),
                  F.coalesce(F.sum(F.when(_is("SELL", "TAX"), pq)).cast("decimal(38,6)"), zero).alias("taxes")))
+
+
+_PNL_SCHEMA = ("account_id bigint, ticker string, currency string, year int, sold double, "
+               "proceeds double, cost_of_sold double, realized double")
+
+
+def _average_cost(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walk one instrument's days in order, keeping quantity and cost at average price."""
+    pdf = pdf.sort_values("date").fillna({"bought_q": 0.0, "bought_cost": 0.0, "sold_q": 0.0, "proceeds": 0.0})
+    qty = cost = 0.0
+    out = {}
+    for row in pdf.itertuples(index=False):
+        if row.bought_q > 0:
+            qty += row.bought_q
+            cost += row.bought_cost
+        if row.sold_q > 0:
+            avg = cost / qty if qty > 0 else 0.0
+            taken = avg * min(row.sold_q, max(qty, 0.0))
+            acc = out.setdefault(row.date.year, [0.0, 0.0, 0.0])
+            acc[0] += row.sold_q
+            acc[1] += row.proceeds
+            acc[2] += taken
+            qty -= row.sold_q
+            cost -= taken
+            if qty <= 0:
+                qty = cost = 0.0
+    first = pdf.iloc[0]
+    rows = [(first.account_id, first.ticker, first.currency, year, sold, proceeds, taken, proceeds - taken)
+            for year, (sold, proceeds, taken) in sorted(out.items())]
+    return pd.DataFrame(rows, columns=["account_id", "ticker", "currency", "year", "sold", "proceeds",
+                                       "cost_of_sold", "realized"])
+
+
+def realized_pnl(ledger: DataFrame) -> DataFrame:
+    """Realised profit of share sales by average cost, per account, ticker, row currency and year.
+
+    Purchases (BUY S) add price x quantity plus fee to the position's cost;
+    a sale (SELL S) takes the average cost of the quantity sold, and its
+    proceeds are price x quantity minus fee.  Amounts stay in the row's
+    currency.  Rows with a NULL date, price, quantity or fee are left out.
+    A sale beyond the held quantity takes cost only for what was held.
+    Flows are summed per day first, with a day's purchases counted before its
+    sales, so each group walked in order holds at most one row per day.
+    """
+    p, q, f = (F.col(c).cast("double") for c in ("price", "quantity", "fee"))
+    is_buy = (F.col("operation") == "BUY") & (F.col("type") == "S")
+    is_sell = (F.col("operation") == "SELL") & (F.col("type") == "S")
+    rows = ledger.where((is_buy | is_sell) & F.col("date").isNotNull() & F.col("ticker").isNotNull()
+                        & F.col("price").isNotNull() & F.col("quantity").isNotNull() & F.col("fee").isNotNull())
+    days = (rows.groupBy("account_id", "ticker", "currency", "date")
+            .agg(F.sum(F.when(is_buy, q)).alias("bought_q"), F.sum(F.when(is_buy, p * q + f)).alias("bought_cost"),
+                 F.sum(F.when(is_sell, q)).alias("sold_q"), F.sum(F.when(is_sell, p * q - f)).alias("proceeds")))
+    out = days.groupBy("account_id", "ticker", "currency").applyInPandas(_average_cost, _PNL_SCHEMA)
+    return out.withColumn("sold", F.round("sold", 6).cast("decimal(38,6)"))

@@ -74,6 +74,11 @@ def fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return CA.fee_summary(_ledger(spark, data_dir))
 
 
+def realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realised profit of share sales by average cost, per account, ticker, currency and year."""
+    return CA.realized_pnl(_ledger(spark, data_dir))
+
+
 def reporting_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series each account reports: every instrument in its own currency and in roubles and dollars."""
     return PF.reporting_series(_ledger(spark, data_dir)).select(

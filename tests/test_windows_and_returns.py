@@ -50,3 +50,26 @@ def test_rate_solver_finds_known_rates():
     assert abs(np.sum(flows * (1 + r) ** (-(days - days.min()) / 365))) < 1e-6
     # Flows of one sign have no rate.
     assert portfolio._solve_rate(np.array([0.0, 10.0]), np.array([-1.0, -2.0])) is None
+
+
+def test_realized_pnl_average_cost(spark):
+    from decimal import Decimal as D
+
+    from kopilka.operators import cash
+
+    schema = ("account_id bigint, date date, ticker string, currency string, operation string, type string, "
+              "price decimal(18,6), quantity decimal(18,6), fee decimal(18,6)")
+    d = dt.date
+    # Made-up trades for the test.
+    rows = [(1, d(2023, 1, 2), "AAA", "RUB", "BUY", "S", D(10), D(10), D(1)),
+            (1, d(2023, 2, 1), "AAA", "RUB", "BUY", "S", D(20), D(10), D(1)),
+            (1, d(2023, 3, 1), "AAA", "RUB", "SELL", "S", D(30), D(5), D(1)),
+            (1, d(2024, 1, 5), "AAA", "RUB", "SELL", "S", D(40), D(15), D(2)),
+            (1, d(2024, 1, 6), "AAA", "RUB", "SELL", "B", D(99), D(1), D(0)),
+            (1, d(2024, 1, 7), "AAA", "RUB", "BUY", "S", D(50), D(1), None)]
+    got = {r["year"]: r for r in cash.realized_pnl(spark.createDataFrame(rows, schema)).collect()}
+    avg = (10 * 10 + 1 + 20 * 10 + 1) / 20
+    assert got[2023]["sold"] == D("5.000000")
+    assert got[2023]["proceeds"] == pytest.approx(30 * 5 - 1)
+    assert got[2023]["realized"] == pytest.approx(30 * 5 - 1 - avg * 5)
+    assert got[2024]["realized"] == pytest.approx(40 * 15 - 2 - avg * 15)
