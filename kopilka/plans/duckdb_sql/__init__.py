@@ -31,6 +31,7 @@ QUERIES = {
     "ledger_key_check": ("ledger_key_check", ("records",)),
     "cash_total_converted": ("cash_total_converted", ("ledger", "cash_effects", "prices")),
     "unpriced_instruments": ("unpriced_instruments", ("ledger", "prices")),
+    "backfill_windows": ("backfill_windows", ("ledger",)),
 }
 _SHARED = {"ledger": "typed_ledger", "prices": "typed_prices", "cash_effects": "cash_effects",
            "records": "ledger_records"}
@@ -49,6 +50,8 @@ def sql(query: str) -> str:
         return _text(main)
     ctes = ",\n".join(f"{t} AS (\n{_text(_SHARED[t])}\n)" for t in shared)
     body = _text(main)
+    if body.upper().startswith("WITH RECURSIVE "):
+        return f"WITH RECURSIVE {ctes},\n{body[15:]}"
     if body.upper().startswith("WITH "):
         return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
