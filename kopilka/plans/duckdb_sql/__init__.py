@@ -32,6 +32,7 @@ QUERIES = {
     "cash_total_converted": ("cash_total_converted", ("ledger", "cash_effects", "prices")),
     "unpriced_instruments": ("unpriced_instruments", ("ledger", "prices")),
     "backfill_windows": ("backfill_windows", ("ledger",)),
+    "stale_prices": ("stale_prices", ("ledger", "prices")),
 }
 _SHARED = {"ledger": "typed_ledger", "prices": "typed_prices", "cash_effects": "cash_effects",
            "records": "ledger_records"}
