@@ -33,6 +33,7 @@ QUERIES = {
     "unpriced_instruments": ("unpriced_instruments", ("ledger", "prices")),
     "backfill_windows": ("backfill_windows", ("ledger",)),
     "stale_prices": ("stale_prices", ("ledger", "prices")),
+    "negative_positions": ("negative_positions", ("ledger",)),
 }
 _SHARED = {"ledger": "typed_ledger", "prices": "typed_prices", "cash_effects": "cash_effects",
            "records": "ledger_records"}
