@@ -34,9 +34,10 @@ QUERIES = {
     "backfill_windows": ("backfill_windows", ("ledger",)),
     "stale_prices": ("stale_prices", ("ledger", "prices")),
     "negative_positions": ("negative_positions", ("ledger",)),
+    "ledger_corrections": ("ledger_corrections", ("export_records",)),
 }
 _SHARED = {"ledger": "typed_ledger", "prices": "typed_prices", "cash_effects": "cash_effects",
-           "records": "ledger_records"}
+           "records": "ledger_records", "export_records": "export_records"}
 
 
 def _text(name: str) -> str:
