@@ -35,6 +35,8 @@ QUERIES = {
     "stale_prices": ("stale_prices", ("ledger", "prices")),
     "negative_positions": ("negative_positions", ("ledger",)),
     "ledger_corrections": ("ledger_corrections", ("export_records",)),
+    "order_list_extract": ("order_list_extract", ()),
+    "receipt_links": ("receipt_links", ()),
 }
 _SHARED = {"ledger": "typed_ledger", "prices": "typed_prices", "cash_effects": "cash_effects",
            "records": "ledger_records", "export_records": "export_records"}
