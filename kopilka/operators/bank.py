@@ -25,6 +25,11 @@ OWN_TRANSFER_GROUP = "Перевод между счетами"
 EXCLUDED_CARDS = ("*0000",)
 
 
+def _local_time(time: dt.datetime) -> Column:
+    """A literal of exactly this wall-clock time, whatever the time zone of the Python process."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class ExclusionRule:
     """Drop expenses of ``category`` that also match the other given tests.
@@ -46,8 +51,8 @@ class ExclusionRule:
             cond = cond & (F.col("description") == F.lit(self.description))
         if self.time_from is not None or self.time_to is not None:
             t = F.col("operation_time")
-            lo = F.lit(self.time_from).cast("timestamp_ntz") if self.time_from else None
-            hi = F.lit(self.time_to).cast("timestamp_ntz") if self.time_to else None
+            lo = _local_time(self.time_from) if self.time_from else None
+            hi = _local_time(self.time_to) if self.time_to else None
             if lo is not None and hi is not None:
                 cond = cond & t.between(lo, hi)
             elif lo is not None:

@@ -125,8 +125,8 @@ def receipt_totals(rows: DataFrame) -> DataFrame:
     per_row = rows.where(F.col("has_table")).select(
         "receipt_id",
         F.when((F.col("row_no") == F.col("n_rows")) & (F.col("n_rows") >= 2),
-               F.element_at("texts", -1)).alias("footer_text"),
-        F.when((F.col("row_no") > 1) & (F.col("row_no") < F.col("n_rows")), F.element_at("texts", 6)).alias("total_text"))
+               F.try_element_at("texts", F.lit(-1))).alias("footer_text"),
+        F.when((F.col("row_no") > 1) & (F.col("row_no") < F.col("n_rows")), F.try_element_at("texts", F.lit(6))).alias("total_text"))
     out = (per_row.groupBy("receipt_id")
            .agg(F.max(flexible_decimal("footer_text")).alias("footer_total"),
                 F.sum(flexible_decimal("total_text")).cast("decimal(28,6)").alias("lines_total")))

@@ -113,8 +113,9 @@ def position_grid(ledger: DataFrame, factors: DataFrame, as_of, only_days=None)
                             keep_start=True, only_days=only_days)
     carried = carried.withColumn("day_rows", F.when(F.col("date") == F.col("changed_on"), F.col("day_rows"))
                                  .otherwise(F.lit(0).cast("bigint"))).drop("changed_on")
-    first_change = changes.groupBy(*SERIES_KEY).agg(F.min("date").alias("first"))
-    lead_in = (series.join(starts, "account_id").join(first_change, SERIES_KEY, "left")
+    # by account and ticker, which are never NULL as a series' currencies may be
+    first_change = flows.groupBy("account_id", F.col("instrument").alias("ticker")).agg(F.min("date").alias("first"))
+    lead_in = (series.join(starts, "account_id").join(first_change, ["account_id", "ticker"], "left")
                .select(*SERIES_KEY, "ticker_full",
                        F.explode(keep_days(day_spine(F.col("start"), F.least(
                            F.date_sub(F.coalesce("first", F.date_add(as_of, 1)), 1), as_of)), only_days))
@@ -304,9 +305,9 @@ def positions_at(ledger: DataFrame, as_of) -> DataFrame:
 
 
 def stale_prices(ledger: DataFrame, prices: DataFrame, as_of, max_age_days: int = 5) -> DataFrame:
-    as_of = as_date(as_of)
+    report_day, as_of = as_of, as_date(as_of)
     held = positions_at(ledger, as_of).where(F.col("quantity") > 0).select("account_id", "ticker")
-    closes = (daily_last_close(prices, as_of).where(F.col("date") == as_of)
+    closes = (daily_last_close(prices, as_of, only_days=[report_day])
               .select("ticker", utc_date("close_time").alias("last_close_date")))
     out = held.join(closes, "ticker", "left").withColumn("age_days", F.datediff(as_of, "last_close_date"))
     return (out.where(F.col("last_close_date").isNull() | (F.col("age_days") > max_age_days))
@@ -332,45 +333,48 @@ def cash_total_converted(ledger: DataFrame, factors: DataFrame, as_of, targets=R
 def _solve_rate(days: np.ndarray, flows: np.ndarray) -> float | None:
     """Root r > -1 of sum(flow * (1 + r) ** (-t / 365)) closest to 0, or None.
 
-    The search runs on u = log(1 + r): the present value is scanned on a grid
-    of u for sign changes, each bracket is bisected, and the root nearest to
-    r = 0 is kept.
+    The search runs on u = log(1 + r) outward from 0, in small blocks and on both
+    sides, up to where the first or the last flow outweighs all others.  The
+    nearest change of sign on each side is bisected.
     """
-    t = (days - days.min()) / 365.0
-    if not (np.any(flows > 0) and np.any(flows < 0)) or np.all(t == 0):
+    t, place = np.unique(days, return_inverse=True)
+    flows = np.bincount(place, weights=flows)
+    t, flows = t[flows != 0] / 365.0, flows[flows != 0]
+    if not (np.any(flows > 0) and np.any(flows < 0)):
         return None
 
-    def present_values(u: np.ndarray) -> np.ndarray:
-        return np.exp(-np.outer(u, t)) @ flows
-
-    def present_value(u: float) -> float:
-        return float(present_values(np.array([u]))[0])
-
-    grid = np.linspace(-12.0, 12.0, 24001)
-    values = present_values(grid)
-    roots = list(grid[values == 0])
-    for i in np.nonzero(np.sign(values[:-1]) * np.sign(values[1:]) < 0)[0]:
-        lo, hi, f_lo = grid[i], grid[i + 1], values[i]
-        for _ in range(80):
-            mid = (lo + hi) / 2
-            f_mid = present_value(mid)
-            if f_mid == 0:
-                lo = hi = mid
-                break
-            if np.sign(f_mid) == np.sign(f_lo):
-                lo, f_lo = mid, f_mid
-            else:
-                hi = mid
-        roots.append((lo + hi) / 2)
-    if not roots:
-        return None
-    rates = np.expm1(np.array(roots))
-    return float(rates[np.argmin(np.abs(rates))])
+    def signs(u: np.ndarray) -> np.ndarray:
+        power = -np.outer(u, t)
+        return np.sign(np.exp(power - power.max(axis=1, keepdims=True)) @ flows)
+
+    def nearest(side: int) -> float | None:
+        end, gap = (flows[0], t[1] - t[0]) if side > 0 else (flows[-1], t[-1] - t[-2])
+        most = np.log(max(np.abs(flows).sum() / abs(end) - 1, 1.0)) / gap + 1.0
+        u, sign = 0.0, signs(np.zeros(1))[0]
+        while sign and abs(u) < most:
+            # steps of 0.001, and of a thousandth of u from 1 on
+            block = side * (abs(u) + max(0.001, abs(u) / 1000) * np.arange(1, 257))
+            found = signs(block)
+            changed = np.flatnonzero(found != sign)
+            if len(changed):
+                k = changed[0]
+                low, high = (u if k == 0 else block[k - 1]), block[k]
+                for _ in range(80):
+                    middle = (low + high) / 2
+                    low, high = (middle, high) if signs(np.array([middle]))[0] == sign else (low, middle)
+                return float(high)
+            u = float(block[-1])
+        return None if sign else u
+
+    with np.errstate(over="ignore"):
+        rates = [float(np.expm1(u)) for u in (nearest(1), nearest(-1)) if u is not None]
+    rates = [r for r in rates if np.isfinite(r) and r > -1]
+    return min(rates, key=abs) if rates else None
 
 
 def _irr_groups(pdf: pd.DataFrame) -> pd.DataFrame:
     acc, ccy = pdf["account_id"].iloc[0], pdf["currency"].iloc[0]
-    bad = pdf["nulls"].sum() > 0 or pdf["flow"].isna().any()
+    bad = pdf["nulls"].sum() > 0 or pdf[["day", "flow"]].isna().any(axis=None)
     rate = None
     if not bad:
         days = pdf["day"].to_numpy(dtype="float64")
@@ -386,14 +390,14 @@ def money_weighted_return(ledger: DataFrame, factors: DataFrame, daily: DataFram
     Deposits are negative flows and withdrawals positive; the terminal flow is
     the visible portfolio value plus converted cash at ``as_of``.  Flows are
     summed per day before the solver runs, so each solver group holds at most
-    one row per calendar day plus the terminal flow.
+    one row per calendar day plus the terminal flow.  An account with a flow
+    that lacks a day or can't be converted has no rate.
     """
     small = factor_rows(as_of) <= BROADCAST_ROW_LIMIT
     report_day = as_of
     as_of = as_date(as_of)
     pq = (F.col("price") * F.col("quantity")).cast("double")
-    moves = (ledger.where(F.col("date").isNotNull() & (F.col("date") <= as_of)
-                          & (_is("BUY", "M") | _is("SELL", "M")))
+    moves = (ledger.where((F.col("date").isNull() | (F.col("date") <= as_of)) & (_is("BUY", "M") | _is("SELL", "M")))
              .select("account_id", "date", "currency", F.when(_is("BUY", "M"), -pq).otherwise(pq).alias("amount"),
                      F.explode(F.array(*[F.lit(t) for t in targets])).alias("target")))
     moves = with_day_factor(moves, factors, "currency", "target", "date", broadcast=small)

@@ -40,7 +40,7 @@ def statement_load(spark: SparkSession, data_dir: str, store: TableStore | None
 
 
 def _publish_categories(spark, data_dir, store, transactions) -> DataFrame:
-    current = B.unique_map(landed(spark, data_dir, "category_map"))
+    current = landed(spark, data_dir, "category_map").select(*B.MAP_COLUMNS)  # as given, so that the key check sees repeats
     new_map = B.discover_categories(transactions, current)
     return store.publish_and_read(new_map, "category_map", key=["category", "description"])
 

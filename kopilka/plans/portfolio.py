@@ -251,7 +251,8 @@ def currency_exposure(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
 
 def negative_positions(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Instruments whose running quantity goes below zero: first such day, lowest quantity, days negative."""
-    return PF.negative_positions(daily_performance(spark, data_dir, as_of))
+    ledger, _, _, factors = _inputs(spark, data_dir, as_of)
+    return PF.negative_positions(PF.position_grid(ledger, factors, as_of))
 
 
 def stale_prices(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,

@@ -104,7 +104,7 @@ def page_rejects(pages: DataFrame) -> DataFrame:
 
 def _cell(name: str):
     pos = F.array_position("header", name).cast("int")
-    return F.when(pos > 0, F.element_at("cells", pos))
+    return F.when(pos > 0, F.try_element_at("cells", pos))
 
 
 def coupons(pages: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def records(exports: DataFrame) -> DataFrame:
     round, so one of the two always lists the members.  Works on batch and
     streaming frames alike.
     """
-    doc = F.parse_json("payload")
+    doc = F.try_parse_json("payload")
     members = F.coalesce(F.map_values(F.try_variant_get(doc, "$.transactions", "map<string,variant>")),
                          F.try_variant_get(doc, "$.transactions", "array<variant>"))
     return (exports.select("export_id", "account_id", "exported_at", F.posexplode(members).alias("pos", "rec"))
@@ -54,7 +54,8 @@ def typed_fields(rec: Column) -> dict[str, Column]:
         out[f] = P.blank_to_null(F.substring_index(_text(rec, f), ":", 1))
     out["date"] = F.to_date(P.iso_local_timestamp_ntz(_text(rec, "date")))
     for f in NUMERIC_FIELDS:
-        out[f] = F.try_variant_get(rec, f"$.{f}", "decimal(18,6)")
+        # JSON true and false would otherwise count as 1 and 0
+        out[f] = F.when(~_text(rec, f).isin("true", "false"), F.try_variant_get(rec, f"$.{f}", "decimal(18,6)"))
     out["note"] = F.coalesce(P.blank_to_null(_text(rec, "note")), F.lit("-"))
     return out
 
@@ -68,10 +69,16 @@ def typed_records(exports: DataFrame) -> DataFrame:
 
 
 def rejected_records(exports: DataFrame) -> DataFrame:
-    """Records without a usable integer id: export_id, pos, record JSON."""
+    """Records without a usable integer id: export_id, pos, record JSON.
+
+    An export that isn't valid JSON, or repeats a member name, is one row with
+    its whole payload and no pos.
+    """
     recs = records(exports)
+    broken = exports.where(F.col("payload").isNotNull() & F.try_parse_json("payload").isNull())
     return (recs.where(typed_fields(F.col("rec"))["id"].isNull())
-            .select("export_id", "pos", F.to_json("rec").alias("record")))
+            .select("export_id", "pos", F.to_json("rec").alias("record"))
+            .unionByName(broken.select("export_id", F.lit(None).cast("int").alias("pos"), F.col("payload").alias("record"))))
 
 
 def latest_ledger(typed: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ ends, with a header row.  Files from different exports order their columns
 differently and some lack a column, so columns bind by header text per file.
 
 Everything runs in Spark expressions: the bytes are decoded, split into
-records with a quote-aware pattern, the header is parsed once per file and
-every data record with ``from_csv``.  A file is small, so one file is handled
+records and cells with quote-aware patterns, and the header is parsed once per
+file.  Records may have any number of cells.  A file is small, so one file is handled
 by one task and no shuffle is needed.
 """
 
@@ -42,14 +42,12 @@ TYPED_COLUMNS = ["operation_time", "payment_date", "operation_amount", "payment_
 
 TRANSACTION_COLUMNS = ["account_id", "path", "line_no"] + RAW_COLUMNS
 
-# Wider than any statement so that a record with extra cells still parses.
-_MAX_CELLS = 24
-_CELL_SCHEMA = ", ".join(f"c{i} STRING" for i in range(_MAX_CELLS))
-_CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-
-# One CSV record: quoted chunks (which may hold ';' and line breaks) or runs of
-# other characters up to the line end.  Blank lines yield no record.
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
+# One cell: quoted text (which may hold ';', line breaks and doubled quotes), or
+# everything up to the next ';' or line end.  A quote opens a cell only at its start.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_CELL = rf'(?:{_QUOTED}(?=[;\r\n]|\z)|[^;\r\n]*+)'
+# One CSV record: cells parted by ';'.  Blank lines yield no record.
+_RECORD = rf'(?=[^\r\n]){_CELL}(?:;{_CELL})*+'
 
 # '.../acc-<account>/<batch>/card-<last4>_<yyyy>-<mm>.csv'
 PATH_PATTERN = r"acc-([0-9]+)/[^/]+/card-(.{4})_([0-9]{4})-([0-9]{2})\.csv$"
@@ -75,12 +73,15 @@ def account_from_path(path: Column) -> Column:
     return F.regexp_extract(path, r"acc-([0-9]+)", 1).try_cast("bigint")
 
 
-def _parsed(record: Column) -> Column:
-    return F.from_csv(record, _CELL_SCHEMA, _CSV_OPTIONS)
+def _cells(record: Column) -> Column:
+    """A record's cells as an array, still quoted."""
+    return F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(f";({_CELL})"), 1)
 
 
-def _as_array(parsed: str) -> Column:
-    return F.array(*[F.col(parsed)[f"c{i}"] for i in range(_MAX_CELLS)])
+def _unquoted(cell: Column) -> Column:
+    """A cell's text without its quotes; NULL when blank."""
+    inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(cell.rlike(f"^{_QUOTED}$"), inner).otherwise(cell), F.lit(""))
 
 
 def raw_rows(files: DataFrame) -> DataFrame:
@@ -97,17 +98,15 @@ def raw_rows(files: DataFrame) -> DataFrame:
     records = (csv_files(files)
                .select("path", F.regexp_extract_all(P.decode_cp1251("content"), F.lit(_RECORD), 0)
                        .alias("records")))
-    per_file = (records.select("path", "records", _parsed(F.col("records")[0]).alias("hdr"))
-                .select("path", "records", _as_array("hdr").alias("header"))
+    per_file = (records.select("path", "records", F.transform(_cells(F.col("records")[0]), _unquoted).alias("header"))
                 .select("path", "records",
                         F.struct(*[F.array_position("header", h).cast("int").alias(c)
                                    for h, c in HEADER_COLUMNS]).alias("pos")))
     body = F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0)))
-    parsed = F.transform(body, _parsed)
+    parsed = F.transform(body, _cells)
 
-    def bind(rec: Column) -> Column:
-        cells = F.array(*[rec[f"c{i}"] for i in range(_MAX_CELLS)])
-        return F.struct(*[F.when(F.col("pos")[c] > 0, F.element_at(cells, F.col("pos")[c])).alias(c)
+    def bind(cells: Column) -> Column:
+        return F.struct(*[F.when(F.col("pos")[c] > 0, _unquoted(F.try_element_at(cells, F.col("pos")[c]))).alias(c)
                           for c in RAW_COLUMNS])
 
     rows = per_file.select("path", F.posexplode(F.transform(parsed, bind)).alias("idx", "raw"))

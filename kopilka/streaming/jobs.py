@@ -50,7 +50,7 @@ def _latest_per_key(df: DataFrame, key: list[str]) -> DataFrame:
 
 def statement_stream_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed rows of every landed statement file, appended exactly once per file."""
+    """Typed rows of every landed statement file, appended exactly once per file and published as ``transactions``."""
     prepare(spark)
     store = store_for(spark, data_dir, store)
     out, ckpt = _paths(store, "statement_stream_ingest")
@@ -58,7 +58,7 @@ def statement_stream_ingest(spark: SparkSession, data_dir: str, store: TableStor
     stream = stream_table(spark, data_dir, "statement_files", max_files_per_trigger)
     _run(stream, sink, ckpt, transform=S.transactions)
     schema = S.transactions(landed(spark, data_dir, "statement_files").limit(0)).schema
-    return sink.read(schema).drop("_batch")
+    return store.publish_and_read(sink.read(schema).drop("_batch"), "transactions", key=["path", "line_no"])
 
 
 def ledger_stream_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None,
@@ -103,6 +103,8 @@ def receipt_stream_load(spark: SparkSession, data_dir: str, store: TableStore |
 
     Order pages and receipt pages are two streams joined on the receipt id;
     the join state holds whichever page came first until the other arrives.
+    Which orders are listed and not yet stored is decided when the result is
+    read, so an order list may land after the pages of its orders.
     """
     prepare(spark)
     store = store_for(spark, data_dir, store)
@@ -113,12 +115,11 @@ def receipt_stream_load(spark: SparkSession, data_dir: str, store: TableStore |
         .select("order_id").distinct()
     links = GP.receipt_links(stream_table(spark, data_dir, "order_pages", max_files_per_trigger))
     lines = GP.receipt_lines(GP.receipt_rows(stream_table(spark, data_dir, "receipt_pages", max_files_per_trigger)))
-    joined = (links.join(fresh, "order_id", "left_semi")
-              .join(lines.where(F.col("date").isNotNull()), "receipt_id")
-              .select(*GP.ORDER_LINE_COLUMNS))
+    joined = links.join(lines.where(F.col("date").isNotNull()), "receipt_id").select(*GP.ORDER_LINE_COLUMNS)
     _run(joined, sink, ckpt)
     schema = stored.select(*GP.ORDER_LINE_COLUMNS).schema
-    return stored.select(*GP.ORDER_LINE_COLUMNS).unionByName(sink.read(schema).drop("_batch"))
+    loaded = sink.read(schema).drop("_batch").join(fresh, "order_id", "left_semi").select(*GP.ORDER_LINE_COLUMNS)
+    return stored.select(*GP.ORDER_LINE_COLUMNS).unionByName(loaded)
 
 
 def performance_stream_refresh(spark: SparkSession, data_dir: str, as_of=None,
@@ -127,8 +128,9 @@ def performance_stream_refresh(spark: SparkSession, data_dir: str, as_of=None,
 
     The ledger and price streams run first (each merges its batches by key).
     Only accounts touched since the last refresh are recomputed: accounts
-    with new or corrected ledger records, and accounts holding an instrument
-    with new candles (every account when the rate instrument changed).  Each
+    with new or corrected ledger records, also those that an operation left, and
+    accounts holding an instrument with new candles (every account when the rate
+    instrument, the bond pages or ``as_of`` changed).  Each
     refresh writes the recomputed accounts as one batch plus a progress
     record naming the ledger and price batches it consumed; the table keeps,
     per account, the rows of its latest refresh.
@@ -147,7 +149,8 @@ def performance_stream_refresh(spark: SparkSession, data_dir: str, as_of=None,
     price_sink = BatchSink(spark, _paths(store, "price_stream_ingest")[0])
     base = f"{store.root}/_streams/performance_stream_refresh"
     rows_sink, progress_sink = BatchSink(spark, f"{base}/rows"), BatchSink(spark, f"{base}/progress")
-    progress_schema = "refresh bigint, ledger_batch bigint, price_batch bigint"
+    accounts_sink = BatchSink(spark, f"{base}/accounts")  # whose rows each refresh replaced, also by none
+    progress_schema = "refresh bigint, ledger_batch bigint, price_batch bigint, bond_pages bigint, as_of string"
     progress = progress_sink.read(spark.createDataFrame([], progress_schema).schema)
     done = {r["refresh"]: r for r in progress.collect()}
     committed = {b for b, _ in rows_sink.batches()} & set(done)
@@ -159,18 +162,25 @@ def performance_stream_refresh(spark: SparkSession, data_dir: str, as_of=None,
     top_ledger = max(ledger_batches, default=-1)
     top_price = max(price_batches, default=-1)
     daily_schema = None
-    if top_ledger > seen_ledger or top_price > seen_price:
+    pages = landed(spark, data_dir, "bond_pages")
+    page_mark = pages.agg(F.coalesce(F.bit_xor(F.xxhash64("bond", "fetched_at", "html")), F.lit(0))).first()[0]
+    # another report date or other coupon schedules change the rows of every account
+    all_anew = last is None or last["as_of"] != str(as_of) or last["bond_pages"] != page_mark
+    if top_ledger > seen_ledger or top_price > seen_price or (all_anew and top_ledger >= 0):
         ledger_changes = ledger_sink.read(ledger.schema).where(F.col("_batch") > seen_ledger)
         price_changes = price_sink.read(prices.schema).where(F.col("_batch") > seen_price)
         tickers = price_changes.select("ticker").distinct()
         rate_changed = tickers.where(F.col("ticker").isin(list(FX.DEFAULT_PAIRS))).limit(1).count() > 0
-        if rate_changed or last is None:
-            accounts = ledger.select("account_id").distinct()
+        if rate_changed or all_anew:
+            accounts = ledger_sink.read(ledger.schema).select("account_id").distinct()
         else:
             holders = (ledger.select("account_id", F.explode(F.array_distinct(F.array("ticker", "asset"))).alias("ticker"))
                        .join(tickers, "ticker", "left_semi").select("account_id"))
-            accounts = ledger_changes.select("account_id").unionByName(holders).distinct()
-        coupons = BP.coupons(landed(spark, data_dir, "bond_pages"))
+            # an operation may have moved, so the accounts that its earlier versions named count too
+            owners = (ledger_sink.read(ledger.schema).join(ledger_changes.select("id").distinct(), "id", "left_semi")
+                      .select("account_id"))
+            accounts = owners.unionByName(holders).distinct()
+        coupons = BP.coupons(pages)
         factors = FX.fx_daily_factors(FX.fx_rates(prices), as_of)
         affected = ledger.join(accounts, "account_id", "left_semi")
         daily = PF.daily_performance(affected, prices, coupons, factors, as_of)
@@ -178,7 +188,8 @@ def performance_stream_refresh(spark: SparkSession, data_dir: str, as_of=None,
         # before its progress record are ignored, never overwritten.
         refresh = max([b for b, _ in rows_sink.batches()] + list(done), default=0) + 1
         rows_sink.write(daily, refresh)
-        progress_sink.write(spark.createDataFrame([(refresh, top_ledger, top_price)], progress_schema), refresh)
+        accounts_sink.write(accounts, refresh)
+        progress_sink.write(spark.createDataFrame([(refresh, top_ledger, top_price, page_mark, str(as_of))], progress_schema), refresh)
         committed.add(refresh)
         daily_schema = daily.schema
     if not committed:
@@ -188,6 +199,7 @@ def performance_stream_refresh(spark: SparkSession, data_dir: str, as_of=None,
     if daily_schema is None:
         daily_schema = spark.read.parquet(dict(rows_sink.batches())[max(committed)]).schema
     parts = rows_sink.read(daily_schema).where(F.col("_batch").isin(sorted(committed)))
-    latest = parts.groupBy("account_id").agg(F.max("_batch").alias("_keep"))
+    latest = (accounts_sink.read(parts.select("account_id").schema).where(F.col("_batch").isin(sorted(committed)))
+              .groupBy("account_id").agg(F.max("_batch").alias("_keep")))
     return (parts.join(latest, "account_id")
             .where(F.col("_batch") == F.col("_keep")).select(*PF.DAILY_COLUMNS))
