@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from kopilka.functions.parsing import month_start
+from kopilka.functions.parsing import month_start, trim_whitespace
 from kopilka.sources.statements import TRANSACTION_COLUMNS
 
 LABEL_COLUMNS = ["custom_category", "custom_category_group"]
@@ -210,3 +210,40 @@ def discover_categories(transactions: DataFrame, category_map: DataFrame) -> Dat
                    F.lit(None).cast("string").alias("custom_category"),
                    F.lit(None).cast("string").alias("custom_category_group")))
     return current.unionByName(new)
+
+
+def repair_labels(category_map: DataFrame) -> DataFrame:
+    """The label map with labels copied to unlabelled keys that differ from labelled ones only in writing.
+
+    Keys are alike when they are equal but for letter case and white space at
+    the ends.  Labels are copied only if all labelled keys alike agree on them.
+    """
+    alike = [F.lower(trim_whitespace(c)).alias(f"like_{c}") for c in ("category", "description")]
+    names = ["like_category", "like_description"]
+    keyed = category_map.select(*MAP_COLUMNS, *alike)
+    labels = F.struct(*LABEL_COLUMNS)
+    known = (keyed.where(F.col("custom_category_group").isNotNull()).groupBy(*names)
+             .agg(F.min(labels).alias("known"), F.max(labels).alias("other"))
+             .where(F.col("known").eqNullSafe(F.col("other"))).drop("other"))
+    bare = F.col("custom_category").isNull() & F.col("custom_category_group").isNull()
+    return keyed.join(known, names, "left").select(
+        "category", "description", "approved",
+        *[F.when(bare, F.col(f"known.{c}")).otherwise(F.col(c)).alias(c) for c in LABEL_COLUMNS])
+
+
+def forecast_spending(expense_rows: DataFrame, month: dt.date, months_back: int = 12) -> DataFrame:
+    """Expected spending per account and category group in ``month``, from the months before it.
+
+    The forecast is the median of the monthly sums since the first expense, over
+    at most ``months_back`` months, a month without expenses counting as 0.
+    """
+    key = ["account_id", "custom_category_group"]
+    target = F.lit(month).cast("date")
+    sums = (expense_rows.groupBy(*key, month_start("operation_time").alias("spent_in"))
+            .agg(F.sum("payment_amount").cast("double").alias("amount")).where(F.col("spent_in") < target))
+    months = (sums.groupBy(*key).agg(F.min("spent_in").alias("first"))
+              .select(*key, F.explode(F.sequence(F.greatest("first", F.add_months(target, -months_back)),
+                                                 F.add_months(target, -1), F.expr("INTERVAL 1 MONTH"))).alias("spent_in")))
+    return (months.join(sums, key + ["spent_in"], "left").groupBy(*key)
+            .agg(F.percentile(F.coalesce("amount", F.lit(0.0)), 0.5).alias("forecast"))
+            .select(*key, target.alias("month"), "forecast"))

@@ -73,3 +73,50 @@ def upcoming_coupons(ledger: DataFrame, coupons: DataFrame, as_of) -> DataFrame:
     return buys.join(nxt, "bond").select("account_id", "bond", "quantity",
                                          F.col("n.payment_date").alias("payment_date"),
                                          expected.alias("expected_payment"))
+
+
+def coupon_income(ledger: DataFrame, coupons: DataFrame, as_of, prefix: str = BOND_PREFIX) -> DataFrame:
+    """Coupons received per account, bond and due date against those that its holding should bring.
+
+    Only purchases count towards the holding, which is that of the day before the
+    due date.  A receipt belongs to the latest due date up to its own day, or to
+    none.  Both follow from the schedule interval [due date, next due date) an
+    operation falls in: a purchase counts from the next interval on.
+    """
+    as_of = as_date(as_of)
+    amount = "decimal(38,6)"
+    zero = F.lit(0).cast(amount)
+    terms = F.struct("percent", "nominal")
+    by_date = Window.partitionBy("bond").orderBy("payment_date")
+    due = (coupons.where((F.col("payment_date") <= as_of) & (F.col("nominal").isNotNull() | F.col("percent").isNotNull()))
+           .groupBy("bond", "payment_date")
+           .agg(F.max_by(terms, F.struct(F.col("percent").isNotNull(), "percent", "nominal")).alias("terms"))
+           .withColumn("next_date", F.lead("payment_date").over(by_date)))
+    buy = (F.col("operation") == "BUY") & (F.col("type") == "B")
+    receipt = (F.col("operation") == "BUY") & (F.col("type") == "D") & (F.col("instrument") == F.coalesce("asset", "ticker"))
+    events = (instrument_rows(ledger)
+              .where(F.col("instrument").startswith(prefix) & (F.col("date") <= as_of) & (buy | receipt))
+              .groupBy("account_id", F.col("instrument").alias("bond"), "date")
+              .agg(F.sum(F.when(buy, F.col("quantity"))).alias("bought"),
+                   F.sum(F.when(receipt, F.col("price") * F.col("quantity"))).alias("received"),
+                   F.count(F.when(receipt, 1)).alias("receipts")))
+    interval = due.select(F.col("bond").alias("due_bond"), "payment_date", "next_date")
+    placed = events.join(interval, (F.col("bond") == F.col("due_bond")) & (F.col("date") >= F.col("payment_date"))
+                         & (F.col("next_date").isNull() | (F.col("date") < F.col("next_date"))), "left")
+    columns = ["account_id", "bond", "payment_date", "terms", "bought", "received", "receipts"]
+    listed = (events.select("account_id", "bond").distinct().join(due, "bond")
+              .select("account_id", "bond", "payment_date", "terms", F.lit(None).alias("bought"),
+                      F.lit(None).alias("received"), F.lit(0).alias("receipts")))
+    before = Window.partitionBy("account_id", "bond").orderBy(F.col("payment_date").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    rows = (placed.withColumn("terms", F.lit(None)).select(*columns).unionByName(listed)
+            .groupBy("account_id", "bond", "payment_date")
+            .agg(F.max("terms").alias("terms"), F.sum("bought").alias("bought"),
+                 F.coalesce(F.sum("received").cast(amount), zero).alias("received"), F.sum("receipts").alias("receipts"))
+            .withColumn("quantity", F.when(F.col("payment_date").isNotNull(),
+                                           F.coalesce(F.sum("bought").over(before), zero).cast(amount)))
+            .where((F.col("quantity") > 0) | (F.col("receipts") > 0)))
+    expected = (F.col("quantity") * F.col("terms.nominal") * F.col("terms.percent") / 100).cast(amount)
+    return (rows.withColumn("expected", expected)
+            .select("account_id", "bond", "payment_date", "quantity", "expected", "received",
+                    (F.col("expected") - F.col("received")).cast(amount).alias("shortfall")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from kopilka.sources.statements import csv_files, file_facts
+from kopilka.sources.statements import csv_files, file_facts, transactions
 
 
 def duplicate_files(files: DataFrame, keep=None) -> DataFrame:
@@ -62,3 +62,30 @@ def late_rows(transactions: DataFrame) -> DataFrame:
             .select("path", "line_no", "operation_time", "file_month",
                     F.months_between("file_month", "op_month").cast("int").alias("months_late")))
 
+
+
+def balance_check(files: DataFrame, balances: DataFrame) -> DataFrame:
+    """Whether each card's payments of a month lead from the opening to the closing balance.
+
+    Copies of a statement count once.  Failed operations and those without a
+    status don't count; ``unreadable`` is how many of the others lack an amount.
+    Of several balance lines the latest one received counts.  A month with only
+    a statement or only a balance is listed with the other side NULL.
+    """
+    key = ["account_id", "card", "month"]
+    counted = F.col("status") != "FAILED"
+    sums = (transactions(files).where(counted).groupBy("path")
+            .agg(F.sum("payment_amount").alias("paid"),
+                 F.count(F.when(F.col("payment_amount").isNull(), 1)).alias("unreadable")))
+    none = F.lit(0).cast("decimal(28,6)")
+    statements = (file_facts(files).withColumnRenamed("file_month", "month").where(F.col("month").isNotNull())
+                  .groupBy(*key, "digest").agg(F.min("path").alias("path"))
+                  .join(sums, "path", "left").groupBy(*key)
+                  .agg(F.coalesce(F.sum("paid").cast("decimal(28,6)"), none).alias("paid"),
+                       F.coalesce(F.sum("unreadable"), F.lit(0)).cast("bigint").alias("unreadable")))
+    account = F.regexp_extract("account", "^acc-([0-9]+)$", 1).try_cast("bigint")
+    lines = (balances.withColumn("account_id", account).where(F.col("account_id").isNotNull())
+             .groupBy(*key).agg(F.max_by(F.struct("opening", "closing"), F.struct("received_at", "balance_id")).alias("b")))
+    return statements.join(lines, key, "full").select(
+        *key, F.col("b.opening").alias("opening"), "paid", F.col("b.closing").alias("closing"),
+        (F.col("b.opening") + F.col("paid") - F.col("b.closing")).cast("decimal(28,6)").alias("difference"), "unreadable")

@@ -6,6 +6,8 @@ Every job takes ``(spark, data_dir)``: ``data_dir`` holds the landed tables
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kopilka.operators import bank as B
@@ -70,6 +72,14 @@ def category_discovery(spark: SparkSession, data_dir: str, store: TableStore | N
     return _publish_categories(spark, data_dir, store, _transactions(spark, data_dir))
 
 
+def category_label_repair(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The label map with all keys seen, where keys take the labels of keys that differ only in case or outer spaces."""
+    store = store_for(spark, data_dir, store)
+    current = landed(spark, data_dir, "category_map")
+    repaired = B.repair_labels(B.discover_categories(_transactions(spark, data_dir), current))
+    return store.publish_and_read(repaired, "category_map", key=["category", "description"])
+
+
 def categorized_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with the custom category and group of its exact (category, description) label."""
     return _categorized(spark, data_dir)
@@ -131,6 +141,16 @@ def top_merchants(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return B.top_merchants(expense_report(spark, data_dir), k)
 
 
+def spend_forecast(spark: SparkSession, data_dir: str, month: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Spending that each account can expect in ``month`` per category group, from earlier months."""
+    return B.forecast_spending(materialize(expense_report(spark, data_dir)), month)
+
+
+def statement_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card and month, the balances the bank sent against the payments on the statement."""
+    return SF.balance_check(landed(spark, data_dir, "statement_files"), landed(spark, data_dir, "card_balances"))
+
+
 def late_statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows carried by a statement of a later month than their operation, with how many months late."""
     return SF.late_rows(_transactions(spark, data_dir))

@@ -20,6 +20,7 @@ QUERIES = {
     "cash_balance_history": ("cash_balance_history", ("ledger", "cash_effects")),
     "dividend_income": ("dividend_income", ("ledger",)),
     "fee_summary": ("fee_summary", ("ledger",)),
+    "fifo_lots": ("fifo_lots", ("ledger",)),
     "price_universe": ("price_universe", ("ledger",)),
     "reporting_series": ("reporting_series", ("ledger",)),
     "bond_universe": ("bond_universe", ("ledger",)),

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from kopilka.operators import bonds as BO
 from kopilka.operators import cash as CA
 from kopilka.operators import fx as FX
+from kopilka.operators import lots as LO
 from kopilka.operators import portfolio as PF
 from kopilka.operators import prices as PR
+from kopilka.operators import wealth as WE
 from kopilka.plans.common import DEFAULT_AS_OF, landed, materialize, materialize_many, store_for
 from kopilka.sinks.store import TableStore
 from kopilka.sources import bond_pages as BP
@@ -79,6 +81,11 @@ def realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return CA.realized_pnl(_ledger(spark, data_dir))
 
 
+def fifo_lots(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Share sales matched to the purchases they close, first in, first out, with holding time and profit."""
+    return LO.fifo_lots(_ledger(spark, data_dir, reuse=True), as_of)
+
+
 def reporting_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series each account reports: every instrument in its own currency and in roubles and dollars."""
     return PF.reporting_series(_ledger(spark, data_dir)).select(
@@ -180,6 +187,12 @@ def upcoming_coupons(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
     return BO.upcoming_coupons(_ledger(spark, data_dir), _coupons(spark, data_dir), as_of)
 
 
+def bond_coupon_income(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Coupons each account received per bond and due date, against those its holding should have brought."""
+    ledger, coupons = materialize_many(_ledger(spark, data_dir), _coupons(spark, data_dir))
+    return BO.coupon_income(ledger, coupons, as_of)
+
+
 # ---- performance ------------------------------------------------------------
 
 def _inputs(spark, data_dir, as_of):
@@ -244,6 +257,14 @@ def portfolio_value_daily(spark: SparkSession, data_dir: str, as_of: dt.date = D
     return PF.portfolio_value_daily(daily_performance(spark, data_dir, as_of))
 
 
+def net_worth_daily(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each account's positions, cash and paid-in money per day, in roubles and in dollars."""
+    ledger, prices, coupons, factors = _inputs(spark, data_dir, as_of)
+    factors = materialize(factors)
+    values = PF.portfolio_value_daily(PF.daily_performance(ledger, prices, coupons, factors, as_of))
+    return WE.net_worth_daily(ledger, values, factors, as_of)
+
+
 def currency_exposure(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per account, day and reporting currency: visible value and its share by original currency."""
     return PF.currency_exposure(daily_performance(spark, data_dir, as_of))

@@ -156,7 +156,7 @@ def parse_issues(files: DataFrame) -> DataFrame:
 
 
 def file_facts(files: DataFrame) -> DataFrame:
-    """Account, card and statement month of each '.csv' file whose path follows the pattern."""
+    """Account, card, statement month and content digest of each '.csv' file whose path follows the pattern."""
     p = F.col("path")
     return (csv_files(files)
             .where(p.rlike(PATH_PATTERN))
@@ -165,4 +165,5 @@ def file_facts(files: DataFrame) -> DataFrame:
                     F.concat(F.lit("*"), F.regexp_extract(p, PATH_PATTERN, 2)).alias("card"),
                     F.try_to_date(F.concat_ws("-", F.regexp_extract(p, PATH_PATTERN, 3),
                                               F.regexp_extract(p, PATH_PATTERN, 4), F.lit("01")),
-                                  "yyyy-MM-dd").alias("file_month")))
+                                  "yyyy-MM-dd").alias("file_month"),
+                    F.sha2(F.col("content"), 256).alias("digest")))
