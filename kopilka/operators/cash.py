@@ -17,7 +17,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-EFFECT_TYPE = "decimal(28,6)"
+EXACT_TYPE = "decimal(38,12)"
 
 
 def _is(op: str, typ: str) -> Column:
@@ -27,11 +27,11 @@ def _is(op: str, typ: str) -> Column:
 def cash_effect() -> Column:
     p, q, n, f = (F.col(c) for c in ("price", "quantity", "nominal", "fee"))
     pq = p * q
-    effect = (F.when(_is("BUY", "M") | _is("BUY", "D") | _is("SELL", "S"), pq - f)
-              .when(_is("BUY", "S"), -pq - f)
-              .when(_is("BUY", "B"), -(p * n * q) / 100 - f)
-              .when(_is("SELL", "F") | _is("SELL", "TAX") | _is("SELL", "M"), -pq - f))
-    return effect.cast(EFFECT_TYPE)
+    # twelve decimals hold a product of two amounts, so sums are rounded once, at their end
+    return (F.when(_is("BUY", "M") | _is("BUY", "D") | _is("SELL", "S"), (pq - f).cast(EXACT_TYPE))
+            .when(_is("BUY", "S"), (-pq - f).cast(EXACT_TYPE))
+            .when(_is("BUY", "B"), (-(p * n * q) / 100 - f).cast(EXACT_TYPE))
+            .when(_is("SELL", "F") | _is("SELL", "TAX") | _is("SELL", "M"), (-pq - f).cast(EXACT_TYPE)))
 
 
 def cash_balances(ledger: DataFrame) -> DataFrame:
@@ -77,12 +77,12 @@ def dividend_income(ledger: DataFrame) -> DataFrame:
     return (rows.groupBy("account_id", F.year("date").alias("year"),
                          F.coalesce("asset", "ticker").alias("instrument"), "currency")
             .agg(F.count(F.lit(1)).alias("payments"),
-                 F.sum((F.col("price") * F.col("quantity")).cast(EFFECT_TYPE)).cast("decimal(38,6)").alias("gross"),
+                 F.sum(F.col("price") * F.col("quantity")).cast("decimal(38,6)").alias("gross"),
                  F.sum("fee").cast("decimal(38,6)").alias("fees")))
 
 
 def fee_summary(ledger: DataFrame) -> DataFrame:
-    pq = (F.col("price") * F.col("quantity")).cast(EFFECT_TYPE)
+    pq = F.col("price") * F.col("quantity")
     zero = F.lit(0).cast("decimal(38,6)")
     return (ledger.where(F.col("date").isNotNull())
             .groupBy("account_id", F.year("date").alias("year"), "currency")

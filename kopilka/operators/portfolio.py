@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from kopilka.operators.bonds import accruals
 from kopilka.operators.cash import cash_balances
@@ -80,7 +80,7 @@ def _daily_flows(ledger: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("drows")))
 
 
-def _converted(x: str) -> F.Column:
+def _converted(x: str) -> Column:
     """``x`` from the series' original currency into its reporting currency at the row's factor."""
     return convert_on_day(F.col(x), F.col("original_currency"), F.col("currency"), F.col("factor"))
 
@@ -420,17 +420,33 @@ def money_weighted_return(ledger: DataFrame, factors: DataFrame, daily: DataFram
             .applyInPandas(_irr_groups, "account_id bigint, currency string, annual_rate double"))
 
 
+def _display_order(report: str) -> list[Column]:
+    """Order of an account's rows within a day: ``daily``, ``current`` or ``weekly``."""
+    return {"daily": [F.col("ticker").asc_nulls_last()], "current": [F.col("share").desc_nulls_first()],
+            "weekly": [F.col("ticker_full").asc_nulls_last()]}[report]
+
+
 def report_order(df: DataFrame, report: str) -> DataFrame:
-    """Presentation order of a report: a global sort, so apply it only to what is shown.
+    """Presentation order of a report, account by account, newest date first.
+
+    Within a date, ``daily`` goes by ticker, ``current`` by share (largest first,
+    NULL shares before) and ``weekly`` by the series label.
+    """
+    return df.orderBy("account_id", F.col("date").desc(), *_display_order(report))
+
+
+def with_position(df: DataFrame, report: str) -> DataFrame:
+    """Adds ``position``: 1 + the rows of the same account and currency that sort before the row.
 
-    ``daily``: newest date first, then ticker; ``current``: largest share
-    first with NULL shares first; ``weekly``: newest week-end first, then the
-    series label.
+    Rows of later dates are counted per date first, so that no window holds more
+    than one date of an account, or one row per date.
     """
-    if report == "daily":
-        return df.orderBy(F.col("date").desc(), F.col("ticker").asc())
-    if report == "current":
-        return df.orderBy(F.col("share").desc_nulls_first())
-    if report == "weekly":
-        return df.orderBy(F.col("date").desc(), F.col("ticker_full").asc())
-    raise ValueError(report)
+    group = ["account_id", "currency", "date"]
+    newer = Window.partitionBy("account_id", "currency").orderBy(F.col("date").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    dates = (df.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"))
+             .select(*[F.col(c).alias(f"_{c}") for c in group], F.coalesce(F.sum("rows").over(newer), F.lit(0)).alias("_before")))
+    ranked = df.withColumn("_rank", F.rank().over(Window.partitionBy(*group).orderBy(*_display_order(report))))
+    same = (F.col("account_id") == F.col("_account_id")) & (F.col("date") == F.col("_date")) \
+        & F.col("currency").eqNullSafe(F.col("_currency"))
+    return ranked.join(dates, same).select(*df.columns, (F.col("_before") + F.col("_rank")).cast("bigint").alias("position"))

@@ -86,8 +86,7 @@ def score(model, features: DataFrame, todo: DataFrame, keys: Sequence[str]) -> D
     return out.select(*keys, "suggestion", F.array_max(vector_to_array("probability")).alias("confidence"))
 
 
-def suggest_labels(features: DataFrame, labelled: DataFrame, todo: DataFrame, keys: Sequence[str],
-                   seed: int | None = None) -> DataFrame:
+def suggest_labels(features: DataFrame, labelled: DataFrame, todo: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Train on every labelled key and score the keys in ``todo``."""
     model = fit(features, labelled, keys)
     return score(model, features, todo, keys)

@@ -36,14 +36,18 @@ def statement_load(spark: SparkSession, data_dir: str, store: TableStore | None
     are parsed once).  Returns the published transactions as read back.
     """
     store = store_for(spark, data_dir, store)
-    out = store.publish_and_read(_transactions(spark, data_dir), "transactions", key=["path", "line_no"])
-    _publish_categories(spark, data_dir, store, out)
-    return out
+    return publish_statements(store, landed(spark, data_dir, "statement_files"), landed(spark, data_dir, "category_map"))[0]
 
 
-def _publish_categories(spark, data_dir, store, transactions) -> DataFrame:
-    current = landed(spark, data_dir, "category_map").select(*B.MAP_COLUMNS)  # as given, so that the key check sees repeats
-    new_map = B.discover_categories(transactions, current)
+def publish_statements(store: TableStore, files: DataFrame, category_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Publishes and returns the transactions of ``files`` and the label map with their new keys."""
+    out = store.publish_and_read(S.transactions(files), "transactions", key=["path", "line_no"])
+    return out, _publish_categories(store, out, category_map)
+
+
+def _publish_categories(store, transactions, category_map) -> DataFrame:
+    # the map is taken as given, so that the key check sees repeats
+    new_map = B.discover_categories(transactions, category_map)
     return store.publish_and_read(new_map, "category_map", key=["category", "description"])
 
 
@@ -69,7 +73,7 @@ def category_discovery(spark: SparkSession, data_dir: str, store: TableStore | N
     The new map is published only when its key is unique and never NULL.
     """
     store = store_for(spark, data_dir, store)
-    return _publish_categories(spark, data_dir, store, _transactions(spark, data_dir))
+    return _publish_categories(store, _transactions(spark, data_dir), landed(spark, data_dir, "category_map"))
 
 
 def category_label_repair(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -194,7 +198,7 @@ def mapping_export(spark: SparkSession, data_dir: str, store: TableStore | None
     return left.unionByName(right)
 
 
-def category_label_suggest(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
+def category_label_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested group for every unlabelled (category, description) of the statements."""
     tx = materialize(_transactions(spark, data_dir).select("category", "description", "mcc", "payment_amount"))
     labels = B.unique_map(landed(spark, data_dir, "category_map"))
@@ -204,5 +208,5 @@ def category_label_suggest(spark: SparkSession, data_dir: str, seed: int | None
     keys = ["category", "description"]
     todo = (tx.select(*keys).where(F.col("description").isNotNull()).distinct()
             .join(labelled.select(*keys), keys, "left_anti"))
-    scored = suggest_labels(feats, labelled, todo, keys, seed=seed)
+    scored = suggest_labels(feats, labelled, todo, keys)
     return scored.select(*keys, F.col("suggestion").alias("suggested_group"), "confidence")

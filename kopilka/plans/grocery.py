@@ -38,18 +38,22 @@ def receipt_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sync(spark, data_dir):
+    return _load_new(*[landed(spark, data_dir, name)
+                       for name in ("order_list_pages", "order_pages", "receipt_pages", "order_lines")])
+
+
+def _load_new(list_pages: DataFrame, order_pages: DataFrame, receipt_pages: DataFrame, stored: DataFrame):
     """Stored lines plus the loadable lines of new orders, the new orders' rejects, and the listed orders.
 
     Stored orders are removed before any receipt page is parsed.  The parsed
     order list, print links and receipt rows are each written once to the
     shared folder, so every output reuses one parse of each page.
     """
-    stored = landed(spark, data_dir, "order_lines")
-    listed = materialize(order_list_extract(spark, data_dir))
+    listed = materialize(GP.order_list_extract(list_pages))
     fresh = G.new_orders(listed, stored)
-    order_pages = landed(spark, data_dir, "order_pages").join(fresh.select("order_id"), "order_id", "left_semi")
+    order_pages = order_pages.join(fresh.select("order_id"), "order_id", "left_semi")
     links = materialize(GP.receipt_links(order_pages))
-    rows = materialize(G.wanted_rows(fresh, links, landed(spark, data_dir, "receipt_pages")))
+    rows = materialize(G.wanted_rows(fresh, links, receipt_pages))
     lines = G.lines_for_orders(fresh, links, rows)
     out = stored.select(*GP.ORDER_LINE_COLUMNS).unionByName(G.loadable_lines(lines))
     rejects = G.order_rejects(fresh, order_pages, links, rows)
@@ -63,13 +67,19 @@ def grocery_receipt_sync(spark: SparkSession, data_dir: str, store: TableStore |
     ``order_lines`` version, the rejects and the new ``product_map`` are
     published; the returned frame is the published ``order_lines``.
     """
-    store = store_for(spark, data_dir, store)
-    out, rejects, _ = _sync(spark, data_dir)
+    tables = [landed(spark, data_dir, name)
+              for name in ("order_list_pages", "order_pages", "receipt_pages", "order_lines", "product_map")]
+    return publish_groceries(store_for(spark, data_dir, store), *tables)[0]
+
+
+def publish_groceries(store: TableStore, list_pages: DataFrame, order_pages: DataFrame, receipt_pages: DataFrame,
+                      stored: DataFrame, product_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Publishes and returns the stored lines with those of new orders, and the label map with their new products."""
+    out, rejects, _ = _load_new(list_pages, order_pages, receipt_pages, stored)
     store.publish(rejects, "grocery_rejects")
     published = store.publish_and_read(out, "order_lines")
-    products = G.discover_products(published, landed(spark, data_dir, "product_map"))
-    store.publish(products, "product_map", key=["name"])
-    return published
+    products = G.discover_products(published, product_map)
+    return published, store.publish_and_read(products, "product_map", key=["name"])
 
 
 def product_discovery(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -83,9 +93,9 @@ def product_discovery(spark: SparkSession, data_dir: str, store: TableStore | No
 def order_lines_rebuild(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Re-parse every linked receipt and replace the stored lines of each order it covers."""
     store = store_for(spark, data_dir, store)
-    links = receipt_links(spark, data_dir)
+    links = materialize(receipt_links(spark, data_dir))
     rows = GP.receipt_rows(landed(spark, data_dir, "receipt_pages"))
-    batch = G.lines_for_orders(links.select("order_id"), links, rows)
+    batch = materialize(G.lines_for_orders(links.select("order_id"), links, rows))
     rebuilt = G.replace_orders(landed(spark, data_dir, "order_lines"), batch)
     return store.publish_and_read(rebuilt, "order_lines")
 
@@ -125,7 +135,7 @@ def receipt_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.receipt_totals(GP.receipt_rows(landed(spark, data_dir, "receipt_pages")))
 
 
-def product_label_suggest(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
+def product_label_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested category for each product name that has no label yet."""
     out, _, _ = _sync(spark, data_dir)
     out = materialize(out)
@@ -134,5 +144,5 @@ def product_label_suggest(spark: SparkSession, data_dir: str, seed: int | None =
     labelled = products.where(F.col("custom_category").isNotNull()) \
         .select("name", F.col("custom_category").alias("label"))
     todo = products.where(F.col("custom_category").isNull()).select("name")
-    scored = suggest_labels(feats, labelled, todo, ["name"], seed=seed)
+    scored = suggest_labels(feats, labelled, todo, ["name"])
     return scored.select("name", F.col("suggestion").alias("suggested_category"), "confidence")

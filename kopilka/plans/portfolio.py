@@ -35,10 +35,13 @@ def _ledger(spark, data_dir, reuse: bool = False) -> DataFrame:
 
 def ledger_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish the typed ledger (latest version of each id) and its rejected records."""
-    store = store_for(spark, data_dir, store)
-    exports = landed(spark, data_dir, "ledger_exports")
-    store.publish(L.rejected_records(exports), "ledger_rejects")
-    return store.publish_and_read(L.ledger(exports), "ledger", key=["id"])
+    return publish_ledger(store_for(spark, data_dir, store), landed(spark, data_dir, "ledger_exports"))
+
+
+def publish_ledger(store: TableStore, exports: DataFrame) -> DataFrame:
+    typed = materialize(L.typed_records(exports, with_rejects=True))
+    store.publish(L.rejected_records(typed), "ledger_rejects")
+    return store.publish_and_read(L.latest_ledger(typed), "ledger", key=["id"])
 
 
 def ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +108,13 @@ def _factors(spark, data_dir, as_of) -> DataFrame:
 
 def price_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish one candle per (ticker, time), the largest response winning, and the rejects."""
-    store = store_for(spark, data_dir, store)
-    responses = landed(spark, data_dir, "candle_responses")
-    store.publish(C.rejected_candles(responses), "price_rejects")
-    return store.publish_and_read(C.prices(responses), "prices", key=["ticker", "time"])
+    return publish_prices(store_for(spark, data_dir, store), landed(spark, data_dir, "candle_responses"))
+
+
+def publish_prices(store: TableStore, responses: DataFrame) -> DataFrame:
+    typed = materialize(C.typed_candles(responses))
+    store.publish(C.rejected_candles(typed), "price_rejects")
+    return store.publish_and_read(C.latest_candles(typed), "prices", key=["ticker", "time"])
 
 
 def fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,15 +172,18 @@ def bond_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish the typed coupon schedule (with anchors) and the rejected pages."""
-    store = store_for(spark, data_dir, store)
-    pages = landed(spark, data_dir, "bond_pages")
-    store.publish(BP.page_rejects(pages), "bond_page_rejects")
-    return store.publish_and_read(BP.coupons(pages), "coupons")
+    return publish_coupons(store_for(spark, data_dir, store), landed(spark, data_dir, "bond_pages"))
+
+
+def publish_coupons(store: TableStore, pages: DataFrame) -> DataFrame:
+    parsed = materialize(BP.parsed_pages(pages))
+    store.publish(BP.page_rejects(parsed), "bond_page_rejects")
+    return store.publish_and_read(BP.schedule_rows(parsed), "coupons")
 
 
 def bond_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest bond pages that cannot give a schedule, with the reason, so they can be fetched again."""
-    return BP.page_rejects(landed(spark, data_dir, "bond_pages"))
+    return BP.page_rejects(BP.parsed_pages(landed(spark, data_dir, "bond_pages")))
 
 
 def bond_accruals(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -265,6 +274,23 @@ def net_worth_daily(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT
     return WE.net_worth_daily(ledger, values, factors, as_of)
 
 
+def ordered_reports(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                    store: TableStore | None = None) -> DataFrame:
+    """Publish the daily, current and weekly reports in display order; returns each row's position in its report.
+
+    The files of a report follow one another in that order, and its ``position``
+    column keeps it for readers that take files in another one.
+    """
+    store = store_for(spark, data_dir, store)
+    daily = materialize(daily_performance(spark, data_dir, as_of))
+    reports = {"daily": daily, "weekly": PF.weekly_performance(daily),
+               "current": PF.current_performance(daily).withColumn("date", F.lit(as_of).cast("date"))}
+    published = [store.publish_and_read(PF.report_order(PF.with_position(rows, name), name), f"{name}_report")
+                 .select(F.lit(name).alias("report"), "account_id", "date", "ticker", "original_currency", "currency", "position")
+                 for name, rows in reports.items()]
+    return published[0].unionByName(published[1]).unionByName(published[2])
+
+
 def currency_exposure(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per account, day and reporting currency: visible value and its share by original currency."""
     return PF.currency_exposure(daily_performance(spark, data_dir, as_of))

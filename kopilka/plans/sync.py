@@ -20,18 +20,19 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from kopilka.operators import fx as FX
 from kopilka.operators import portfolio as PF
 from kopilka.plans import bank, grocery, portfolio
-from kopilka.plans.common import DEFAULT_AS_OF, prepare, store_for
+from kopilka.plans.common import DEFAULT_AS_OF, landed, prepare, store_for
 from kopilka.sinks.store import TableStore
 
 STEPS = ["statements", "ledger", "prices", "coupons", "grocery", "performance", "reports"]
+# When the runs of ``successive_sync_runs`` take place.
+RUN_TIMES = tuple(dt.datetime(y, m, 1, tzinfo=dt.timezone.utc) for y, m in ((2024, 10), (2024, 12), (2025, 2)))
 _LOG_SCHEMA = "run string, step string, tables string, finished_at timestamp"
 
 
-def _refresh(spark: SparkSession, store: TableStore, as_of) -> None:
-    ledger, prices, coupons = store.read("ledger"), store.read("prices"), store.read("coupons")
+def _refresh(store: TableStore, ledger: DataFrame, prices: DataFrame, coupons: DataFrame, as_of) -> DataFrame:
     factors = FX.fx_daily_factors(FX.fx_rates(prices), as_of)
     daily = PF.daily_performance(ledger, prices, coupons, factors, as_of).withColumn("month", F.trunc("date", "month"))
-    store.publish(daily.repartition("month", "account_id"), "daily_performance", partition_by=["month"])
+    return store.publish_and_read(daily.repartition("month", "account_id"), "daily_performance", partition_by=["month"])
 
 
 def _step(spark, data_dir, store, step, as_of) -> list[str]:
@@ -51,12 +52,13 @@ def _step(spark, data_dir, store, step, as_of) -> list[str]:
         grocery.grocery_receipt_sync(spark, data_dir, store)
         return ["order_lines", "grocery_rejects", "product_map"]
     if step == "performance":
-        _refresh(spark, store, as_of)
+        _refresh(store, store.read("ledger"), store.read("prices"), store.read("coupons"), as_of)
         return ["daily_performance"]
     if step == "reports":
         daily = store.read("daily_performance").drop("month")
-        store.publish(PF.current_performance(daily), "current_performance")
-        store.publish(PF.weekly_performance(daily), "weekly_performance")
+        current = PF.current_performance(daily).withColumn("date", F.lit(as_of).cast("date"))
+        store.publish(PF.report_order(current, "current").drop("date"), "current_performance")
+        store.publish(PF.report_order(PF.weekly_performance(daily), "weekly"), "weekly_performance")
         return ["current_performance", "weekly_performance"]
     raise ValueError(step)
 
@@ -130,3 +132,37 @@ def full_sync_restart(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
         return full_sync_run(spark, data_dir, as_of, store)
     run = unfinished[-1]
     return _execute(spark, data_dir, store, run, runs[run], as_of, None)
+
+
+def successive_sync_runs(spark: SparkSession, data_dir: str, times=RUN_TIMES,
+                         store: TableStore | None = None) -> DataFrame:
+    """Sync once at each of ``times`` with what had landed by then; returns the rows of every table per run.
+
+    Order lines and label maps carry on from the version that the run before
+    published (the first run takes the landed ones), so orders are loaded once and
+    labels stay.  All other tables are made afresh.  ``added`` counts the rows new
+    in a carried table.
+    """
+    store = store_for(spark, data_dir, store)
+    carried = {name: landed(spark, data_dir, name) for name in ("order_lines", "category_map", "product_map")}
+    sizes = {name: table.count() for name, table in carried.items()}
+    summary = []
+    for run, time in enumerate(times, 1):
+        def arrived(name: str, column: str) -> DataFrame:
+            return landed(spark, data_dir, name).where(F.col(column) <= F.lit(time.isoformat()).cast("timestamp"))
+
+        fresh = {"ledger": portfolio.publish_ledger(store, arrived("ledger_exports", "exported_at")),
+                 "prices": portfolio.publish_prices(store, landed(spark, data_dir, "candle_responses")),
+                 "coupons": portfolio.publish_coupons(store, arrived("bond_pages", "fetched_at"))}
+        fresh["performance"] = _refresh(store, *fresh.values(), time.date())
+        fresh["transactions"], carried["category_map"] = bank.publish_statements(
+            store, arrived("statement_files", "modification_time"), carried["category_map"])
+        carried["order_lines"], carried["product_map"] = grocery.publish_groceries(
+            store, landed(spark, data_dir, "order_list_pages"), arrived("order_pages", "fetched_at"),
+            landed(spark, data_dir, "receipt_pages"), carried["order_lines"], carried["product_map"])
+        summary += [(run, name, table.count(), None) for name, table in fresh.items()]
+        for name, table in carried.items():
+            rows = table.count()
+            summary.append((run, name, rows, rows - sizes[name]))
+            sizes[name] = rows
+    return spark.createDataFrame(summary, "run int, table_name string, rows bigint, added bigint")

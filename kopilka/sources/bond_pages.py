@@ -96,10 +96,10 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).withColumn("start_date", _start_date(F.col("start_cell")))
 
 
-def page_rejects(pages: DataFrame) -> DataFrame:
-    """One row per latest page that cannot give a schedule: bond, fetched_at, reason."""
+def page_rejects(parsed: DataFrame) -> DataFrame:
+    """One row per page of ``parsed_pages`` that cannot give a schedule: bond, fetched_at, reason."""
     first = F.col("row_no").isNull() | (F.col("row_no") == 1)
-    return parsed_pages(pages).where(first & F.col("reason").isNotNull()).select("bond", "fetched_at", "reason")
+    return parsed.where(first & F.col("reason").isNotNull()).select("bond", "fetched_at", "reason")
 
 
 def _cell(name: str):
@@ -108,13 +108,17 @@ def _cell(name: str):
 
 
 def coupons(pages: DataFrame) -> DataFrame:
-    """Typed coupon rows plus one anchor row per bond at its first trading date.
+    return schedule_rows(parsed_pages(pages))
+
+
+def schedule_rows(parsed: DataFrame) -> DataFrame:
+    """Typed coupon rows of ``parsed_pages`` plus one anchor row per bond at its first trading date.
 
     Pages without a schedule or a start date give no rows.  The header row of
     each page becomes its anchor in the same projection, so each page is
     parsed once.
     """
-    parsed = parsed_pages(pages).where(F.col("has_schedule") & F.col("start_date").isNotNull()
+    parsed = parsed.where(F.col("has_schedule") & F.col("start_date").isNotNull()
                                        & F.col("row_no").isNotNull())
     inv = {c: h for h, c in SCHEDULE_HEADERS}
     anchor = F.col("row_no") == 1

@@ -18,13 +18,12 @@ def candle_rows(responses: DataFrame) -> DataFrame:
 
 
 def typed_candles(responses: DataFrame) -> DataFrame:
-    """Candles with ``time`` as an instant (ISO 8601 offsets applied); NULL when unparseable."""
-    return candle_rows(responses).withColumn("time", F.col("time").try_cast("timestamp"))
+    """Candles with ``time`` as an instant (ISO 8601 offsets applied), NULL when unparseable; ``time_text`` as sent."""
+    return candle_rows(responses).withColumn("time_text", F.col("time")).withColumn("time", F.col("time").try_cast("timestamp"))
 
 
-def rejected_candles(responses: DataFrame) -> DataFrame:
-    rows = candle_rows(responses)
-    return rows.where(F.col("time").try_cast("timestamp").isNull()).select("response_id", "ticker", "time")
+def rejected_candles(typed: DataFrame) -> DataFrame:
+    return typed.where(F.col("time").isNull()).select("response_id", "ticker", F.col("time_text").alias("time"))
 
 
 def latest_candles(typed: DataFrame) -> DataFrame:

@@ -31,19 +31,23 @@ def _text(rec: Column, field: str) -> Column:
     return F.try_variant_get(rec, f"$.{field}", "string")
 
 
-def records(exports: DataFrame) -> DataFrame:
+def records(exports: DataFrame, with_broken: bool = False) -> DataFrame:
     """One row per record of every export, untyped.
 
     Columns: export_id, account_id, exported_at, pos (position in the export), rec (variant).
     ``transactions`` read as a map gives NULL for an array and the other way
-    round, so one of the two always lists the members.  Works on batch and
-    streaming frames alike.
+    round, so one of the two always lists the members.  With ``with_broken``, an export
+    that isn't valid JSON, or repeats a member name, is one row with its whole
+    payload as text and no pos.  Works on batch and streaming frames alike.
     """
     doc = F.try_parse_json("payload")
     members = F.coalesce(F.map_values(F.try_variant_get(doc, "$.transactions", "map<string,variant>")),
                          F.try_variant_get(doc, "$.transactions", "array<variant>"))
-    return (exports.select("export_id", "account_id", "exported_at", F.posexplode(members).alias("pos", "rec"))
-            .where(F.col("rec").isNotNull()))
+    if with_broken:
+        members = F.when(doc.isNotNull(), members).when(F.col("payload").isNotNull(), F.array(F.col("payload").cast("variant")))
+    rows = (exports.select("export_id", "account_id", "exported_at", doc.isNull().alias("broken"),
+                           F.posexplode(members).alias("pos", "rec")).where(F.col("rec").isNotNull()))
+    return rows.withColumn("pos", F.when(~F.col("broken"), F.col("pos"))).drop("broken")
 
 
 def typed_fields(rec: Column) -> dict[str, Column]:
@@ -60,25 +64,22 @@ def typed_fields(rec: Column) -> dict[str, Column]:
     return out
 
 
-def typed_records(exports: DataFrame) -> DataFrame:
-    """Every record of every export, typed; keeps export_id, exported_at and pos."""
-    recs = records(exports)
+def typed_records(exports: DataFrame, with_rejects: bool = False) -> DataFrame:
+    """Every record of every export, typed; keeps export_id, exported_at and pos.
+
+    With ``with_rejects``, records without a usable integer id keep their text in
+    ``record``, and so do exports that can't be read.
+    """
+    recs = records(exports, with_broken=with_rejects)
     fields = typed_fields(F.col("rec"))
+    text = [F.when(fields["id"].isNull(), F.col("rec").cast("string")).alias("record")] if with_rejects else []
     return recs.select("export_id", "exported_at", "pos", "account_id",
-                       *[fields[c].alias(c) for c in LEDGER_COLUMNS if c != "account_id"])
+                       *[fields[c].alias(c) for c in LEDGER_COLUMNS if c != "account_id"], *text)
 
 
-def rejected_records(exports: DataFrame) -> DataFrame:
-    """Records without a usable integer id: export_id, pos, record JSON.
-
-    An export that isn't valid JSON, or repeats a member name, is one row with
-    its whole payload and no pos.
-    """
-    recs = records(exports)
-    broken = exports.where(F.col("payload").isNotNull() & F.try_parse_json("payload").isNull())
-    return (recs.where(typed_fields(F.col("rec"))["id"].isNull())
-            .select("export_id", "pos", F.to_json("rec").alias("record"))
-            .unionByName(broken.select("export_id", F.lit(None).cast("int").alias("pos"), F.col("payload").alias("record"))))
+def rejected_records(typed: DataFrame) -> DataFrame:
+    """Records without a usable id and unreadable exports (without a pos), from ``typed_records`` with rejects."""
+    return typed.where(F.col("id").isNull()).select("export_id", "pos", "record")
 
 
 def latest_ledger(typed: DataFrame) -> DataFrame:

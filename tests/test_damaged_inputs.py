@@ -48,7 +48,7 @@ def test_ledger_with_true_and_broken_exports(spark):
     exports = spark.createDataFrame(rows, "export_id bigint, account_id bigint, exported_at timestamp, payload string")
     got = {r.id: (r.price, r.quantity) for r in ledger.ledger(exports).collect()}
     assert got == {1: (None, Decimal("2.5")), 2: (Decimal(3), None)}
-    assert {(r.export_id, r.pos) for r in ledger.rejected_records(exports).collect()} == {(2, None), (3, None)}
+    assert {(r.export_id, r.pos) for r in ledger.rejected_records(ledger.typed_records(exports, with_rejects=True)).collect()} == {(2, None), (3, None)}
 
 
 def test_short_coupon_rows(spark):

@@ -40,7 +40,7 @@ def test_coupon_round_trip(spark):
         ("RU000AAAAAA1", dt.date(2024, 8, 17), d("7.3"), d("18.3"), d("1.83"), d(1000)),
         ("RU000AAAAAA1", dt.date(2024, 11, 16), None, None, None, d(1000)),
     ]
-    rejects = {r["bond"]: r["reason"] for r in bond_pages.page_rejects(pages).collect()}
+    rejects = {r["bond"]: r["reason"] for r in bond_pages.page_rejects(bond_pages.parsed_pages(pages)).collect()}
     assert rejects == {"RU000AAAAAA2": "no_start_date", "RU000AAAAAA3": "no_schedule",
                        "RU000AAAAAA4": "no_payment_date_header"}
 

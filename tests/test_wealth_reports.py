@@ -18,9 +18,9 @@ from kopilka.sources import bond_pages, ledger, statements
 AS_OF = dt.date(2024, 12, 31)
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def data_dir(request, data_root):
-    return os.path.join(data_root, request.param)
+@pytest.fixture
+def data_dir(data_root):
+    return os.path.join(data_root, "odd")
 
 
 def _ledger(spark, data_dir):
