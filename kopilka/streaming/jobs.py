@@ -28,6 +28,9 @@ from kopilka.sources import statements as S
 from kopilka.sources.tables import stream_table
 from kopilka.streaming.sink import BatchSink
 
+# Refreshes of the daily table that a reader combines before they are merged into one.
+MOST_LIVE_REFRESHES = 20
+
 
 def _run(stream: DataFrame, sink: BatchSink, checkpoint: str, transform=None, output_mode: str = "append") -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -101,24 +104,26 @@ def receipt_stream_load(spark: SparkSession, data_dir: str, store: TableStore |
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored lines plus the lines of each new order, loaded once both of its pages have arrived.
 
-    Order pages and receipt pages are two streams joined on the receipt id;
-    the join state holds whichever page came first until the other arrives.
-    Which orders are listed and not yet stored is decided when the result is
-    read, so an order list may land after the pages of its orders.
+    Order pages and receipt pages are two streams, each parsed once into a sink
+    of its own.  They meet when the result is read, as do the order lists and
+    the stored lines, so pages may land in any order and no stream keeps state.
     """
     prepare(spark)
     store = store_for(spark, data_dir, store)
-    out, ckpt = _paths(store, "receipt_stream_load")
-    sink = BatchSink(spark, out)
     stored = landed(spark, data_dir, "order_lines")
     fresh = G.new_orders(GP.order_list_extract(landed(spark, data_dir, "order_list_pages")), stored) \
         .select("order_id").distinct()
-    links = GP.receipt_links(stream_table(spark, data_dir, "order_pages", max_files_per_trigger))
-    lines = GP.receipt_lines(GP.receipt_rows(stream_table(spark, data_dir, "receipt_pages", max_files_per_trigger)))
-    joined = links.join(lines.where(F.col("date").isNotNull()), "receipt_id").select(*GP.ORDER_LINE_COLUMNS)
-    _run(joined, sink, ckpt)
-    schema = stored.select(*GP.ORDER_LINE_COLUMNS).schema
-    loaded = sink.read(schema).drop("_batch").join(fresh, "order_id", "left_semi").select(*GP.ORDER_LINE_COLUMNS)
+
+    def arrived(table: str, parse) -> DataFrame:
+        out, ckpt = _paths(store, f"receipt_stream_load/{table}")
+        sink = BatchSink(spark, out)
+        _run(stream_table(spark, data_dir, table, max_files_per_trigger), sink, ckpt, transform=parse)
+        return sink.read(parse(landed(spark, data_dir, table).limit(0)).schema).drop("_batch")
+
+    links = arrived("order_pages", GP.receipt_links)
+    lines = arrived("receipt_pages", lambda pages: GP.receipt_lines(GP.receipt_rows(pages)))
+    loaded = (links.join(fresh, "order_id", "left_semi")
+              .join(lines.where(F.col("date").isNotNull()), "receipt_id").select(*GP.ORDER_LINE_COLUMNS))
     return stored.select(*GP.ORDER_LINE_COLUMNS).unionByName(loaded)
 
 
@@ -133,7 +138,9 @@ def performance_stream_refresh(spark: SparkSession, data_dir: str, as_of=None,
     instrument, the bond pages or ``as_of`` changed).  Each
     refresh writes the recomputed accounts as one batch plus a progress
     record naming the ledger and price batches it consumed; the table keeps,
-    per account, the rows of its latest refresh.
+    per account, the rows of its latest refresh.  Only refreshes that still hold
+    such rows are read, and when they are more than ``MOST_LIVE_REFRESHES``, their
+    rows are written together as one.
     """
     from kopilka.operators import fx as FX
     from kopilka.operators import portfolio as PF
@@ -161,11 +168,21 @@ def performance_stream_refresh(spark: SparkSession, data_dir: str, as_of=None,
     price_batches = [b for b, _ in price_sink.batches()]
     top_ledger = max(ledger_batches, default=-1)
     top_price = max(price_batches, default=-1)
-    daily_schema = None
     pages = landed(spark, data_dir, "bond_pages")
     page_mark = pages.agg(F.coalesce(F.bit_xor(F.xxhash64("bond", "fetched_at", "html")), F.lit(0))).first()[0]
     # another report date or other coupon schedules change the rows of every account
     all_anew = last is None or last["as_of"] != str(as_of) or last["bond_pages"] != page_mark
+
+    def write_refresh(rows: DataFrame, accounts: DataFrame) -> int:
+        # A refresh id is never reused: rows written by a refresh that stopped
+        # before its progress record are ignored, never overwritten.
+        refresh = max([b for b, _ in rows_sink.batches()] + list(done), default=0) + 1
+        rows_sink.write(rows, refresh)
+        accounts_sink.write(accounts, refresh)
+        mark = (refresh, top_ledger, top_price, page_mark, str(as_of))
+        progress_sink.write(spark.createDataFrame([mark], progress_schema), refresh)
+        return refresh
+
     if top_ledger > seen_ledger or top_price > seen_price or (all_anew and top_ledger >= 0):
         ledger_changes = ledger_sink.read(ledger.schema).where(F.col("_batch") > seen_ledger)
         price_changes = price_sink.read(prices.schema).where(F.col("_batch") > seen_price)
@@ -184,22 +201,17 @@ def performance_stream_refresh(spark: SparkSession, data_dir: str, as_of=None,
         factors = FX.fx_daily_factors(FX.fx_rates(prices), as_of)
         affected = ledger.join(accounts, "account_id", "left_semi")
         daily = PF.daily_performance(affected, prices, coupons, factors, as_of)
-        # A refresh id is never reused: rows written by a refresh that stopped
-        # before its progress record are ignored, never overwritten.
-        refresh = max([b for b, _ in rows_sink.batches()] + list(done), default=0) + 1
-        rows_sink.write(daily, refresh)
-        accounts_sink.write(accounts, refresh)
-        progress_sink.write(spark.createDataFrame([(refresh, top_ledger, top_price, page_mark, str(as_of))], progress_schema), refresh)
-        committed.add(refresh)
-        daily_schema = daily.schema
+        committed.add(write_refresh(daily, accounts))
     if not committed:
         return PF.daily_performance(ledger.limit(0), prices.limit(0), landed(spark, data_dir, "bond_pages").limit(0)
                                     .transform(BP.coupons), FX.fx_daily_factors(FX.fx_rates(prices.limit(0)), as_of),
                                     as_of)
-    if daily_schema is None:
-        daily_schema = spark.read.parquet(dict(rows_sink.batches())[max(committed)]).schema
-    parts = rows_sink.read(daily_schema).where(F.col("_batch").isin(sorted(committed)))
-    latest = (accounts_sink.read(parts.select("account_id").schema).where(F.col("_batch").isin(sorted(committed)))
-              .groupBy("account_id").agg(F.max("_batch").alias("_keep")))
-    return (parts.join(latest, "account_id")
-            .where(F.col("_batch") == F.col("_keep")).select(*PF.DAILY_COLUMNS))
+    schema = spark.read.parquet(dict(rows_sink.batches())[max(committed)]).schema
+    latest = (accounts_sink.read("account_id bigint", committed)
+              .groupBy("account_id").agg(F.max("_batch").alias("_batch")))
+    live = {r["_batch"] for r in latest.select("_batch").distinct().collect()}
+    current = rows_sink.read(schema, live).join(latest, ["account_id", "_batch"]).select(*PF.DAILY_COLUMNS)
+    if len(live) > MOST_LIVE_REFRESHES:
+        merged = write_refresh(current, latest.select("account_id"))
+        current = rows_sink.read(schema, {merged}).select(*PF.DAILY_COLUMNS)
+    return current

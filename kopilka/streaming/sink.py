@@ -44,9 +44,9 @@ class BatchSink:
                 out.append((int(name.split("-", 1)[1]), done[0]))
         return out
 
-    def read(self, schema: StructType) -> DataFrame:
-        """Every committed batch in one scan, with its id in column ``_batch``."""
-        paths = [p for _, p in self.batches()]
+    def read(self, schema: StructType | str, only: set[int] | None = None) -> DataFrame:
+        """Every committed batch, or those in ``only``, in one scan, with its id in column ``_batch``."""
+        paths = [p for b, p in self.batches() if only is None or b in only]
         if not paths:
             return self.spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("bigint"))
         batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch-([0-9]+)/", 1).cast("bigint")

@@ -18,6 +18,7 @@ from kopilka.sinks.checks import KeyViolation
 from kopilka.sinks.store import TableStore
 from kopilka.sources import bond_pages, ledger, statements
 from kopilka.streaming import jobs
+from kopilka.streaming.sink import BatchSink
 
 LEDGER = ", ".join(f"{c} {t}" for c, t in (
     ("account_id", "bigint"), ("id", "bigint"), ("ticker", "string"), ("asset", "string"), ("date", "date"), ("operation", "string"),
@@ -118,15 +119,15 @@ def test_rates_of_short_and_long_holdings(days, change):
     assert rate == pytest.approx((1 + change) ** (365 / days) - 1, rel=1e-6)
 
 
-def test_refresh_follows_moved_operations_late_bond_pages_and_the_report_date(spark):
+def test_refresh_follows_moved_operations_late_bond_pages_and_the_report_date(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="kopilka-refresh-")
     store = TableStore(spark, f"{folder}/store")
 
     def land(name, rows, schema):
         spark.createDataFrame(rows, schema).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
 
-    def export(i, account, day):
-        record = {"id": 1, "ticker": "RU000A1", "asset": "RU000A1", "operation": "BUY", "type": "B", "price": 98, "quantity": 2, "nominal": 1000,
+    def export(i, account, day, operation=1):
+        record = {"id": operation, "ticker": "RU000A1", "asset": "RU000A1", "operation": "BUY", "type": "B", "price": 98, "quantity": 2, "nominal": 1000,
                   "fee": 0, "currency": "RUB", "date": "2024-01-05 10:00:00"}
         return (i, account, dt.datetime(2024, 1, day), json.dumps({"transactions": [record]}))
 
@@ -152,3 +153,11 @@ def test_refresh_follows_moved_operations_late_bond_pages_and_the_report_date(sp
     check(dt.date(2024, 1, 31))
     land("ledger_exports", [export(2, 8, 7)], exports)
     assert {r.account_id for r in check(dt.date(2024, 1, 31)).collect()} == {8}
+
+    monkeypatch.setattr(jobs, "MOST_LIVE_REFRESHES", 1)
+    land("ledger_exports", [export(3, 9, 8, operation=2)], exports)
+    for _ in range(2):  # the refreshes of accounts 8 and 9 are merged, then read as one
+        assert {r.account_id for r in check(dt.date(2024, 1, 31)).collect()} == {8, 9}
+    refreshed = BatchSink(spark, f"{store.root}/_streams/performance_stream_refresh/accounts")
+    last = max(b for b, _ in refreshed.batches())
+    assert {r.account_id for r in refreshed.read("account_id bigint", {last}).collect()} == {7, 8, 9}
