@@ -1,5 +1,6 @@
 """Runs that build on each other, and reports in display order."""
 
+import datetime as dt
 import glob
 import os
 import tempfile
@@ -13,7 +14,8 @@ from kopilka.sinks.store import TableStore
 def test_runs_carry_their_tables_on(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     store = TableStore(spark, tempfile.mkdtemp(prefix="kopilka-runs-"))
-    times = [sync.RUN_TIMES[0], sync.RUN_TIMES[-1], sync.RUN_TIMES[-1]]
+    all_landed = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)  # the last statements land in 2025
+    times = [sync.RUN_TIMES[0], all_landed, all_landed]
     rows = {(r.run, r.table_name): (r["rows"], r.added) for r in sync.successive_sync_runs(spark, data_dir, times, store).collect()}
     assert len(rows) == 24
     whole = TableStore(spark, tempfile.mkdtemp(prefix="kopilka-run-"))
