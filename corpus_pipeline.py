@@ -18,7 +18,7 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents that the quality rules reject."""
-    verdict = quality.quality_verdict("text", quality.language_references(docs))
+    verdict = quality.quality_verdict("text", quality.language_references(docs), lang="lang")
     return docs.select(F.struct("*").alias("doc"), verdict.alias("verdict")).where("verdict.kept").select("doc.*")
 
 

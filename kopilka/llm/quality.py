@@ -3,7 +3,8 @@
 Each language's reference is how often character classes and common words occur
 in all its documents.  A document passes if its own two histograms are near one
 language's reference by Jensen-Shannon distance.  Short texts say little about
-frequencies, so each histogram counts only from a minimum length on.
+frequencies, so each histogram counts only from a minimum length on.  A language
+with too few words for a reference has its documents judged by the base rules.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from kopilka.llm.bpe import text_slices
 from kopilka.llm.tables import corpus_table
@@ -27,8 +28,8 @@ SYMBOLS = r"[#*$%&|<>]"
 EDGE_MARKS = ".,;:!?'\"()-"
 # A word is common if it makes up this part of its language's words; so a language has at most 500 of them.
 COMMON_SHARE = 0.002
-# A language needs this part of all words for a reference of its own; so there are at most 200.
-LANGUAGE_SHARE = 0.005
+# A language needs so many words for a reference of its own; a common word then occurs ten times at least.
+LANGUAGE_WORDS = 5000
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,7 @@ class Limits:
 class References:
     """Histograms of each language (rows): character classes, and common words with all others in the last column."""
 
+    langs: list[str]
     words: list[str]
     classes: np.ndarray
     common: np.ndarray
@@ -88,29 +90,28 @@ def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def language_references(docs: DataFrame) -> References:
     """References of the languages named in ``lang``, from the whole texts of ``docs`` (text, lang).
 
-    Rows without text or language don't count.  The driver gets only the common
-    words of the larger languages, whose number the two shares bound.
+    Rows without text or language don't count, and languages with under
+    LANGUAGE_WORDS words get no reference, however large the others are.  The
+    driver gets only the common words, at most 500 for each language.
     """
     counted = materialize(docs.select("text", "lang").where("text is not null and lang is not null")
                           .mapInArrow(_language_counts, "lang string, kind string, item string, n long")
                           .where("item <> ''").groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
     totals = counted.where("kind = 'word'").groupBy("lang").agg(F.sum("n").alias("words"))
-    large = totals.withColumn("share", F.col("words") / F.sum("words").over(Window.partitionBy())).where(
-        F.col("share") >= LANGUAGE_SHARE)
-    rows = (counted.join(F.broadcast(large), "lang")
+    rows = (counted.join(F.broadcast(totals.where(F.col("words") >= LANGUAGE_WORDS)), "lang")
             .where((F.col("kind") == "class") | (F.col("n") >= COMMON_SHARE * F.col("words"))).collect())
     langs = sorted({r.lang for r in rows})
     words = sorted({r.item for r in rows if r.kind == "word"})
-    column = {w: k for k, w in enumerate(words)}
+    line, column = ({x: k for k, x in enumerate(items)} for items in (langs, words))
     classes, common = np.zeros((len(langs), len(CHARACTER_CLASSES) + 1)), np.zeros((len(langs), len(words) + 1))
     for r in rows:
         if r.kind == "class":
-            classes[langs.index(r.lang), int(r.item)] = r.n
+            classes[line[r.lang], int(r.item)] = r.n
         else:
-            common[langs.index(r.lang), column[r.item]] = r.n
-            common[langs.index(r.lang), -1] = r.words
+            common[line[r.lang], column[r.item]] = r.n
+            common[line[r.lang], -1] = r.words
     common[:, -1] -= common[:, :-1].sum(axis=1)
-    return References(words, classes, common)
+    return References(langs, words, classes, common)
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -125,6 +126,24 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.where(counts.sum(axis=1) > 0, np.sqrt(np.clip((divergence(p) + divergence(q + 0 * p)) / 2, 0, 1)), 0)
 
 
+def _word_distances(rows: np.ndarray, bins: np.ndarray, texts: int, references: np.ndarray) -> np.ndarray:
+    """``jensen_shannon`` of each text's words (text numbers and bins) from every reference, one column for each.
+
+    A bin that a text lacks adds half its share of the reference.  So only the
+    bins that occur in a text are gone through, however many languages there are.
+    """
+    keys, numbers = np.unique(rows * references.shape[1] + bins, return_counts=True)
+    row, column = np.divmod(keys, references.shape[1])
+    totals = np.bincount(row, numbers, minlength=texts)
+    p = numbers / totals[row]
+    found = np.zeros((texts, len(references)))
+    for k, reference in enumerate(references):
+        q = reference[column] / reference.sum()
+        apart = p * np.log2(2 * p / (p + q)) + q * np.log2(np.where(q > 0, q, 1) / (p + q))
+        found[:, k] = np.sqrt(np.clip((1 + np.bincount(row, apart, minlength=texts)) / 2, 0, 1))
+    return np.where(totals[:, None] > 0, found, 0)
+
+
 def _repeats(text: str) -> tuple[int, int]:
     """Lines with a word that equal an earlier line, and words in three-word windows that occur again."""
     lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
@@ -145,7 +164,7 @@ VERDICT = (", ".join(f"{m} long" for m in MEASURES)
            + ", base_failed boolean, kept boolean, class_distance double, word_distance double")
 
 
-def _measured(texts: pa.Array, refs: References, limits: Limits) -> pa.StructArray:
+def _measured(texts: pa.Array, langs: pa.Array, refs: References, limits: Limits) -> pa.StructArray:
     pieces = pc.ascii_split_whitespace(texts)
     starts = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
     lengths = pc.utf8_length(pieces.flatten()).to_numpy()
@@ -157,16 +176,15 @@ def _measured(texts: pa.Array, refs: References, limits: Limits) -> pa.StructArr
 
     classes, (cuts, words) = _class_counts(texts), _bare_words(texts)
     bins = pc.fill_null(pc.index_in(words.dictionary, value_set=pa.array(refs.words, pa.string())), len(refs.words))
-    width = len(refs.words) + 1
     rows = np.repeat(np.arange(len(texts)), np.diff(cuts))
-    common = np.bincount(rows * width + bins.to_numpy()[words.indices.to_numpy()],
-                         minlength=len(texts) * width).reshape(-1, width)
     class_distance = word_distance = np.zeros(len(texts))
     if len(refs.classes):
         by_class = np.column_stack([jensen_shannon(classes, r) for r in refs.classes])
-        by_word = np.column_stack([jensen_shannon(common, r) for r in refs.common])
+        by_word = _word_distances(rows, bins.to_numpy()[words.indices.to_numpy()], len(texts), refs.common)
         by_class[classes.sum(axis=1) < limits.class_characters] = 0
         by_word[n_words < limits.word_words] = 0
+        comparable = pc.or_(pc.is_null(langs), pc.is_in(langs, value_set=pa.array(refs.langs, pa.string())))
+        by_class[~comparable.to_numpy(zero_copy_only=False)] = by_word[~comparable.to_numpy(zero_copy_only=False)] = 0
         # the language whose limits the text meets best
         nearest = np.argmin(np.maximum(by_class / limits.class_distance, by_word / limits.word_distance), axis=1)
         class_distance, word_distance = (np.take_along_axis(x, nearest[:, None], 1)[:, 0] for x in (by_class, by_word))
@@ -178,26 +196,31 @@ def _measured(texts: pa.Array, refs: References, limits: Limits) -> pa.StructArr
         names=[*MEASURES, "base_failed", "kept", "class_distance", "word_distance"])
 
 
-def quality_verdict(text: str | Column, refs: References, limits: Limits = Limits()) -> Column:
+def quality_verdict(text: str | Column, refs: References, limits: Limits = Limits(), lang: str | Column | None = None) -> Column:
     """A struct of a text's measures, its distances from the nearest reference and ``kept``.
 
     Words are runs without ASCII white space.  ``base_failed`` texts have fewer
     than 50 words, or over half their words in repeated three-word windows, and
-    are never kept.  A null text counts as empty.  Without references only the
-    base rules decide.
+    are never kept.  A null text counts as empty.  Only the base rules decide on
+    a text whose language ``lang`` has no reference, and its distances are 0.  A
+    text with a null ``lang``, or without one, is compared with all references.
     """
 
     @F.arrow_udf(VERDICT)
-    def verdict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = [_measured(part, refs, limits) for part in text_slices(pc.fill_null(texts, ""))]
-            yield pa.concat_arrays(parts) if parts else _measured(pa.array([], pa.string()), refs, limits)
+    def verdict(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, langs in batches:
+            parts, at = [], 0
+            for part in text_slices(pc.fill_null(texts, "")):
+                parts.append(_measured(part, langs.slice(at, len(part)), refs, limits))
+                at += len(part)
+            yield pa.concat_arrays(parts) if parts else _measured(pa.array([], pa.string()), pa.array([], pa.string()), refs, limits)
 
-    return verdict.asNondeterministic()(text)  # judged once, even where a filter and a column both use it
+    # judged once, even where a filter and a column both use it
+    return verdict.asNondeterministic()(text, F.lit(None).cast("string") if lang is None else lang)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document, with references from all documents."""
     docs = corpus_table(spark, data_dir, "documents")
-    found = docs.select("doc_id", quality_verdict("text", language_references(docs)).alias("v"))
+    found = docs.select("doc_id", quality_verdict("text", language_references(docs), lang="lang").alias("v"))
     return found.select("doc_id", "v.*")

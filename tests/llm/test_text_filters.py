@@ -47,6 +47,30 @@ def test_quality_measures_and_verdicts(spark):
     assert rows[104].base_failed and not rows[102].base_failed
 
 
+def test_small_languages_keep_their_clean_documents(spark):
+    # made-up words in scripts without letter case: one language has enough words for a reference, the other has two documents
+    rng = np.random.default_rng(4)
+    english = [(k, " ".join(rng.permutation((ENGLISH * 12).split())), "en") for k in range(5500)]
+    scripts = [["".join(map(chr, rng.integers(low, low + 25, 5))) for _ in range(80)] for low in (0x0915, 0x0627)]
+    hindi, arabic = ([(first + k, " ".join(rng.choice(words, 300)), lang) for k in range(number)]
+                     for words, first, number, lang in zip(scripts, (10_000, 20_000), (20, 2), ("hi", "ar")))
+    junk = (30_000, " ".join(f"{w}$$$&&&" for w in hindi[0][1].split()), "hi")
+    docs = spark.createDataFrame([*english, *hindi, *arabic, junk, (30_001, "\u0627 " * 300, "ar")], "doc_id long, text string, lang string")
+    refs = quality.language_references(docs)
+    assert refs.langs == ["en", "hi"]
+    found = docs.select("doc_id", quality.quality_verdict("text", refs, lang="lang").alias("v")).where("v.kept and lang <> 'en'").collect()
+    assert {r.doc_id for r in found} == {r[0] for r in [*hindi, *arabic]}
+
+
+def test_word_distances_match_full_histograms():
+    rng = np.random.default_rng(6)
+    references, counts = rng.integers(0, 4, (3, 9)), rng.integers(0, 3, (5, 9))
+    counts[2] = 0
+    rows, bins = (np.repeat(x, counts.ravel()) for x in np.divmod(np.arange(45), 9))
+    want = np.column_stack([quality.jensen_shannon(counts, r) for r in references])
+    assert quality._word_distances(rows, bins, 5, references) == pytest.approx(want)
+
+
 @settings(max_examples=80, deadline=None)
 @given(st.text(st.sampled_from("ab \n\t$é"), max_size=60))
 def test_repeats_match_the_plain_definition(text):
