@@ -3,7 +3,8 @@
 Vectors are cut into halves with a codebook each, and the pairs of centroids form
 a grid of cells.  A vector lies in the cell of its two nearest centroids and also
 visits other cells, nearest first, until links are missed with only a small
-probability.  What meets in a cell is verified in double precision.
+probability.  What meets in a cell is verified in double precision.  Vectors of
+different lengths have no cosine, so each length has an index and cells of its own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kopilka.llm.components import connected_components
@@ -48,22 +50,34 @@ def _codebook(rows: np.ndarray, size: int, rounds: int = 15) -> np.ndarray:
     return book
 
 
+def _centroids(rows: int) -> int:
+    """Centroids of each half for so many vectors."""
+    return min(MOST_CENTROIDS, max(1, round(sqrt(rows / ROWS_PER_CELL))))
+
+
 @dataclass(frozen=True)
 class MultiIndex:
-    """Codebooks of both halves, and how far beyond its own cell a vector visits others."""
+    """Codebooks of both halves, how far beyond its own cell a vector visits others, and the first cell's number."""
 
     first: np.ndarray
     second: np.ndarray
     reach: float
+    start: int
 
     @classmethod
     def fit(cls, sample: np.ndarray, rows: int, least_cosine: float, recall: float) -> MultiIndex:
         """A link's difference vector has a squared length of at most 2 - 2 cos.  If it has no preferred
         direction, its part across the borders between two cells exceeds ``reach`` with probability 1 - recall."""
-        size = min(MOST_CENTROIDS, max(1, round(sqrt(rows / ROWS_PER_CELL))))
-        half = sample.shape[1] // 2
-        reach = 2 * log(1 / (1 - recall)) * (2 - 2 * least_cosine) / sample.shape[1]
-        return cls(_codebook(sample[:, :half], size), _codebook(sample[:, half:], size), reach)
+        length = sample.shape[1]
+        half, size = length // 2, _centroids(rows)
+        reach = 2 * log(1 / (1 - recall)) * (2 - 2 * least_cosine) / length
+        return cls(_codebook(sample[:, :half], size), _codebook(sample[:, half:], size), reach, length * MOST_CENTROIDS ** 2)
+
+    @classmethod
+    def single_cell(cls, length: int) -> MultiIndex:
+        """For so few vectors of a length that all are compared."""
+        half = length // 2
+        return cls(np.zeros((1, half)), np.zeros((1, length - half)), 0.0, length * MOST_CENTROIDS ** 2)
 
     def borders(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Squared distance of each row's halves from the region of every centroid; 0 for the nearest."""
@@ -88,21 +102,21 @@ class MultiIndex:
             if (left < 0).all():
                 return
             row, j = np.nonzero(second <= left[:, None])
-            yield row, order[row, i] * len(self.second) + other[row, j]
+            yield row, self.start + order[row, i] * len(self.second) + other[row, j]
 
     def home(self, rows: np.ndarray) -> np.ndarray:
         first, second = self.borders(rows)
-        return first.argmin(axis=1) * len(self.second) + second.argmin(axis=1)
+        return self.start + first.argmin(axis=1) * len(self.second) + second.argmin(axis=1)
 
     def visited(self, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """Whether each row visits the cell given for it."""
         first, second = self.borders(rows)
-        i, j = np.divmod(cells, len(self.second))
+        i, j = np.divmod(cells - self.start, len(self.second))
         at = np.arange(len(rows))
         return first[at, i] + second[at, j] <= self.reach
 
 
-def _links_in_block(table: pa.Table, index: MultiIndex, least_cosine: float) -> pa.Table:
+def _links_in_block(table: pa.Table, indexes: dict[int, MultiIndex], least_cosine: float) -> pa.Table:
     """Links between a cell's residents (one block) and its residents and visitors (another).
 
     Gives (a, b, null) for each linked vector a, where b stands for all those
@@ -117,8 +131,8 @@ def _links_in_block(table: pa.Table, index: MultiIndex, least_cosine: float) ->
     same_home = home[left][:, None] == home[right]
     linked &= ~same_home | (ids[left][:, None] < ids[right])
     a, b = np.nonzero(linked & (home[left][:, None] > home[right]))
-    if len(a):
-        twice = index.visited(rows[left[a]], home[right[b]])
+    if len(a):  # only where a length has several cells
+        twice = indexes[rows.shape[1]].visited(rows[left[a]], home[right[b]])
         linked[a[twice], b[twice]] = False
     used_left, used_right = linked.any(axis=1), linked.any(axis=0)
     left, right, linked = left[used_left], right[used_right], linked[np.ix_(used_left, used_right)]
@@ -143,31 +157,33 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, recall:
     n_links counts the other vectors with a cosine of at least ``least_cosine``
     that were found, component_id is the smallest vec_id reachable over links, and
     kept marks it.  Vectors that are null, empty or zero, hold null or non-finite
-    components, or are of another length than the longest, link with nothing.
+    components link with nothing, and others only with vectors of their own length.
     Equal vectors are compared once and counted as often as they occur.
     """
     spark = vectors.sparkSession
     vectors = vectors.select("vec_id", "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = vectors.where(finite & F.exists("embedding", lambda x: x != 0))
-    longest = sound.agg(F.max(F.size("embedding"))).first()[0]
-    alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if longest is None:
-        return alone
-    sound = sound.where(F.size("embedding") == longest)
     distinct = materialize(sound.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight")))
-    number = distinct.count()
-    drawn = distinct.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) * F.lit(number) <= 1_000_000 * sample_rows)
-    sample = drawn.select("embedding").orderBy("embedding").toArrow()["embedding"].combine_chunks()
-    index = MultiIndex.fit(unit_rows(sample), number, least_cosine, recall)
+    indexes = {}
+    for length, number in distinct.groupBy(F.size("embedding")).count().collect():
+        if _centroids(number) > 1:
+            drawn = distinct.where(F.size("embedding") == length).where(
+                F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) * F.lit(number) <= 1_000_000 * sample_rows)
+            sample = drawn.select("embedding").orderBy("embedding").toArrow()["embedding"].combine_chunks()
+            indexes[length] = MultiIndex.fit(unit_rows(sample), number, least_cosine, recall)
 
     kind = distinct.schema["embedding"].dataType.simpleString()
     fields = f"cell long, home long, vec_id long, weight long, embedding {kind}"
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 2048):
-                batch = whole.slice(start, 2048)
+            lengths = pc.list_value_length(whole.column("embedding"))
+            for length, start in ((n, k) for n in lengths.unique().to_pylist() for k in range(0, whole.num_rows, 2048)):
+                batch = whole.slice(start, 2048).filter(pc.equal(lengths.slice(start, 2048), length))
+                if not batch.num_rows:
+                    continue
+                index = indexes.get(length) or MultiIndex.single_cell(length)
                 rows = unit_rows(batch.column("embedding"))
                 home = index.home(rows)
                 for row, cell in index.visits(rows):
@@ -186,7 +202,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, recall:
     visitors = sized.select(
         "*", F.lit(False).alias("resident"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), place_in(F.col("lots")).alias("lot"))
     found = materialize(residents.unionByName(visitors).groupBy("cell", "block", "lot")
-                        .applyInArrow(lambda t: _links_in_block(t, index, least_cosine), "a long, b long, n long"))
+                        .applyInArrow(lambda t: _links_in_block(t, indexes, least_cosine), "a long, b long, n long"))
     links = found.where("n is not null").groupBy("a").agg(F.sum("n").alias("others")).withColumnRenamed("a", "first")
     groups = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "first")
     results = materialize(distinct.select("embedding", "weight", F.col("vec_id").alias("first"))

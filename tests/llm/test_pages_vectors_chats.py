@@ -77,6 +77,21 @@ def test_vector_groups_match_a_full_comparison(spark):
     assert embedding_dedup.near_vectors(df.where("false")).collect() == []
 
 
+def test_vectors_link_within_each_length(spark):
+    rng = np.random.default_rng(8)
+    rows, want = [], {}
+    for length, number in ((16, 600), (17, 1), (24, 3), (1, 2)):  # one stray longer vector, and lengths with one cell or several
+        base = np.abs(rng.normal(size=(number, length))) if length == 1 else rng.normal(size=(number, length))
+        for v in base:
+            first = len(rows)
+            copies = 1 if length in (1, 17) else 2
+            rows += [(first + k, (v * (1 + 0.001 * k)).tolist()) for k in range(copies)]
+            want |= {first + k: first for k in range(copies)}
+    want[len(rows) - 1] = len(rows) - 2  # positive vectors of length 1 all point the same way
+    found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.component_id for r in found} == want
+
+
 # The chats below are made up for these tests.
 MARKS = "<|im_end|><|im_start|>assistant ok"
 
