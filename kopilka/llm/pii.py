@@ -24,6 +24,8 @@ OTHER = len(KINDS)
 # A word gets a label from the field only if it is at least this likely.
 LEAST_PROBABILITY = 0.9
 ROUNDS = 10
+# So many equal digits in a row tell that two card or phone numbers are the same, however their digits are grouped.
+SHARED_DIGITS = 7
 
 # Each number pattern starts where a run of digits starts, so a text is read once however long its runs are.
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
@@ -93,10 +95,44 @@ class _Words:
     labels: np.ndarray  # from the patterns; OTHER where none covers the word
     chain: list[int]  # words whose next one is their neighbour in the text
     skip: list[tuple[int, int]]  # each word and the last similar one before it
+    shared: list[tuple[int, int]]  # a word of a card or phone number, and each word elsewhere that repeats its digits
+
+
+def _shared_numbers(text: str, found: list[Span], covers: list[tuple[int, int]], digits: list[str], runs: list[list[int]]) -> list[tuple[int, int]]:
+    """Links from the card and phone numbers in ``found`` to the words that repeat them in whole or in part.
+
+    ``covers`` has the first word of each span and the one after its last.  The
+    digits of neighbouring words (``runs``) are read as one number.  A word
+    repeats a number if all its digits do, leading zeros aside, or its last ones.
+    """
+    known: dict[str, tuple[int, int]] = {}
+    for (kind, start, end), cover in zip(found, covers):
+        if KINDS[kind] in ("card", "phone"):
+            number = re.sub("[^0-9]", "", text[start:end])
+            for k in range(len(number) - SHARED_DIGITS + 1):
+                known.setdefault(number[k:k + SHARED_DIGITS], cover)
+    known.pop("0" * SHARED_DIGITS, None)  # round amounts have these too
+    links = []
+    for run in runs if known else []:
+        number = "".join(digits[w] for w in run)
+        source: list[tuple[int, int] | None] = [None] * len(number)
+        for k in range(len(number) - SHARED_DIGITS + 1):
+            if cover := known.get(number[k:k + SHARED_DIGITS]):
+                source[k:k + SHARED_DIGITS] = [cover] * SHARED_DIGITS
+        at = 0
+        for w in run:
+            own = source[at:at + len(digits[w])]
+            at += len(own)
+            needed = min(len(digits[w].lstrip("0")), SHARED_DIGITS) or 1
+            if all(own[-needed:]) and not own[-1][0] <= w < own[-1][1]:
+                links.append((own[-1][1] - 1, w))
+    return links
 
 
 def _words(text: str, found: list[Span]) -> _Words:
     spans, shapes, chain, skip, last = [], [], [], [], {}
+    numbers: list[str] = []
+    runs: list[list[int]] = []  # neighbouring words without letters
     for match in _CANDIDATE.finditer(text):
         word = match[0].strip(_EDGES)
         start = match.start() + match[0].find(word) if word else match.start()
@@ -107,6 +143,12 @@ def _words(text: str, found: list[Span]) -> _Words:
         # similar words have the same digits, if these are enough to tell, or the same letters and digits in either case
         digits = re.sub("[^0-9]", "", word)
         form = digits if len(digits) >= 5 and "@" not in word else re.sub(r"\W", "", word.lower())
+        if digits and "@" not in word and not any(map(str.isalpha, word)):
+            if runs and runs[-1][-1] == len(spans) - 1 and chain and chain[-1] == len(spans) - 1:
+                runs[-1].append(len(spans))
+            else:
+                runs.append([len(spans)])
+        numbers.append(digits)
         if len(form) >= 5:
             if form in last:
                 skip.append((last[form], len(spans)))
@@ -115,9 +157,10 @@ def _words(text: str, found: list[Span]) -> _Words:
         shapes.append(_shape(word))
     labels = np.full(len(spans), OTHER)
     starts, ends = (np.array(x, dtype=np.int64) for x in (zip(*spans) if spans else ((), ())))
-    for kind, start, end in reversed(found):
-        labels[np.searchsorted(ends, start, side="right"):np.searchsorted(starts, end)] = kind
-    return _Words(spans, shapes, labels, chain, skip)
+    covers = [(int(np.searchsorted(ends, start, side="right")), int(np.searchsorted(starts, end))) for _, start, end in found]
+    for (kind, _, _), (first, after) in zip(reversed(found), reversed(covers)):
+        labels[first:after] = kind
+    return _Words(spans, shapes, labels, chain, skip, _shared_numbers(text, found, covers, numbers, runs))
 
 
 def _count_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,23 +248,28 @@ def added_spans(text: str, found: list[Span], potentials: Potentials) -> list[Sp
     if not found:
         return []
     words = _words(text, found)
-    if not words.skip or (words.labels != OTHER).all():
+    if not (words.skip or words.shared) or (words.labels != OTHER).all():
         return []
     unary = np.array([potentials.shapes.get(s, potentials.unseen) for s in words.shapes])
+    # the patterns miss parts of numbers, so the shape of a part says no more against a label than an unseen shape
+    parts = [k for _, k in words.shared]
+    unary[parts] = np.maximum(unary[parts], potentials.unseen)
     known = words.labels != OTHER
     unary[known] = np.where(np.arange(OTHER + 1) == words.labels[known, None], 0, -50)
-    links = np.array([*((i, i + 1) for i in words.chain), *words.skip])
+    links = np.array([*((i, i + 1) for i in words.chain), *words.skip, *words.shared])
+    same_number = np.eye(OTHER + 1) * SHARED_DIGITS * np.log(10)  # the odds against so many equal digits by chance
     pairwise = np.concatenate([np.repeat(p[None], n, axis=0) for p, n in
-                               ((potentials.chain, len(words.chain)), (potentials.skip, len(words.skip)))])
+                               ((potentials.chain, len(words.chain)), (potentials.skip, len(words.skip)), (same_number, len(words.shared)))])
     likely = marginals(unary, links, pairwise)
     # evidence must reach a word from a similar one, or from a neighbour that has it
     label = np.where(known | (likely.max(axis=1) < LEAST_PROBABILITY), OTHER, likely.argmax(axis=1))
     backed = np.zeros(len(label), dtype=bool)
-    backed[[k for pair in words.skip for k in pair]] = True
+    backed[[k for pair in (*words.skip, *words.shared) for k in pair]] = True
     spans: list[Span] = []
+    neighbours = set(words.chain)
     for k in np.flatnonzero((label != OTHER) & backed).tolist():
         kind, (start, end) = int(label[k]), words.spans[k]
-        if spans and k and spans[-1][0] == kind and spans[-1][2] == words.spans[k - 1][1] and k - 1 in words.chain:
+        if spans and k and spans[-1][0] == kind and spans[-1][2] == words.spans[k - 1][1] and k - 1 in neighbours:
             start = spans.pop()[1]
         spans.append((kind, start, end))
     return spans

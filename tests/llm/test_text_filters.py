@@ -144,6 +144,18 @@ def test_numbers_written_in_part_are_found_by_their_repetition(spark):
     assert docs.where("false").select(pii.masked("text", pii.learn_potentials(docs.where("false")))).collect() == []
 
 
+@pytest.mark.parametrize("whole, part", [
+    ("4111 1111 1111 1111", "4111 1111 1111"), ("+49 30 1234 5678", "030 1234 5678"), ("+15550104477", "555-010-4477"),
+    ("5500 0055 5555 5559", "5500-0055-5555"), ("+49 30 1234 5678", "1234 5678")])
+def test_numbers_in_other_groups_are_found(spark, whole, part):
+    # made-up numbers, among many years and amounts of the same shapes
+    rows = [(f"In {1900 + k} it cost 1000 {2000 + k} or 555-{k}-12 and {30_000_000 + k}; call +1 (555) 010-{4000 + k}.",) for k in range(100)]
+    potentials = pii.learn_potentials(spark.createDataFrame(rows, "text string"))
+    text = f"Use {whole} first. In 2024 we had 1234 guests and 50000000 views; then {part} again."
+    added = pii.added_spans(text, pii.pattern_spans(text), potentials)
+    assert [text[start:end] for _, start, end in added] == [part]
+
+
 def test_held_out_documents(spark):
 
     rows = spark.range(200).select("id", language.held_out("id").alias("h")).collect()
