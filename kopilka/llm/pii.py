@@ -23,7 +23,9 @@ KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
 # A word gets a label from the field only if it is at least this likely.
 LEAST_PROBABILITY = 0.9
-ROUNDS = 10
+# Messages are passed until none changes by more than this; the number of rounds only ends those that never settle.
+SETTLED = 1e-7
+MOST_ROUNDS = 1000
 # So many equal digits in a row tell that two card or phone numbers are the same, however their digits are grouped.
 SHARED_DIGITS = 7
 
@@ -94,7 +96,7 @@ class _Words:
     shapes: list[str]
     labels: np.ndarray  # from the patterns; OTHER where none covers the word
     chain: list[int]  # words whose next one is their neighbour in the text
-    skip: list[tuple[int, int]]  # each word and the last similar one before it
+    skip: list[tuple[int, int]]  # of similar words, one that a pattern covers (or the first) and each other one
     shared: list[tuple[int, int]]  # a word of a card or phone number, and each word elsewhere that repeats its digits
 
 
@@ -130,7 +132,8 @@ def _shared_numbers(text: str, found: list[Span], covers: list[tuple[int, int]],
 
 
 def _words(text: str, found: list[Span]) -> _Words:
-    spans, shapes, chain, skip, last = [], [], [], [], {}
+    spans, shapes, chain = [], [], []
+    similar: dict[str, list[int]] = {}
     numbers: list[str] = []
     runs: list[list[int]] = []  # neighbouring words without letters
     for match in _CANDIDATE.finditer(text):
@@ -150,9 +153,7 @@ def _words(text: str, found: list[Span]) -> _Words:
                 runs.append([len(spans)])
         numbers.append(digits)
         if len(form) >= 5:
-            if form in last:
-                skip.append((last[form], len(spans)))
-            last[form] = len(spans)
+            similar.setdefault(form, []).append(len(spans))
         spans.append((start, start + len(word)))
         shapes.append(_shape(word))
     labels = np.full(len(spans), OTHER)
@@ -160,6 +161,11 @@ def _words(text: str, found: list[Span]) -> _Words:
     covers = [(int(np.searchsorted(ends, start, side="right")), int(np.searchsorted(starts, end))) for _, start, end in found]
     for (kind, _, _), (first, after) in zip(reversed(found), reversed(covers)):
         labels[first:after] = kind
+    skip = []
+    for group in similar.values():
+        # evidence reaches every word of the group over one link, however many there are
+        centre = next((k for k in group if labels[k] != OTHER), group[0])
+        skip += [(centre, k) for k in group if k != centre]
     return _Words(spans, shapes, labels, chain, skip, _shared_numbers(text, found, covers, numbers, runs))
 
 
@@ -212,11 +218,11 @@ def learn_potentials(docs: DataFrame) -> Potentials:
     return Potentials({s: np.log(c / c.sum()) for s, c in shapes.items()}, unseen, together(pairs["chain"]), skip)
 
 
-def marginals(unary: np.ndarray, links: np.ndarray, pairwise: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+def marginals(unary: np.ndarray, links: np.ndarray, pairwise: np.ndarray, rounds: int = MOST_ROUNDS) -> np.ndarray:
     """Label probabilities (words x labels) by loopy message passing.
 
     ``links`` has a row (i, j) for each linked pair of words and ``pairwise`` its
-    log potentials.  On a graph without loops the result is exact once messages have crossed it.
+    log potentials.  Messages pass until they settle, for ``rounds`` at most.  On a graph without loops the result is exact then.
     """
     if not len(links):
         links, pairwise = np.empty((0, 2), dtype=np.int64), np.empty((0, unary.shape[1], unary.shape[1]))
@@ -234,7 +240,11 @@ def marginals(unary: np.ndarray, links: np.ndarray, pairwise: np.ndarray, rounds
         sent = (beliefs()[source] - messages[back])[:, :, None] + potential
         top = sent.max(axis=1)
         new = top + np.log(np.exp(sent - top[:, None]).sum(axis=1))
-        messages = (messages + new - new.max(axis=1, keepdims=True)) / 2
+        new -= new.max(axis=1, keepdims=True)
+        settled = np.abs(new - messages).max() <= SETTLED
+        messages = (messages + new) / 2
+        if settled:
+            break
     total = beliefs()
     total = np.exp(total - total.max(axis=1, keepdims=True))
     return total / total.sum(axis=1, keepdims=True)

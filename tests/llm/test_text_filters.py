@@ -156,6 +156,23 @@ def test_numbers_in_other_groups_are_found(spark, whole, part):
     assert [text[start:end] for _, start, end in added] == [part]
 
 
+def test_every_later_mention_is_found(spark):
+    # made-up numbers; the repeated part is too short to be compared by its last digits
+    rows = [(f"Call +1 (555) 01 {44_000 + k} about item {10_000 + k}.",) for k in range(50)]
+    potentials = pii.learn_potentials(spark.createDataFrame(rows, "text string"))
+    text = "Call +1 (555) 01 44770 now." + " Then ask for 44770 once more." * 40
+    added = pii.added_spans(text, pii.pattern_spans(text), potentials)
+    assert [text[start:end] for _, start, end in added] == ["44770"] * 40
+
+
+def test_messages_cross_a_long_chain():
+    unary = np.zeros((60, 2))
+    unary[0] = 0, -50
+    links = np.array([(k, k + 1) for k in range(59)])
+    pairs = np.repeat(np.array([[[0.0, -12.0], [-12.0, 0.0]]]), 59, axis=0)
+    assert pii.marginals(unary, links, pairs)[-1, 0] > 0.99
+
+
 def test_held_out_documents(spark):
 
     rows = spark.range(200).select("id", language.held_out("id").alias("h")).collect()
