@@ -2,9 +2,9 @@
 
 Each export row holds one account's whole history as JSON
 ``{"status", "exported", "transactions"}``, where ``transactions`` is either an
-object keyed by id or an array of records.  ``variant_explode`` lists the
-members of both shapes, and every field is read with ``try_variant_get``, so a
-number given as text or a bad value never fails the job.
+object keyed by id or an array of records.  An export is parsed once, into a
+column that is then exploded, and every field is read with ``try_variant_get``, so
+a number given as text or a bad value never fails the job.
 """
 
 from __future__ import annotations
@@ -40,13 +40,18 @@ def records(exports: DataFrame, with_broken: bool = False) -> DataFrame:
     that isn't valid JSON, or repeats a member name, is one row with its whole
     payload as text and no pos.  Works on batch and streaming frames alike.
     """
-    doc = F.try_parse_json("payload")
-    members = F.coalesce(F.map_values(F.try_variant_get(doc, "$.transactions", "map<string,variant>")),
-                         F.try_variant_get(doc, "$.transactions", "array<variant>"))
+    parsed = exports.select("export_id", "account_id", "exported_at", F.try_parse_json("payload").alias("doc"),
+                            *([F.col("payload")] if with_broken else []))
+    members = F.coalesce(F.map_values(F.try_variant_get("doc", "$.transactions", "map<string,variant>")),
+                         F.try_variant_get("doc", "$.transactions", "array<variant>"))
     if with_broken:
-        members = F.when(doc.isNotNull(), members).when(F.col("payload").isNotNull(), F.array(F.col("payload").cast("variant")))
-    rows = (exports.select("export_id", "account_id", "exported_at", doc.isNull().alias("broken"),
-                           F.posexplode(members).alias("pos", "rec")).where(F.col("rec").isNotNull()))
+        whole = F.array(F.col("payload").cast("variant"))
+        members = F.when(F.col("doc").isNotNull(), members).when(F.col("payload").isNotNull(), whole)
+    listed = parsed.select("export_id", "account_id", "exported_at", F.col("doc").isNull().alias("broken"),
+                           members.alias("members"))
+    # explode would add a filter on the members below it, and with it a second parse
+    rows = (listed.select("export_id", "account_id", "exported_at", "broken",
+                          F.posexplode_outer("members").alias("pos", "rec")).where(F.col("rec").isNotNull()))
     return rows.withColumn("pos", F.when(~F.col("broken"), F.col("pos"))).drop("broken")
 
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from kopilka.plans import bank, grocery, portfolio
+from kopilka.sources import ledger
 
 JOBS = [bank.expense_report, bank.income_report, bank.report_exclusions, bank.transactions_in_usd,
         bank.duplicate_statement_files, bank.top_merchants, bank.statement_month_coverage,
@@ -38,3 +39,11 @@ def test_statement_scan_is_pruned_and_filtered(spark, data_root):
 def test_top_merchants_limits_before_the_shuffle(spark, data_root):
     plan = _plan(bank.top_merchants(spark, os.path.join(data_root, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("with_rejects", [False, True])
+def test_an_export_is_parsed_below_the_explode(spark, data_root, with_rejects):
+    exports = spark.read.parquet(os.path.join(data_root, "sf0.001", "ledger_exports.parquet"))
+    plan = ledger.typed_records(exports, with_rejects=with_rejects)._jdf.queryExecution().optimizedPlan().toString()
+    above, _ = plan.split("Generate posexplode", 1)
+    assert "payload" not in above
