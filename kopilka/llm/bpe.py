@@ -42,7 +42,7 @@ def _byte_characters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def flat_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The indices of all ranges of the given starts and sizes, one after another."""
     ends = np.cumsum(sizes)
     return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
@@ -184,7 +184,7 @@ class Bpe:
             totals = np.array([of_word.sum()])
         else:
             totals = np.diff(np.r_[0, np.cumsum(of_word)[place == parting], of_word.sum()])
-        return ids[_ranges(starts[place], of_word)], totals
+        return ids[flat_ranges(starts[place], of_word)], totals
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Ids of every text; a null text counts as empty."""
@@ -193,7 +193,7 @@ class Bpe:
         ids, sizes = self._chunks(coded.dictionary)
         place = coded.indices.to_numpy()
         of_piece = sizes[place]
-        flat = ids[_ranges(_offsets(sizes)[:-1][place], of_piece)]
+        flat = ids[flat_ranges(_offsets(sizes)[:-1][place], of_piece)]
         ends = _offsets(of_piece)[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat.astype(np.int32)))
 
