@@ -65,7 +65,7 @@ def _is(op: str, typ: str):
     return (F.col("operation") == op) & (F.col("type") == typ)
 
 
-def _daily_flows(ledger: DataFrame) -> DataFrame:
+def daily_flows(ledger: DataFrame) -> DataFrame:
     """Per account, instrument and day: unconverted sums of every running measure."""
     p, q, n = F.col("price"), F.col("quantity"), F.col("nominal")
     rows = instrument_rows(ledger).where(F.col("date").isNotNull())
@@ -85,6 +85,26 @@ def _converted(x: str) -> Column:
     return convert_on_day(F.col(x), F.col("original_currency"), F.col("currency"), F.col("factor"))
 
 
+def _converted_flows(per_series: DataFrame, factors: DataFrame, small: bool, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Day sums of each series in its reporting currency, converted at that day's factor."""
+    per_series = with_day_factor(per_series, factors, "original_currency", "currency", "date", broadcast=small)
+    return per_series.select(*SERIES_KEY, "ticker_full", *keep, "date", F.col("dq"),
+                             *[_converted(c).alias(c) for c in ("dspent", "dfees", "dgot", "ddivs")], "drows")
+
+
+def _carried_positions(converted: DataFrame, as_of: Column, only_days=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Running sums over the days that changed, each carried to the next one; ``day_rows`` is 0 on carried days."""
+    running = Window.partitionBy(*SERIES_KEY).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    changes = converted.select(
+        *SERIES_KEY, "ticker_full", *keep, F.col("date").alias("changed_on"),
+        F.sum("dq").over(running).cast("decimal(38,6)").alias("quantity"),
+        *[F.sum(f"d{m}").over(running).alias(m) for m in ("spent", "fees", "got", "divs")],
+        F.col("drows").alias("day_rows"))
+    carried = carry_forward(changes, SERIES_KEY, "changed_on", as_of, keep_start=True, only_days=only_days)
+    return carried.withColumn("day_rows", F.when(F.col("date") == F.col("changed_on"), F.col("day_rows"))
+                              .otherwise(F.lit(0).cast("bigint"))).drop("changed_on")
+
+
 def position_grid(ledger: DataFrame, factors: DataFrame, as_of, only_days=None) -> DataFrame:
     """Running position measures per series and day, before valuation.
 
@@ -96,23 +116,9 @@ def position_grid(ledger: DataFrame, factors: DataFrame, as_of, only_days=None)
     as_of = as_date(as_of)
     series = reporting_series(ledger)
     starts = ledger.where(F.col("date").isNotNull()).groupBy("account_id").agg(F.min("date").alias("start"))
-    flows = _daily_flows(ledger).where(F.col("date") <= as_of)
-    per_series = (series.join(flows.withColumnRenamed("instrument", "ticker"), ["account_id", "ticker"]))
-    per_series = with_day_factor(per_series, factors, "original_currency", "currency", "date", broadcast=small)
-    converted = per_series.select(*SERIES_KEY, "ticker_full", "date", F.col("dq"),
-                                  *[_converted(c).alias(c) for c in ("dspent", "dfees", "dgot", "ddivs")],
-                                  "drows")
-    running = Window.partitionBy(*SERIES_KEY).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    changes = converted.select(
-        *SERIES_KEY, "ticker_full", "date",
-        F.sum("dq").over(running).cast("decimal(38,6)").alias("quantity"),
-        *[F.sum(f"d{m}").over(running).alias(m) for m in ("spent", "fees", "got", "divs")],
-        F.col("drows").alias("day_rows"))
-    # Each change day repeats until the next one; the change day keeps its row count, later days 0.
-    carried = carry_forward(changes.withColumnRenamed("date", "changed_on"), SERIES_KEY, "changed_on", as_of,
-                            keep_start=True, only_days=only_days)
-    carried = carried.withColumn("day_rows", F.when(F.col("date") == F.col("changed_on"), F.col("day_rows"))
-                                 .otherwise(F.lit(0).cast("bigint"))).drop("changed_on")
+    flows = daily_flows(ledger).where(F.col("date") <= as_of)
+    per_series = series.join(flows.withColumnRenamed("instrument", "ticker"), ["account_id", "ticker"])
+    carried = _carried_positions(_converted_flows(per_series, factors, small), as_of, only_days)
     # by account and ticker, which are never NULL as a series' currencies may be
     first_change = flows.groupBy("account_id", F.col("instrument").alias("ticker")).agg(F.min("date").alias("first"))
     lead_in = (series.join(starts, "account_id").join(first_change, ["account_id", "ticker"], "left")
@@ -128,6 +134,28 @@ def position_grid(ledger: DataFrame, factors: DataFrame, as_of, only_days=None)
             .withColumn("visible", (F.col("quantity") > 0) | (F.col("day_rows") > 0)))
 
 
+def resumed_grid(series: DataFrame, flows: DataFrame, before: DataFrame, factors: DataFrame, as_of) -> DataFrame:
+    """The position grid from each series' own day ``since`` on, without the history before it.
+
+    ``series`` has the series key, ticker_full, since and start (the account's first day);
+    ``flows`` are day sums (``daily_flows``), and ``before`` has each series' stored row of the day
+    before ``since``, whose running measures count as that day's sums.  A series without
+    such a row starts with NULL measures.
+    """
+    small = factor_rows(as_of) <= BROADCAST_ROW_LIMIT
+    per_series = (series.join(flows.withColumnRenamed("instrument", "ticker"), ["account_id", "ticker"])
+                  .where(F.col("date").between(F.col("since"), as_date(as_of))))
+    same = [series[c].eqNullSafe(before[c]) for c in SERIES_KEY]
+    first = series.join(before, same, "left").select(
+        *[series[c] for c in SERIES_KEY], series["ticker_full"], "since", "start", F.date_sub("since", 1).alias("date"),
+        before["quantity"].alias("dq"), *[before[m].alias(f"d{m}") for m in ("spent", "fees", "got", "divs")],
+        F.lit(0).cast("bigint").alias("drows"))
+    kept = ("since", "start")
+    carried = _carried_positions(_converted_flows(per_series, factors, small, kept).unionByName(first), as_date(as_of), keep=kept)
+    return (carried.where((F.col("date") >= F.col("since")) & (F.col("date") >= F.col("start"))).drop(*kept)
+            .withColumn("visible", (F.col("quantity") > 0) | (F.col("day_rows") > 0)))
+
+
 def value_positions(grid: DataFrame, prices: DataFrame, coupons: DataFrame, ledger: DataFrame,
                     factors: DataFrame, as_of, only_days=None) -> DataFrame:
     """Value grid rows: converted close and accrued interest of the day, then value, outcome, income, total."""

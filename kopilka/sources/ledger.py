@@ -100,6 +100,35 @@ def latest_ledger(typed: DataFrame) -> DataFrame:
             .select("r.account_id", "id", *[f"r.{c}" for c in LEDGER_COLUMNS if c not in ("account_id", "id")]))
 
 
+def latest_records(typed: DataFrame) -> DataFrame:
+    """``latest_ledger`` with the export and position that each row comes from, so that later exports can be added."""
+    every = F.struct("exported_at", "export_id", "pos", *LEDGER_COLUMNS)
+    return (typed.where(F.col("id").isNotNull()).groupBy("id")
+            .agg(F.max_by(every, F.struct("exported_at", "export_id", "pos")).alias("r")).select("r.*"))
+
+
+def record_versions(typed: DataFrame) -> DataFrame:
+    """Every version of each record with the time from which, and until which, it was the known one.
+
+    Exports of the same moment take effect together, the larger export_id winning.  A record that is
+    repeated unchanged starts no version, and one that an export lacks stays as it is.
+    """
+    body = F.struct(*[c for c in LEDGER_COLUMNS if c != "id"])
+    known = (typed.where(F.col("id").isNotNull()).groupBy("id", "exported_at")
+             .agg(F.max_by(body, F.struct("export_id", "pos")).alias("r")))
+    in_time = Window.partitionBy("id").orderBy("exported_at")
+    changed = known.withColumn("before", F.lag("r").over(in_time)).where(~F.col("r").eqNullSafe(F.col("before")))
+    return changed.select("r.account_id", "id", *[f"r.{c}" for c in LEDGER_COLUMNS if c not in ("account_id", "id")],
+                          F.col("exported_at").alias("valid_from"), F.lead("exported_at").over(in_time).alias("valid_to"))
+
+
+def known_at(versions: DataFrame, moment) -> DataFrame:
+    """The ledger as it was known at ``moment``, from ``record_versions``."""
+    moment = F.lit(moment).cast("timestamp")
+    return versions.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))) \
+        .select(*LEDGER_COLUMNS)
+
+
 def ledger(exports: DataFrame) -> DataFrame:
     return latest_ledger(typed_records(exports))
 
