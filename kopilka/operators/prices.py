@@ -94,3 +94,20 @@ def unpriced_instruments(universe: DataFrame, prices: DataFrame, ledger: DataFra
     return (missing.join(usage, "ticker", "left")
             .select("ticker", "started_at", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"),
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+
+
+def price_outliers(prices: DataFrame, factor: float, accuracy: int = 1000, keep=lambda moves: moves) -> DataFrame:
+    """Closes that move more than ``factor`` times as far as is usual for their ticker and year.
+
+    A move is the absolute logarithm of a close over the one before.  The usual move is a median from a
+    quantile sketch, which is built side by side and merged; its rank is off by at most one part in
+    ``accuracy`` of the moves.  ``keep`` may store the moves, which are read twice.
+    """
+    in_time = Window.partitionBy("ticker").orderBy("time")
+    moves = keep(prices.where("c > 0").select("ticker", "time", F.col("c").alias("close"), F.lag("c").over(in_time).alias("previous_close"))
+                 .where("previous_close IS NOT NULL")
+                 .withColumn("move", F.abs(F.log(F.col("close").cast("double") / F.col("previous_close").cast("double"))))
+                 .withColumn("year", F.year(utc_date("time"))))
+    usual = moves.groupBy("ticker", "year").agg(F.percentile_approx("move", 0.5, accuracy).alias("usual"))
+    return (moves.join(usual, ["ticker", "year"]).where(F.col("move") > factor * F.col("usual"))
+            .select("ticker", "time", "close", "previous_close", "move", "usual"))

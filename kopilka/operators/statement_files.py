@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from kopilka.sources.statements import csv_files, file_facts, transactions
+from kopilka.sources.statements import PATH_PATTERN, csv_files, file_facts, transactions
 
 
 def duplicate_files(files: DataFrame, keep=None) -> DataFrame:
@@ -48,6 +48,12 @@ def missing_statement_months(files: DataFrame) -> DataFrame:
                      ["account_id", "card", "month"], "left_anti")
 
 
+def file_cards(files: DataFrame) -> DataFrame:
+    """The card of each statement file, from its path: path, card."""
+    card = F.regexp_extract("path", PATH_PATTERN, 2)
+    return csv_files(files).where(card != "").select("path", F.concat(F.lit("*"), card).alias("card"))
+
+
 def late_rows(transactions: DataFrame) -> DataFrame:
     """Rows whose operation month is before the month of the statement that carries them."""
     pattern = r"_([0-9]{4})-([0-9]{2})\.csv$"

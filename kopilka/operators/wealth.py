@@ -49,3 +49,50 @@ def net_worth_daily(ledger: DataFrame, values: DataFrame, factors: DataFrame, as
                     (F.col("positions") + F.col("cash")).alias("worth"),
                     F.coalesce(F.sum("moved").over(so_far), none).alias("paid_in"),
                     F.coalesce("unconverted", F.lit(0)).cast("bigint").alias("unconverted")))
+
+
+def daily_growth(worth: DataFrame) -> DataFrame:
+    """How much one unit of each account's first worth has grown by each day, deposits and withdrawals aside.
+
+    ``worth`` is ``net_worth_daily``.  A day is ``skipped``, and leaves the growth as it was, when its worth or
+    the day before's is unknown, or when either is below 1.
+    """
+    in_time = Window.partitionBy("account_id", "currency").orderBy("date")
+    before = F.lag("worth").over(in_time)
+    kept = F.col("worth") - (F.col("paid_in") - F.lag("paid_in").over(in_time))
+    rows = (worth.withColumn("kept", kept).withColumn("before", before).withColumn("later", F.lag("date").over(in_time).isNotNull())
+            .withColumn("usable", F.coalesce((F.col("kept") >= 1) & (F.col("before") >= 1), F.lit(False))))
+    step = F.when(F.col("usable"), F.col("kept") / F.col("before")).otherwise(F.lit(1.0))
+    return (rows.withColumn("step", step).select(
+        "account_id", "currency", "date", F.product("step").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("growth"),
+        (F.col("later") & ~F.col("usable")).alias("skipped")))
+
+
+def monthly_returns(growth: DataFrame) -> DataFrame:
+    """Return of each calendar month from ``daily_growth``, with the number of skipped days."""
+    in_time = Window.partitionBy("account_id", "currency").orderBy("month")
+    months = (growth.groupBy("account_id", "currency", F.trunc("date", "month").alias("month"))
+              .agg(F.max_by("growth", "date").alias("growth"), F.count(F.when(F.col("skipped"), 1)).cast("int").alias("skipped")))
+    before = F.coalesce(F.lag("growth").over(in_time), F.lit(1.0))
+    return months.select("account_id", "currency", "month", (F.col("growth") / before - 1).alias("month_return"), "growth", "skipped")
+
+
+def drawdowns(growth: DataFrame, min_depth: float) -> DataFrame:
+    """Unbroken stretches of days below the highest earlier growth, of at least the given depth.
+
+    Growth that differs by less than one part in 10^9 counts as equal.
+    """
+    same = 1e-9
+    in_time = Window.partitionBy("account_id", "currency").orderBy("date")
+    peak = F.max("growth").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    days = (growth.withColumn("peak", peak).withColumn("low", F.coalesce(F.col("growth") < F.col("peak") * (1 - same), F.lit(False)))
+            .withColumn("fall", F.count(F.when(~F.col("low"), 1)).over(in_time)).withColumn("next_date", F.lead("date").over(in_time)))
+    fall = Window.partitionBy("account_id", "currency", "fall")
+    low = days.where("low").withColumn("lowest", F.min("growth").over(fall))
+    depth = 1 - F.col("lowest") / F.col("highest")
+    return (low.groupBy("account_id", "currency", "fall")
+            .agg(F.date_sub(F.min("date"), 1).alias("peak_date"), F.min(F.when(F.col("growth") <= F.col("lowest") * (1 + same), F.col("date")))
+                 .alias("trough_date"), F.max_by("next_date", "date").alias("recovered_on"), F.first("lowest").alias("lowest"),
+                 F.max("peak").alias("highest"))
+            .select("account_id", "currency", "peak_date", "trough_date", "recovered_on", depth.alias("depth"))
+            .where(F.col("depth") >= min_depth))

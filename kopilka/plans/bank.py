@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kopilka.operators import bank as B
+from kopilka.operators import payments as PA
 from kopilka.operators import statement_files as SF
 from kopilka.operators.fx import USD_RUB, asof_quotes, fx_rates as fx_quotes
 from kopilka.operators.suggest import bank_key_features, suggest_labels
@@ -160,6 +161,27 @@ def late_statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return SF.late_rows(_transactions(spark, data_dir))
 
 
+def _counted_once(spark, data_dir, rows: DataFrame) -> DataFrame:
+    return PA.counted(rows, duplicate_statement_files(spark, data_dir))
+
+
+def own_transfer_pairs(spark: SparkSession, data_dir: str, group: str = B.OWN_TRANSFER_GROUP) -> DataFrame:
+    """Each transfer between a holder's own cards with the other side that it was paired with."""
+    transfers = _categorized(spark, data_dir).where(F.col("custom_category_group") == group)
+    cards = SF.file_cards(landed(spark, data_dir, "statement_files"))
+    return PA.transfer_pairs(_counted_once(spark, data_dir, transfers), cards)
+
+
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly payments with their mean amount and the day on which the next one is due."""
+    return PA.regular_payments(_counted_once(spark, data_dir, expense_report(spark, data_dir)))
+
+
+def merchant_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each bank description, the most used description of the same merchant."""
+    return PA.merchant_groups(_transactions(spark, data_dir))
+
+
 def transactions_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment in US dollars at the latest rate quoted at or before its operation time."""
     prepare(spark)

@@ -36,6 +36,7 @@ QUERIES = {
     "stale_prices": ("stale_prices", ("ledger", "prices")),
     "negative_positions": ("negative_positions", ("ledger",)),
     "ledger_corrections": ("ledger_corrections", ("export_records",)),
+    "ledger_as_known_at": ("ledger_as_known_at", ("export_records",)),
     "order_list_extract": ("order_list_extract", ()),
     "receipt_links": ("receipt_links", ()),
 }

@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kopilka.operators import grocery as G
+from kopilka.operators import payments as PA
+from kopilka.operators import statement_files as SF
 from kopilka.operators.suggest import product_features, suggest_labels
 from kopilka.plans.common import landed, materialize, store_for
 from kopilka.sinks.store import TableStore
 from kopilka.sources import grocery_pages as GP
+from kopilka.sources import statements as S
 
 
 def order_list_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +121,14 @@ def stored_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.drift(stored, parsed)
 
 
+def receipt_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bank payment behind each grocery order; orders without one are listed with NULL."""
+    lines, _, listed = _sync(spark, data_dir)
+    files = landed(spark, data_dir, "statement_files")
+    payments = PA.counted(S.transactions(files), SF.duplicate_files(files, keep=materialize))
+    return PA.receipt_payments(listed, lines, payments)
+
+
 def grocery_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grocery spending per account, month and product category, over stored and newly loaded lines."""
     out, _, listed = _sync(spark, data_dir)

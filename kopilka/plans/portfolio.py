@@ -49,6 +49,18 @@ def ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.corrections(landed(spark, data_dir, "ledger_exports"))
 
 
+def ledger_as_known_at(spark: SparkSession, data_dir: str, known_at: dt.datetime | None = None,
+                       store: TableStore | None = None) -> DataFrame:
+    """Publish every version of each broker record with its time of validity, and return them.
+
+    With ``known_at``, returns the ledger as it was known at that moment instead.
+    """
+    store = store_for(spark, data_dir, store)
+    versions = L.record_versions(L.typed_records(landed(spark, data_dir, "ledger_exports")))
+    published = store.publish_and_read(versions, "ledger_history", key=["id", "valid_from"])
+    return published if known_at is None else L.known_at(published, known_at)
+
+
 def ledger_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ids, ids repeated inside an export and ids shared by accounts; empty means ids are a key."""
     return L.key_problems(landed(spark, data_dir, "ledger_exports"))
@@ -147,6 +159,11 @@ def daily_last_close(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
     return PR.daily_last_close(_prices(spark, data_dir), as_of)
 
 
+def price_outliers(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
+    """Daily closes that jump more than ``factor`` times as far as is usual for their instrument and year."""
+    return PR.price_outliers(_prices(spark, data_dir), factor, keep=materialize)
+
+
 def unpriced_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded instruments without any candle, with how many accounts and rows use them."""
     ledger = _ledger(spark, data_dir, reuse=True)
@@ -274,6 +291,16 @@ def net_worth_daily(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT
     return WE.net_worth_daily(ledger, values, factors, as_of)
 
 
+def time_weighted_return(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly return of each account's wealth, with the effect of deposits and withdrawals removed."""
+    return WE.monthly_returns(WE.daily_growth(net_worth_daily(spark, data_dir, as_of)))
+
+
+def drawdown_periods(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, min_depth: float = 0.05) -> DataFrame:
+    """Falls of each account's wealth of at least ``min_depth`` from its peak, and when it recovered."""
+    return WE.drawdowns(WE.daily_growth(net_worth_daily(spark, data_dir, as_of)), min_depth)
+
+
 def ordered_reports(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                     store: TableStore | None = None) -> DataFrame:
     """Publish the daily, current and weekly reports in display order; returns each row's position in its report.
