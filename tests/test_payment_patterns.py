@@ -4,11 +4,12 @@ import calendar
 import datetime as dt
 import math
 import os
+import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Row, functions as F
 
 from kopilka.operators import payments, wealth
 from kopilka.plans import bank, grocery, portfolio
@@ -36,10 +37,8 @@ def _matched(pairs):
     return found
 
 
-def test_own_transfers(spark, data_dir):
-    rows = [r for r in _once(spark, data_dir, bank.categorized_transactions(spark, data_dir).collect())
-            if r.custom_category_group == "Перевод между счетами" and r.payment_amount]
-    card = {r.path: r.path.split("card-")[1][:4] for r in rows}
+def _transfer_sides(rows, card):
+    """The other side of every transfer, by comparing all of them."""
     pairs = []
     for a in rows:
         for b in rows:
@@ -50,8 +49,32 @@ def test_own_transfers(spark, data_dir):
                 pairs.append(((*order, a.path.encode(), a.line_no, b.path.encode(), b.line_no), (a.path, a.line_no), (b.path, b.line_no)))
     found = _matched(pairs)
     other = {**found, **{b: a for a, b in found.items()}}
-    got = {(r.path, r.line_no): (r.pair_path and (r.pair_path, r.pair_line_no)) for r in bank.own_transfer_pairs(spark, data_dir).collect()}
-    assert got == {(r.path, r.line_no): other.get((r.path, r.line_no)) for r in rows} and found
+    return {(r.path, r.line_no): other.get((r.path, r.line_no)) for r in rows}
+
+
+def _found_sides(df):
+    return {(r.path, r.line_no): (r.pair_path and (r.pair_path, r.pair_line_no)) for r in df.collect()}
+
+
+def test_own_transfers(spark, data_dir):
+    rows = [r for r in _once(spark, data_dir, bank.categorized_transactions(spark, data_dir).collect())
+            if r.custom_category_group == "Перевод между счетами" and r.payment_amount]
+    card = {r.path: r.path.split("card-")[1][:4] for r in rows}
+    assert _found_sides(bank.own_transfer_pairs(spark, data_dir)) == _transfer_sides(rows, card)
+
+
+def test_crowded_transfers_pair_one_at_a_time(spark):
+    # made-up transfers of a few sizes and times, so that many pairs compete and tie
+    rng = random.Random(4)
+    start = dt.datetime(2024, 1, 1)
+    rows = [Row(path=f"f{rng.randrange(4)}", line_no=k, account_id=rng.randrange(2), payment_currency=rng.choice(["RUB", "RUB", None]),
+                payment_amount=Decimal(rng.choice([-100, -99, 95, 96, 99, 100, 100])), operation_time=start + dt.timedelta(hours=12 * rng.randrange(16)))
+            for k in range(160)]
+    schema = "path string, line_no int, account_id long, payment_currency string, payment_amount decimal(18,6), operation_time timestamp_ntz, card string"
+    cards = {"f0": "*1", "f1": "*2", "f2": "*2", "f3": "*3"}
+    found = _found_sides(payments.transfer_pairs(spark.createDataFrame([(*r, "x") for r in rows], schema),
+                                                 spark.createDataFrame(list(cards.items()), "path string, card string")))
+    assert found == _transfer_sides(rows, cards) and sum(v is not None for v in found.values()) > 40
 
 
 def test_receipts_and_their_payments(spark, data_dir):
