@@ -33,7 +33,8 @@ class Layout:
 
     Each turn is (role, text paths): the texts found are joined by an empty line.
     A role that starts with a dot names the field that holds it.  With ``each`` the turns are repeated
-    for every element of that list, and their paths start there.
+    for every element of that list, and their paths start there, after a system turn if the record
+    itself has a ``system`` text.  ``optional`` paths may be absent; one that no turn names is passed over.
     """
 
     turns: tuple[tuple[str, tuple[str, ...]], ...]
@@ -43,8 +44,9 @@ class Layout:
 
 LAYOUTS = (
     Layout(((".role", ("text",)),)),
-    Layout(((".role", ("content",)),), each="messages"),
-    Layout(((".from", ("value",)),), each="conversations"),
+    # a prompt beside such a list repeats its first turn
+    Layout(((".role", ("content",)),), each="messages", optional=("system", "prompt")),
+    Layout(((".from", ("value",)),), each="conversations", optional=("system", "prompt")),
     Layout((("user", ("prompt",)), ("assistant", ("response",)))),
     Layout((("user", ("prompt",)), ("assistant", ("completion",)))),
     Layout((("user", ("question",)), ("assistant", ("answer",)))),
@@ -56,7 +58,7 @@ ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model":
 
 def _layout_paths(layout: Layout) -> set[str]:
     fields = {p for role, texts in layout.turns for p in (*texts, *([role[1:]] if role.startswith(".") else []))}
-    return {f"{layout.each}[].{p}" for p in fields} if layout.each else fields
+    return {f"{layout.each}[].{p}" for p in fields} | set(layout.optional) if layout.each else fields
 
 
 KNOWN_PATHS = frozenset().union(*map(_layout_paths, LAYOUTS))
@@ -89,7 +91,7 @@ def record_turns(record: dict, layouts: dict[int, Layout]) -> list[tuple[str, st
     """Canonical (role, text) turns of a record, or None if no layout has its fingerprint."""
     if (layout := layouts.get(fingerprint(field_paths(record)))) is None:
         return None
-    turns = []
+    turns = [("system", str(record["system"]))] if layout.each and record.get("system") else []
     for element in record[layout.each] if layout.each else [record]:
         for role, texts in layout.turns:
             if not role.startswith(".") and not any(t in element for t in texts):

@@ -86,7 +86,8 @@ class MultiIndex:
         for part, book in ((rows[:, :half], self.first), (rows[:, half:], self.second)):
             apart = (book ** 2).sum(axis=1) - 2 * part @ book.T
             nearest = np.argmin(apart, axis=1)
-            between = np.sqrt(np.maximum(((book[:, None] - book[None]) ** 2).sum(axis=2), 1e-12))
+            length = (book ** 2).sum(axis=1)
+            between = np.sqrt(np.maximum(length[:, None] + length - 2 * book @ book.T, 1e-12))
             across = (apart - apart[np.arange(len(rows)), nearest][:, None]) / (2 * between[nearest])
             across[np.arange(len(rows)), nearest] = 0
             found.append(across ** 2)
@@ -158,7 +159,8 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, recall:
     that were found, component_id is the smallest vec_id reachable over links, and
     kept marks it.  Vectors that are null, empty or zero, hold null or non-finite
     components link with nothing, and others only with vectors of their own length.
-    Equal vectors are compared once and counted as often as they occur.
+    Equal vectors are compared once and counted as often as they occur, and a
+    repeated vec_id gives a row for each of its vectors.
     """
     spark = vectors.sparkSession
     vectors = vectors.select("vec_id", "embedding")
@@ -210,10 +212,11 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, recall:
                           .where("weight > 1 or component is not null")
                           .select("embedding", (F.coalesce("others", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
                                   F.coalesce("component", "first").alias("component_id")))
-    linked = materialize(sound.join(results, "embedding").select("vec_id", "n_links", "component_id"))
-    return (vectors.select("vec_id").join(linked, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-                    F.coalesce("component_id", "vec_id").alias("component_id"))
+    is_sound = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    alone = vectors.where(~is_sound).select("vec_id", F.lit(None).cast("long").alias("n_links"), F.lit(None).cast("long").alias("component_id"))
+    judged = sound.join(results, "embedding", "left").select("vec_id", "n_links", "component_id").unionByName(alone)
+    return (judged.select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+                          F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 

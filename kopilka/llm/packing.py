@@ -24,6 +24,9 @@ from kopilka.plans.common import materialize
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 
+# Texts are encoded in slices of about this many bytes: packing often follows other work that left its workers large.
+_SLICE_BYTES = 12 << 20
+
 # A filling: (length, how many of it) from the largest length down, and how many sequences get it.
 Filling = tuple[tuple[tuple[int, int], ...], int]
 
@@ -60,7 +63,7 @@ def _completions(lengths: list[int], counts: np.ndarray, room: int, at: int = 0)
         yield ()
 
 
-def _undominated(counts: np.ndarray, capacity: int, tried: int, width: int) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
+def _undominated(counts: np.ndarray, capacity: int, tried: int | None, width: int | None, exact: bool) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
     """(waste, filling) around the largest piece left, least waste first.
 
     A filling is dominated if a larger piece could take the place of one of its
@@ -81,19 +84,21 @@ def _undominated(counts: np.ndarray, capacity: int, tried: int, width: int) -> l
             continue
         used[first] = used.get(first, 0) + 1
         found.append((waste, tuple(sorted(used.items(), reverse=True))))
-        if not waste:
+        if not waste and not exact:
             break
     return sorted(found, key=lambda f: f[0])[:width]
 
 
-def fill_sequences(counts: np.ndarray, capacity: int, effort: int = 2000, tried: int = 200, width: int = 3) -> list[Filling]:
+def fill_sequences(counts: np.ndarray, capacity: int, effort: int = 2000, tried: int = 200, width: int = 3,
+                   exact: bool = False) -> list[Filling]:
     """Fillings that use up ``counts[length]`` pieces of each length in few sequences.
 
     The first descent takes the best-fitting filling each time and gives the
     first solution.  The search then goes back to the latest choices, and leaves
     every branch whose waste rules out fewer sequences.  It ends at the lower
     bound or after ``effort`` further steps; ``tried`` fillings are looked at in
-    a step and ``width`` are kept as branches.
+    a step and ``width`` are kept as branches.  With ``exact`` none of these
+    limits counts, and one sequence is filled at a time: the result has the fewest sequences possible, but may take very long.
     """
     total = int((counts * np.arange(capacity + 1)).sum())
     if not total:
@@ -102,7 +107,7 @@ def fill_sequences(counts: np.ndarray, capacity: int, effort: int = 2000, tried:
     best: list[Filling] = []
     fewest = None
     stack: list[tuple[np.ndarray, tuple | None, int, int]] = [(counts.astype(np.int64), None, 0, 0)]
-    while stack and (fewest is None or fewest > bound and effort > 0):
+    while stack and (fewest is None or fewest > bound and (exact or effort > 0)):
         left, path, used, waste = stack.pop()
         effort -= fewest is not None
         if fewest is not None and total + waste > (fewest - 1) * capacity:
@@ -113,9 +118,9 @@ def fill_sequences(counts: np.ndarray, capacity: int, effort: int = 2000, tried:
                 path, filling = path
                 best.append(filling)
             continue
-        options = _undominated(left, capacity, tried, width)
+        options = _undominated(left, capacity, *((None, None) if exact else (tried, width)), exact)
         for lost, filling in reversed(options):
-            copies = min(int(left[length]) // number for length, number in filling)
+            copies = 1 if exact else min(int(left[length]) // number for length, number in filling)
             rest = left.copy()
             for length, number in filling:
                 rest[length] -= copies * number
@@ -149,7 +154,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | No
         bpe = Bpe(definition.value)
         for texts in batches:
             cuts, rows = [0], []
-            for part in text_slices(texts):
+            for part in text_slices(texts, _SLICE_BYTES):
                 ids = bpe.encode(part)
                 flat, ends = ids.flatten().to_numpy().astype("<u4"), ids.offsets.to_numpy()
                 ending = np.array([END_OF_DOCUMENT], dtype="<u4")
@@ -165,19 +170,20 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | No
     return docs.select("doc_id", F.posexplode(pieces("text")).alias("piece", "p")).select("doc_id", "piece", "p.*")
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = None) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = None, exact: bool = False) -> DataFrame:
     """One row for each token piece of ``docs`` (doc_id, text), with its sequence_id and its offset there.
 
     Every row is packed, also repeated ones; a null or empty text is the single
     id 0.  An empty table gives an empty result, and other columns are ignored.
-    The driver sees only the number of pieces of each length.
+    The driver sees only the number of pieces of each length.  With ``exact`` the search
+    goes on until no fewer sequences are possible, instead of for a while.
     """
     spark = docs.sparkSession
     pieces = materialize(token_pieces(docs, capacity, vocabulary))
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for length, number in pieces.groupBy("length").count().collect():
         counts[length] = number
-    places = spark.sparkContext.broadcast(_places(fill_sequences(counts, capacity)))
+    places = spark.sparkContext.broadcast(_places(fill_sequences(counts, capacity, exact=exact)))
 
     # Pieces of a length are numbered in lots, as one length may hold a large part of all pieces.
     lots = 4 * shuffle_partitions(spark)

@@ -24,6 +24,8 @@ MAX_BITS = 4
 HASH_SEED = 42
 # Hashes whose bits are counted at once, which bounds the memory for very long texts.
 _COUNTED_AT_ONCE = 1 << 15
+# Links that a task holds to leave out repeated ones.
+_GATHERED_LINKS = 1 << 20
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -57,25 +59,44 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return docs.select("doc_id", simhash("text").alias("fp"))
 
 
+def _spanning_links(keys: np.ndarray, fps: np.ndarray, max_bits: int) -> np.ndarray:
+    """Near pairs (a, b) that connect, within each key, all fingerprints that any near pairs connect.
+
+    Rows are sorted by key and fingerprint.  A group of n connected fingerprints gives n - 1 pairs.
+    """
+    root, step, chosen = np.arange(len(keys)), 1, [np.empty((0, 2), dtype=np.int64)]
+    while step < len(keys) and (same := keys[step:] == keys[:-step]).any():
+        i = np.flatnonzero(same)
+        i = i[(root[i] != root[i + step]) & (np.bitwise_count(fps[i] ^ fps[i + step]) <= max_bits)]
+        while len(i):
+            # one pair for each tree that joins another with a smaller root, until every pair is in one tree
+            low, high = np.minimum(root[i], root[i + step]), np.maximum(root[i], root[i + step])
+            joined, first = np.unique(high, return_index=True)
+            root[joined] = low[first]
+            while ((further := root[root]) != root).any():
+                root = further
+            chosen.append(np.column_stack([i[first], i[first] + step]))
+            i = i[root[i] != root[i + step]]
+        step += 1
+    return fps[np.concatenate(chosen)].view(np.int64)
+
+
 def _near_in_runs(batches: Iterator[pa.RecordBatch], max_bits: int, crowded: int) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) between fingerprints that share a key; rows arrive sorted by key.
+    """Links (a, b) that connect near fingerprints which share a key; rows arrive sorted by key.
 
     A key with more than ``crowded`` fingerprints isn't compared: its
-    fingerprints come out as (fp, null).
+    fingerprints come out as (fp, null).  Fingerprints meet in many keys, so links are
+    gathered and each is given once for so many.
     """
     held = np.empty((0, 2), dtype=np.int64)
     seen_crowd = False
+    gathered: list[np.ndarray] = []
 
-    def links(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        keys, fps = rows[:, 0], rows[:, 1].view(np.uint64)
-        step = 1
-        while step < len(keys) and (same := keys[step:] == keys[:-step]).any():
-            i = np.flatnonzero(same)
-            i = i[np.bitwise_count(fps[i] ^ fps[i + step]) <= max_bits]
-            if len(i):
-                yield pa.RecordBatch.from_arrays([pa.array(fps[i].view(np.int64)), pa.array(fps[i + step].view(np.int64))],
-                                                 names=["a", "b"])
-            step += 1
+    def given() -> Iterator[pa.RecordBatch]:
+        if gathered:
+            pairs = np.unique(np.concatenate(gathered), axis=0)
+            gathered.clear()
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     def finished(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         if not len(rows):
@@ -85,7 +106,12 @@ def _near_in_runs(batches: Iterator[pa.RecordBatch], max_bits: int, crowded: int
         of_row = np.repeat(sizes, sizes)
         if (many := rows[of_row > crowded, 1]).size:
             yield pa.RecordBatch.from_arrays([pa.array(many), pa.nulls(len(many), pa.int64())], names=["a", "b"])
-        yield from links(rows[(of_row > 1) & (of_row <= crowded)])
+        few = rows[(of_row > 1) & (of_row <= crowded)]
+        few = few[np.lexsort((few[:, 1], few[:, 0]))]
+        if len(found := _spanning_links(few[:, 0], few[:, 1].view(np.uint64), max_bits)):
+            gathered.append(found)
+        if sum(map(len, gathered)) > _GATHERED_LINKS:
+            yield from given()
 
     for batch in batches:
         rows = np.column_stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
@@ -106,6 +132,7 @@ def _near_in_runs(batches: Iterator[pa.RecordBatch], max_bits: int, crowded: int
             open_run, seen_crowd = open_run[:1], True
         held = open_run
     yield from _crowd(held) if seen_crowd else finished(held)
+    yield from given()
 
 
 def _crowd(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -179,7 +206,7 @@ def near_links(fps: DataFrame, max_bits: int = MAX_BITS, blocks: int = 3, crowde
     """Links (a, b) that connect all fingerprints at most ``max_bits`` apart.
 
     ``fps`` has distinct fingerprints in ``fp``.  Fingerprints that share a
-    variant are compared bit by bit.  Where more than ``crowded`` share one,
+    variant are compared bit by bit, and a group of near ones gives a link fewer than it has members.  Where more than ``crowded`` share one,
     comparing them all would grow with the square of their number, so these are
     hashed again by their plain balls: members of one plain ball are near enough
     by construction, and each is linked to the first of them.

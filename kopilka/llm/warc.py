@@ -93,11 +93,13 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     alone, so pages travel by their ids and not by a payload that many share.
     """
     payload = F.coalesce("html", F.lit(""))
-    digests = materialize(pages.select("page_id", F.sha1(payload.cast("binary")).alias("sha1"), F.octet_length(payload).alias("size")))
+    marked = pages.select("page_id", "url", "html", F.sha1(payload.cast("binary")).alias("sha1"), F.octet_length(payload).alias("size"))
+    digests = materialize(marked.select("page_id", "sha1", "size"))
     shared = materialize(digests.groupBy("sha1", "size").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
                          .where("least < refers_to").drop("least"))
-    revisits = digests.join(shared, ["sha1", "size"]).where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    return pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    revisits = digests.join(shared, ["sha1", "size"]).where("page_id < refers_to").distinct()
+    # by payload too, as a page_id may come with several
+    return marked.join(revisits, ["page_id", "sha1", "size"], "left").select("page_id", "url", "html", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:

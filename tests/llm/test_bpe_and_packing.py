@@ -88,6 +88,14 @@ def test_small_packings_are_optimal(seed):
     assert sum(c for _, c in found) == _fewest(lengths, 20)
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_exact_packings_need_the_fewest_sequences(seed):
+    rng = np.random.default_rng(200 + seed)
+    lengths = sorted(rng.choice([4, 5, 6, 7, 9, 11], 11).tolist(), reverse=True)
+    found = fill_sequences(np.bincount(lengths, minlength=24), 23, effort=0, tried=1, width=1, exact=True)
+    assert sum(c for _, c in found) == _fewest(lengths, 23)
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     rows = [(1, "word " * 5000, 0), (2, None, 1), (3, "", 1), (4, "short text", 1), (4, "short text", 1)]
     rows += [(10 + i, "some more words " * (i % 90), i) for i in range(300)]

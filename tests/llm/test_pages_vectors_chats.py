@@ -29,6 +29,13 @@ def test_archives_read_back(spark):
     assert warc.read_archives(empty, folder).collect() == []
 
 
+def test_pages_with_one_id_keep_their_payloads(spark):
+    pages = spark.createDataFrame([(5, "a", "first"), (5, "b", "second"), (9, "c", "first"), (9, "c", "first")], "page_id long, url string, html string")
+    found = warc.with_revisits(pages).collect()
+    assert sorted((r.page_id, r.html, r.refers_to) for r in found if r.page_id == 5) == [(5, "first", 9), (5, "second", None)]
+    assert [r.refers_to for r in found if r.page_id == 9] == [None, None]
+
+
 def test_archive_has_a_dictionary_and_single_frames():
     records = [warc.warc_record(k, None, f"{'<p>some text</p>' * 20}{k * k}".encode(), None, "2024-01-01T00:00:00Z") for k in range(2000)]
     data = warc.archive(records)
@@ -55,6 +62,12 @@ def test_rules_and_reputation(spark):
     assert url_reputation.judge_urls(pages.where("false"), outcomes).collect() == []
 
 
+def test_repeated_vector_ids_give_a_row_each(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0]), (3, None), (3, None), (4, [0.0, 0.0]), (4, [None, 1.0])]
+    found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True)] * 3 + [(2, 1, 1, False)] + [(3, 0, 3, True)] * 2 + [(4, 0, 4, True)] * 2
+
+
 def test_vector_groups_match_a_full_comparison(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(500, 16))
@@ -104,6 +117,16 @@ def test_a_formatted_turn_reads_back(role, text):
     assert formatted.count("<|") == 2
 
 
+def test_known_fields_beside_a_list_are_read():
+    # made-up records
+    layouts = chat._by_fingerprint()
+    messages = [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Yes"}]
+    assert chat.record_turns({"prompt": "Hi", "messages": messages}, layouts) == [("user", "Hi"), ("assistant", "Yes")]
+    spoken = {"system": "Be kind", "conversations": [{"from": "human", "value": "Hi"}], "id": 3}
+    assert chat.record_turns(spoken, layouts) == [("system", "Be kind"), ("user", "Hi")]
+    assert chat.record_turns({"prompt": "Hi", "conversations": spoken["conversations"], "answer": "no"}, layouts) is None
+
+
 def test_layouts_become_the_same_turns(spark):
     turns = [("user", "Hi " + MARKS), ("assistant", MARKS)]
     a, b = turns[0][1], turns[1][1]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from kopilka.llm.simhash import fingerprint, near_duplicates, near_links
+from kopilka.llm.simhash import _spanning_links, fingerprint, near_duplicates, near_links
 
 DOCS = "doc_id long, text string, fp string"  # fp: a further column with a clashing name
 
@@ -61,6 +61,14 @@ def test_links_connect_what_a_full_comparison_connects(spark, crowded):
     assert len({find(f) for f in fps}) == len(set(want.values()))
 
 
+def test_a_group_gives_a_link_fewer_than_its_members():
+    fps = np.sort(np.array([1 << b for b in range(60)] * 2, dtype=np.uint64))
+    keys = np.arange(120) % 2
+    order = np.lexsort((fps, keys))
+    links = _spanning_links(keys[order], fps[order], 4)
+    assert len(links) == 2 * 59 and len({x for pair in links.tolist() for x in pair}) == 60
+
+
 def test_groups_of_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(300))
     rows = [(5, text, "x"), (3, text.upper(), None), (9, text + " more", "x"), (7, None, None), (1, "", "x"), (8, "other words", "x"),
