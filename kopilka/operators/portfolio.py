@@ -419,7 +419,7 @@ def money_weighted_return(ledger: DataFrame, factors: DataFrame, daily: DataFram
     the visible portfolio value plus converted cash at ``as_of``.  Flows are
     summed per day before the solver runs, so each solver group holds at most
     one row per calendar day plus the terminal flow.  An account with a flow
-    that lacks a day or can't be converted has no rate.
+    that lacks a day or can't be converted has no rate, and neither has one whose visible holdings have no value.
     """
     small = factor_rows(as_of) <= BROADCAST_ROW_LIMIT
     report_day = as_of
@@ -434,13 +434,14 @@ def money_weighted_return(ledger: DataFrame, factors: DataFrame, daily: DataFram
     day_flows = (moves.groupBy("account_id", F.col("target").alias("currency"), "date")
                  .agg(F.sum("flow").alias("flow"), F.count(F.when(F.col("flow").isNull(), 1)).alias("nulls")))
     value = (portfolio_value_daily(daily).where(F.col("date") == as_of)
-             .select("account_id", "currency", F.col("current_value").alias("value")))
+             .select("account_id", "currency", F.struct("current_value").alias("held")))
     cash = cash_total_converted(ledger, factors, report_day, targets).select("account_id", "currency",
                                                                           F.col("total").alias("cash"))
     accounts = day_flows.select("account_id", "currency").distinct()
     terminal = (accounts.join(value, ["account_id", "currency"], "left").join(cash, ["account_id", "currency"], "left")
                 .select("account_id", "currency", as_of.alias("date"),
-                        (F.coalesce("value", F.lit(0.0)) + F.coalesce("cash", F.lit(0.0))).alias("flow"),
+                        (F.when(F.col("held").isNull(), 0.0).otherwise(F.col("held.current_value"))
+                         + F.coalesce("cash", F.lit(0.0))).alias("flow"),
                         F.lit(0).cast("bigint").alias("nulls")))
     allflows = day_flows.unionByName(terminal).withColumn("day", F.unix_date("date").cast("double"))
     return (allflows.select("account_id", "currency", "day", "flow", "nulls")

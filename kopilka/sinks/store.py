@@ -6,6 +6,9 @@ key columns, so the source is never computed twice), and only a version
 that passed gets the ``_PUBLISHED`` marker.  Readers take the newest marked
 version, so a failed, interrupted or rejected write is never seen and the
 previous version stays current.  Published versions are never modified.
+
+A table that grows by appending has versions that only name folders: the marker
+then lists those that make up the table, and no row is written twice.
 """
 
 from __future__ import annotations
@@ -70,7 +73,39 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*self._folders(path))
+
+    def _folders(self, path: str) -> list[str]:
+        """The folders listed in a version's marker, or the version's own."""
+        fs, marker, _ = _fs(self.spark, f"{path}/{MARKER}")
+        size = fs.getFileStatus(marker).getLen()
+        if not size:
+            return [path]
+        stream = fs.open(marker)
+        try:
+            return bytes(stream.readNBytes(size)).decode("utf-8").splitlines()
+        finally:
+            stream.close()
+
+    def publish_folders(self, folders: Sequence[str], name: str, key: Sequence[str]) -> DataFrame:
+        """Make the rows of complete ``folders`` the current version of ``name``, without copying them."""
+        rows = self.spark.read.parquet(*folders)
+        self._check_key(rows, name, key)
+        fs, marker, _ = _fs(self.spark, f"{self._new_version(name)}/{MARKER}")
+        stream = fs.create(marker, False)
+        stream.write(bytearray("\n".join(folders).encode("utf-8")))
+        stream.close()
+        return rows
+
+    def _new_version(self, name: str) -> str:
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        return f"{self._table_dir(name)}/version-{stamp}-{uuid.uuid4().hex[:8]}"
+
+    @staticmethod
+    def _check_key(rows: DataFrame, name: str, key: Sequence[str]) -> None:
+        bad = key_violations(rows.select(*key), list(key)).limit(20).collect()
+        if bad:
+            raise KeyViolation(name, list(key), bad)
 
     def publish(self, df: DataFrame, name: str, key: Sequence[str] | None = None,
                 partition_by: Sequence[str] | None = None,
@@ -80,17 +115,14 @@ class TableStore:
         With ``key``, the version is refused (``KeyViolation``) when a key is
         NULL or repeated; it then stays unpublished and invisible to readers.
         """
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        path = f"{self._table_dir(name)}/version-{stamp}-{uuid.uuid4().hex[:8]}"
+        path = self._new_version(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         written = self.spark.read.parquet(path)
         if key:
-            bad = key_violations(written.select(*key), list(key)).limit(20).collect()
-            if bad:
-                raise KeyViolation(name, list(key), bad)
+            self._check_key(written, name, key)
         for check in checks:
             check(written)
         fs, hpath, jvm = _fs(self.spark, path)

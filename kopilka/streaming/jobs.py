@@ -53,15 +53,20 @@ def _latest_per_key(df: DataFrame, key: list[str]) -> DataFrame:
 
 def statement_stream_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed rows of every landed statement file, appended exactly once per file and published as ``transactions``."""
+    """Typed rows of every landed statement file, appended exactly once per file to the table ``transactions``.
+
+    The table takes each batch's folder as it is, so a run writes only the rows of new files.
+    """
     prepare(spark)
     store = store_for(spark, data_dir, store)
     out, ckpt = _paths(store, "statement_stream_ingest")
     sink = BatchSink(spark, out)
     stream = stream_table(spark, data_dir, "statement_files", max_files_per_trigger)
     _run(stream, sink, ckpt, transform=S.transactions)
-    schema = S.transactions(landed(spark, data_dir, "statement_files").limit(0)).schema
-    return store.publish_and_read(sink.read(schema).drop("_batch"), "transactions", key=["path", "line_no"])
+    key = ["path", "line_no"]
+    if batches := sink.batches():
+        return store.publish_folders([path for _, path in batches], "transactions", key)
+    return store.publish_and_read(S.transactions(landed(spark, data_dir, "statement_files").limit(0)), "transactions", key=key)
 
 
 def ledger_stream_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None,
@@ -157,7 +162,7 @@ def performance_stream_refresh(spark: SparkSession, data_dir: str, as_of=None,
     base = f"{store.root}/_streams/performance_stream_refresh"
     rows_sink, progress_sink = BatchSink(spark, f"{base}/rows"), BatchSink(spark, f"{base}/progress")
     accounts_sink = BatchSink(spark, f"{base}/accounts")  # whose rows each refresh replaced, also by none
-    progress_schema = "refresh bigint, ledger_batch bigint, price_batch bigint, bond_pages bigint, as_of string"
+    progress_schema = "refresh bigint, ledger_batch bigint, price_batch bigint, pages string, as_of string"
     progress = progress_sink.read(spark.createDataFrame([], progress_schema).schema)
     done = {r["refresh"]: r for r in progress.collect()}
     committed = {b for b, _ in rows_sink.batches()} & set(done)
@@ -169,9 +174,11 @@ def performance_stream_refresh(spark: SparkSession, data_dir: str, as_of=None,
     top_ledger = max(ledger_batches, default=-1)
     top_price = max(price_batches, default=-1)
     pages = landed(spark, data_dir, "bond_pages")
-    page_mark = pages.agg(F.coalesce(F.bit_xor(F.xxhash64("bond", "fetched_at", "html")), F.lit(0))).first()[0]
+    # a sum, so that two copies of a page don't cancel out
+    page_mark = "{} pages, {}".format(*pages.agg(
+        F.count("*"), F.sum(F.xxhash64("bond", "fetched_at", "html").cast("decimal(38,0)"))).first())
     # another report date or other coupon schedules change the rows of every account
-    all_anew = last is None or last["as_of"] != str(as_of) or last["bond_pages"] != page_mark
+    all_anew = last is None or last["as_of"] != str(as_of) or last["pages"] != page_mark
 
     def write_refresh(rows: DataFrame, accounts: DataFrame) -> int:
         # A refresh id is never reused: rows written by a refresh that stopped

@@ -101,6 +101,15 @@ def test_a_series_without_currency_has_one_row_a_day(spark):
     assert days and {r["count"] for r in days} == {31}
 
 
+def test_a_holding_without_a_price_leaves_no_rate(spark):
+    day, as_of = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
+    rows = [(account, 10 * account, "MONEY", None, day, "BUY", "M", Decimal(100), Decimal(1), Decimal(0), None, "RUB") for account in (1, 2)]
+    rows.append((1, 3, "AAA", "AAA", day, "BUY", "S", Decimal(10), Decimal(1), Decimal(0), None, "RUB"))
+    moves, factors, daily = _daily(spark, rows, as_of)
+    got = {(r.account_id, r.currency): r.annual_rate for r in portfolio.money_weighted_return(moves, factors, daily, as_of).collect()}
+    assert got[1, "RUB"] is None and got[2, "RUB"] == pytest.approx(0, abs=1e-9)
+
+
 def test_undated_deposits_leave_no_rate(spark):
     def deposit(account, i, day):
         return (account, i, "MONEY", None, day, "BUY", "M", Decimal(100), Decimal(1), Decimal(0), None, "RUB")

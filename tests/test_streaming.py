@@ -61,6 +61,17 @@ def test_two_waves_with_restart_equal_batch(spark, landing, job, batch, tables):
     _same(again, expected)
 
 
+def test_statement_batches_are_appended_without_copies(spark, landing):
+    src, dst = landing
+    store = TableStore(spark, tempfile.mkdtemp(prefix="kopilka-store-"))
+    _land(spark, src, dst, "statement_files", 0)
+    first = set(jobs.statement_stream_ingest(spark, dst, store=store).inputFiles())
+    _land(spark, src, dst, "statement_files", 1)
+    both = jobs.statement_stream_ingest(spark, dst, store=store)
+    assert first < set(both.inputFiles()) == set(store.read("transactions").inputFiles())
+    _same(store.read("transactions"), both)
+
+
 def test_performance_stream_matches_batch(spark, landing):
     src, dst = landing
     for t in ("ledger_exports", "candle_responses", "bond_pages"):
