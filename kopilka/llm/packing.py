@@ -25,7 +25,7 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 0
 
 # Texts are encoded in slices of about this many bytes: packing often follows other work that left its workers large.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 8 << 20
 
 # A filling: (length, how many of it) from the largest length down, and how many sequences get it.
 Filling = tuple[tuple[tuple[int, int], ...], int]
