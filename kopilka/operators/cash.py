@@ -40,12 +40,12 @@ def cash_balances(ledger: DataFrame) -> DataFrame:
             .agg(F.sum(cash_effect()).cast("decimal(38,6)").alias("value")))
 
 
-def cash_balance_history(ledger: DataFrame, as_of) -> DataFrame:
-    """Running cash balance per account, currency and day, through ``as_of``.
+def balance_spans(ledger: DataFrame, as_of) -> DataFrame:
+    """Stretches of days (``date`` to ``until``) with one cash balance, per account and currency, through ``as_of``.
 
     Effects are summed per day first, then a running sum over the days that
-    changed runs per (account, currency); every quiet day in between copies
-    the balance of the last change.  The window holds at most one row per
+    changed runs per (account, currency).  The spans of a currency follow one
+    another without gaps from the account's first day on.  The window holds at most one row per
     calendar day, however many rows an account has.
     """
     as_of = F.lit(as_of).cast("date")
@@ -65,11 +65,36 @@ def cash_balance_history(ledger: DataFrame, as_of) -> DataFrame:
                       F.lit(None).cast("decimal(38,6)").alias("balance"),
                       F.least(F.date_sub(F.coalesce("first", F.date_add(as_of, 1)), 1), as_of).alias("until"))
               .where(F.col("until") >= F.col("date")))
-    segments = changes.select("account_id", "currency", "date",
+    return changes.select("account_id", "currency", "date",
                               F.col("balance").cast("decimal(38,6)").alias("balance"), "until") \
         .unionByName(before)
-    return segments.select("account_id", "currency",
-                           F.explode(F.sequence("date", "until")).alias("date"), "balance")
+
+
+def cash_balance_history(ledger: DataFrame, as_of) -> DataFrame:
+    """Running cash balance per account, currency and day, through ``as_of``.
+
+    A quiet day has the balance of the last change before it.
+    """
+    return balance_spans(ledger, as_of).select(
+        "account_id", "currency", F.explode(F.sequence("date", "until")).alias("date"), "balance")
+
+
+def low_balances(ledger: DataFrame, as_of, limit, days: int) -> DataFrame:
+    """Unbroken stretches of at least ``days`` days on which a cash balance is below ``limit``.
+
+    ``alert_date`` is the day on which a stretch gets that long, and ``back_on`` the day after
+    it, NULL while it lasts.  An unknown balance is not below the limit.
+    """
+    in_time = Window.partitionBy("account_id", "currency").orderBy("date")
+    low = F.coalesce(F.col("balance") < F.lit(limit), F.lit(False))
+    spans = balance_spans(ledger, as_of).withColumn("low", low)
+    stretches = (spans.withColumn("stretch", F.count(F.when(~F.col("low"), 1)).over(in_time)).where("low")
+                 .groupBy("account_id", "currency", "stretch")
+                 .agg(F.min("date").alias("below_since"), F.max("until").alias("until"), F.min("balance").alias("lowest"))
+                 .where(F.datediff("until", "below_since") + 1 >= days))
+    back_on = F.when(F.col("until") < F.lit(as_of).cast("date"), F.date_add("until", 1))
+    return stretches.select("account_id", "currency", "below_since", F.date_add("below_since", days - 1).alias("alert_date"),
+                            back_on.alias("back_on"), "lowest")
 
 
 def dividend_income(ledger: DataFrame) -> DataFrame:

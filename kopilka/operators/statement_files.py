@@ -70,6 +70,14 @@ def late_rows(transactions: DataFrame) -> DataFrame:
 
 
 
+def counting_balances(balances: DataFrame) -> DataFrame:
+    """(account_id, card, month, b): of several balance lines of a card's month, the latest one received."""
+    account = F.regexp_extract("account", "^acc-([0-9]+)$", 1).try_cast("bigint")
+    return (balances.withColumn("account_id", account).where(F.col("account_id").isNotNull())
+            .groupBy("account_id", "card", "month")
+            .agg(F.max_by(F.struct("opening", "closing"), F.struct("received_at", "balance_id")).alias("b")))
+
+
 def balance_check(files: DataFrame, balances: DataFrame) -> DataFrame:
     """Whether each card's payments of a month lead from the opening to the closing balance.
 
@@ -89,9 +97,6 @@ def balance_check(files: DataFrame, balances: DataFrame) -> DataFrame:
                   .join(sums, "path", "left").groupBy(*key)
                   .agg(F.coalesce(F.sum("paid").cast("decimal(28,6)"), none).alias("paid"),
                        F.coalesce(F.sum("unreadable"), F.lit(0)).cast("bigint").alias("unreadable")))
-    account = F.regexp_extract("account", "^acc-([0-9]+)$", 1).try_cast("bigint")
-    lines = (balances.withColumn("account_id", account).where(F.col("account_id").isNotNull())
-             .groupBy(*key).agg(F.max_by(F.struct("opening", "closing"), F.struct("received_at", "balance_id")).alias("b")))
-    return statements.join(lines, key, "full").select(
+    return statements.join(counting_balances(balances), key, "full").select(
         *key, F.col("b.opening").alias("opening"), "paid", F.col("b.closing").alias("closing"),
         (F.col("b.opening") + F.col("paid") - F.col("b.closing")).cast("decimal(28,6)").alias("difference"), "unreadable")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from kopilka.functions.parsing import utc_date
 from kopilka.operators.cash import cash_balance_history
 from kopilka.operators.fx import BROADCAST_ROW_LIMIT, convert_on_day, factor_rows, with_day_factor
 from kopilka.operators.portfolio import REPORT_CURRENCIES
+from kopilka.operators.prices import daily_last_close
 from kopilka.operators.timeseries import as_date, day_spine
 
 
@@ -96,3 +101,64 @@ def drawdowns(growth: DataFrame, min_depth: float) -> DataFrame:
                  F.max("peak").alias("highest"))
             .select("account_id", "currency", "peak_date", "trough_date", "recovered_on", depth.alias("depth"))
             .where(F.col("depth") >= min_depth))
+
+
+def month_end_statements(balances: DataFrame, worth: DataFrame, spending: DataFrame, last_month, currency: str = "RUB") -> DataFrame:
+    """What each account holder owns at the end of every month, with the month's income and expenses.
+
+    ``balances`` has the counting balance of each card and month (``counting_balances``), ``worth`` the brokerage
+    wealth per month (account_id, month, held.worth) in ``currency`` and ``spending`` is ``monthly_income_spend``.  A card keeps its
+    last known closing balance in months without one.  Unknown brokerage wealth leaves the sum unknown.
+    """
+    key, last = ["account_id", "month"], as_date(last_month)
+    by_card = Window.partitionBy("account_id", "card").orderBy("month")
+    so_far = Window.partitionBy("account_id").orderBy("month")
+    closing = F.col("b.closing")
+    moved = (balances.where(closing.isNotNull()).select(*key, (closing - F.coalesce(F.lag(closing).over(by_card), F.lit(0))).alias("moved"))
+             .groupBy(*key).agg(F.sum("moved").alias("moved")))
+    known = balances.select(*key).unionByName(worth.select(*key)).unionByName(spending.select(*key))
+    months = (known.where((F.col("month") <= last) & F.col("account_id").isNotNull()).groupBy("account_id").agg(F.min("month").alias("first"))
+              .select("account_id", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month")))
+    none = F.lit(0).cast("decimal(28,6)")
+    rows = (months.join(moved, key, "left").join(worth, key, "left").join(spending, key, "left")
+            .withColumn("cards", F.coalesce(F.sum("moved").over(so_far).cast("decimal(28,6)"), none))
+            .withColumn("brokerage", F.when(F.col("held").isNull(), F.lit(0.0)).otherwise(F.col("held.worth")))
+            .withColumn("wealth", F.col("cards").cast("double") + F.col("brokerage")))
+    return rows.select(*key, "cards", "brokerage", "wealth", (F.col("wealth") - F.lag("wealth").over(so_far)).alias("change"),
+                       F.coalesce("income", none).alias("income"), F.coalesce("expenses", none).alias("expenses"))
+
+
+def value_at_risk(daily: DataFrame, prices: DataFrame, factors: DataFrame, as_of, days: int, tail: float,
+                  targets=REPORT_CURRENCIES) -> DataFrame:
+    """Loss of each account's present holdings that only the worst ``tail`` percent of past days exceed.
+
+    ``daily`` has the daily performance rows of ``as_of``.  The holdings are revalued by the price moves,
+    rates included, of each of the last ``days`` days with prices.  A holding without a price on a day or on
+    the one before does not move.  ``expected_shortfall`` is the mean loss of those worst days.
+    """
+    day = utc_date("time")
+    dates = [r.day for r in prices.select(day.alias("day")).where(F.col("day") <= as_date(as_of)).distinct()
+             .orderBy(F.desc("day")).limit(days + 1).collect()]
+    scenarios = max(len(dates) - 1, 0)
+    worst = math.ceil(scenarios * Fraction(str(tail)) / 100)
+    series, account = ["ticker", "original_currency", "currency"], ["account_id", "currency"]
+    held = daily.where((F.col("date") == as_date(as_of)) & F.col("currency").isin(*targets) & (F.col("quantity") > 0)
+                       & F.col("current_value").isNotNull())
+    closes = daily_last_close(prices, as_of, only_days=dates).join(held.select(*series).distinct(), "ticker")
+    priced = with_day_factor(closes, factors, "original_currency", "currency", "date", broadcast=factor_rows(as_of) <= BROADCAST_ROW_LIMIT)
+    price = convert_on_day(F.col("close"), F.col("original_currency"), F.col("currency"), F.col("factor"))
+    moves = (priced.withColumn("price", price)
+             .withColumn("before", F.lag("price").over(Window.partitionBy(*series).orderBy("date")))
+             .select(*series, "date", F.when(F.col("before") != 0, F.col("price") / F.col("before") - 1).alias("move"))
+             .where(F.col("move").isNotNull()))
+    gains = (held.join(moves, series).groupBy(*account, moves["date"]).agg(F.sum(F.col("current_value") * F.col("move")).alias("gain"))
+             .groupBy(*account).agg(F.collect_list("gain").alias("gains")))
+    known = F.coalesce("gains", F.array().cast("array<double>"))
+    ranked = F.array_sort(F.concat(known, F.array_repeat(F.lit(0.0), F.lit(scenarios) - F.size(known))))
+    losses = F.transform(F.slice(ranked, 1, worst), lambda gain: F.lit(0.0) - gain)
+    unknown = F.lit(None).cast("double")
+    mean = F.aggregate("losses", F.lit(0.0), lambda total, loss: total + loss) / F.lit(float(worst))
+    return (held.groupBy(*account).agg(F.sum("current_value").alias("value")).join(gains, account, "left").withColumn("losses", losses)
+            .select(*account, "value", F.lit(scenarios).alias("scenarios"),
+                    (F.element_at("losses", worst) if worst else unknown).alias("value_at_risk"),
+                    (mean if worst else unknown).alias("expected_shortfall")))

@@ -18,6 +18,8 @@ from kopilka.operators import lots as LO
 from kopilka.operators import portfolio as PF
 from kopilka.operators import prices as PR
 from kopilka.operators import wealth as WE
+from kopilka.operators.statement_files import counting_balances
+from kopilka.plans.bank import monthly_income_spend
 from kopilka.plans.common import DEFAULT_AS_OF, landed, materialize, materialize_many, store_for
 from kopilka.sinks.store import TableStore
 from kopilka.sources import bond_pages as BP
@@ -301,6 +303,24 @@ def drawdown_periods(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
     return WE.drawdowns(WE.daily_growth(net_worth_daily(spark, data_dir, as_of)), min_depth)
 
 
+def month_end_wealth(spark: SparkSession, data_dir: str, last_month: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """Monthly statement of each account holder in roubles: cards, brokerage, income and expenses."""
+    as_of = (last_month.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+    by_month = (net_worth_daily(spark, data_dir, as_of).where("currency = 'RUB'")
+                .groupBy("account_id", F.trunc("date", "month").alias("month"))
+                .agg(F.max_by(F.struct("worth"), "date").alias("held")))
+    balances = counting_balances(landed(spark, data_dir, "card_balances"))
+    return WE.month_end_statements(*materialize_many(balances, by_month, monthly_income_spend(spark, data_dir)), last_month)
+
+
+def value_at_risk(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 250, tail: float = 5) -> DataFrame:
+    """What each account's present holdings may lose in one day, by the price moves of the past ``days`` price days."""
+    ledger, prices, coupons, factors = _inputs(spark, data_dir, as_of)
+    factors = materialize(factors)
+    daily = materialize(PF.daily_performance(ledger, prices, coupons, factors, as_of, only_days=[as_of]))
+    return WE.value_at_risk(daily, prices, factors, as_of, days, tail)
+
+
 def ordered_reports(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                     store: TableStore | None = None) -> DataFrame:
     """Publish the daily, current and weekly reports in display order; returns each row's position in its report.

@@ -11,12 +11,14 @@ uninterrupted run, and equal to the batch job over the whole input.
 Merging by key uses Structured Streaming's own state store: a streaming
 ``groupBy(key).agg(max_by(...))`` in update mode emits, per batch, the new
 current row of every key the batch touched; reading the sink keeps, per
-key, the row of its latest batch.
+key, the row of its latest batch, and merges batches as they add up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kopilka.operators import grocery as G
 from kopilka.plans.common import landed, prepare, store_for
@@ -32,9 +34,12 @@ from kopilka.streaming.sink import BatchSink
 MOST_LIVE_REFRESHES = 20
 
 
-def _run(stream: DataFrame, sink: BatchSink, checkpoint: str, transform=None, output_mode: str = "append") -> None:
+def _run(stream: DataFrame, sink: BatchSink, checkpoint: str, transform=None, output_mode: str = "append",
+         after_batch: Callable[[], None] | None = None) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         sink.write(transform(batch) if transform else batch, batch_id)
+        if after_batch:
+            after_batch()
 
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -46,11 +51,6 @@ def _paths(store: TableStore, job: str) -> tuple[str, str]:
     return f"{base}/output", f"{base}/checkpoint"
 
 
-def _latest_per_key(df: DataFrame, key: list[str]) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(F.col("_batch").desc())
-    return df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "_batch")
-
-
 def statement_stream_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed rows of every landed statement file, appended exactly once per file to the table ``transactions``.
@@ -70,8 +70,11 @@ def statement_stream_ingest(spark: SparkSession, data_dir: str, store: TableStor
 
 
 def ledger_stream_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ledger kept current as exports arrive: newest version of each id wins."""
+                         max_files_per_trigger: int | None = None, after_batch: Callable[[], None] | None = None) -> DataFrame:
+    """The ledger kept current as exports arrive: newest version of each id wins.
+
+    ``after_batch`` is called once a batch of exports is stored, and again if a restart repeats the batch.
+    """
     prepare(spark)
     store = store_for(spark, data_dir, store)
     out, ckpt = _paths(store, "ledger_stream_upsert")
@@ -83,9 +86,9 @@ def ledger_stream_upsert(spark: SparkSession, data_dir: str, store: TableStore |
               .agg(F.max_by(body, order).alias("r"), F.max(order).alias("version")))
     flat = [F.col("r.account_id").alias("account_id"), F.col("id")] + \
         [F.col(f"r.{c}").alias(c) for c in L.LEDGER_COLUMNS if c not in ("account_id", "id")]
-    _run(merged, sink, ckpt, transform=lambda b: b.select(*flat), output_mode="update")
+    _run(merged, sink, ckpt, transform=lambda b: b.select(*flat), output_mode="update", after_batch=after_batch)
     schema = L.ledger(landed(spark, data_dir, "ledger_exports").limit(0)).schema
-    return _latest_per_key(sink.read(schema), ["id"]).select(*L.LEDGER_COLUMNS)
+    return sink.latest(schema, ["id"]).select(*L.LEDGER_COLUMNS)
 
 
 def price_stream_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None,
@@ -102,7 +105,7 @@ def price_stream_ingest(spark: SparkSession, data_dir: str, store: TableStore |
     flat = ["ticker", "k.o", "k.c", "k.h", "k.l", "k.v", "time", "k.interval"]
     _run(merged, sink, ckpt, transform=lambda b: b.select(*flat), output_mode="update")
     schema = C.prices(landed(spark, data_dir, "candle_responses").limit(0)).schema
-    return _latest_per_key(sink.read(schema), ["ticker", "time"]).select(*C.PRICE_COLUMNS)
+    return sink.latest(schema, ["ticker", "time"]).select(*C.PRICE_COLUMNS)
 
 
 def receipt_stream_load(spark: SparkSession, data_dir: str, store: TableStore | None = None,
