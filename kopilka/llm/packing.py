@@ -18,15 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from kopilka.llm.bpe import Bpe, load_vocabulary, text_slices
-from kopilka.llm.tables import corpus_table, shuffle_partitions
+from kopilka.llm.tables import BATCH_BYTES, bound_batches, corpus_table, shuffle_partitions
 from kopilka.plans.common import materialize
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 
-# Texts are encoded in slices of about this many bytes: packing often follows other work that left its workers large.
-_SLICE_BYTES = 8 << 20
-
 # A filling: (length, how many of it) from the largest length down, and how many sequences get it.
 Filling = tuple[tuple[tuple[int, int], ...], int]
 
@@ -147,6 +144,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | No
 
     A text's ids are followed by id 0.  Only rows with more ids than the capacity are cut.
     """
+    bound_batches(docs.sparkSession)
     definition = load_vocabulary(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("array<struct<start: long, length: long, ids_crc32: long>>")
@@ -154,7 +152,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | No
         bpe = Bpe(definition.value)
         for texts in batches:
             cuts, rows = [0], []
-            for part in text_slices(texts, _SLICE_BYTES):
+            for part in text_slices(texts, BATCH_BYTES):
                 ids = bpe.encode(part)
                 flat, ends = ids.flatten().to_numpy().astype("<u4"), ids.offsets.to_numpy()
                 ending = np.array([END_OF_DOCUMENT], dtype="<u4")

@@ -4,7 +4,8 @@ Each language's reference is how often character classes and common words occur
 in all its documents.  A document passes if its own two histograms are near one
 language's reference by Jensen-Shannon distance.  Short texts say little about
 frequencies, so each histogram counts only from a minimum length on.  A language
-with too few words for a reference has its documents judged by the base rules.
+with too few words for a reference has its documents judged by the base rules,
+and so has a text without a known language that is nearest to such a one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from kopilka.llm.bpe import text_slices
-from kopilka.llm.tables import corpus_table
+from kopilka.llm.tables import BATCH_BYTES, bound_batches, corpus_table
 from kopilka.plans.common import materialize
 
 # Character classes as RE2 patterns; what fits none of them is the last class.
@@ -30,6 +31,8 @@ EDGE_MARKS = ".,;:!?'\"()-"
 COMMON_SHARE = 0.002
 # A language needs so many words for a reference of its own; a common word then occurs ten times at least.
 LANGUAGE_WORDS = 5000
+# With so many it has a sketch, which only tells whether a text may be in that language.
+SKETCH_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,10 @@ class Limits:
 
 @dataclass(frozen=True)
 class References:
-    """Histograms of each language (rows): character classes, and common words with all others in the last column."""
+    """Histograms of each language (rows): character classes, and common words with all others in the last column.
+
+    The rows after those of ``langs`` are sketches of smaller languages.
+    """
 
     langs: list[str]
     words: list[str]
@@ -70,7 +76,7 @@ def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """(lang, kind, item, n): classes and words counted for each language and slice of a batch."""
     for batch in batches:
         at = 0
-        for texts in text_slices(batch.column("text")):
+        for texts in text_slices(batch.column("text"), BATCH_BYTES):
             langs = batch.column("lang").slice(at, len(texts)).dictionary_encode()
             at += len(texts)
             classes, (cuts, words) = _class_counts(texts), _bare_words(texts)
@@ -91,16 +97,19 @@ def language_references(docs: DataFrame) -> References:
     """References of the languages named in ``lang``, from the whole texts of ``docs`` (text, lang).
 
     Rows without text or language don't count, and languages with under
-    LANGUAGE_WORDS words get no reference, however large the others are.  The
-    driver gets only the common words, at most 500 for each language.
+    LANGUAGE_WORDS words get no reference, however large the others are, but a
+    sketch from SKETCH_WORDS on.  The driver gets only the common words, at most
+    500 for each language.
     """
+    bound_batches(docs.sparkSession)
     counted = materialize(docs.select("text", "lang").where("text is not null and lang is not null")
                           .mapInArrow(_language_counts, "lang string, kind string, item string, n long")
                           .where("item <> ''").groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
     totals = counted.where("kind = 'word'").groupBy("lang").agg(F.sum("n").alias("words"))
-    rows = (counted.join(F.broadcast(totals.where(F.col("words") >= LANGUAGE_WORDS)), "lang")
+    rows = (counted.join(F.broadcast(totals.where(F.col("words") >= SKETCH_WORDS)), "lang")
             .where((F.col("kind") == "class") | (F.col("n") >= COMMON_SHARE * F.col("words"))).collect())
-    langs = sorted({r.lang for r in rows})
+    sizes = {r.lang: r.words for r in rows}
+    langs = sorted(sizes, key=lambda lang: (sizes[lang] < LANGUAGE_WORDS, lang))
     words = sorted({r.item for r in rows if r.kind == "word"})
     line, column = ({x: k for k, x in enumerate(items)} for items in (langs, words))
     classes, common = np.zeros((len(langs), len(CHARACTER_CLASSES) + 1)), np.zeros((len(langs), len(words) + 1))
@@ -111,7 +120,7 @@ def language_references(docs: DataFrame) -> References:
             common[line[r.lang], column[r.item]] = r.n
             common[line[r.lang], -1] = r.words
     common[:, -1] -= common[:, :-1].sum(axis=1)
-    return References(langs, words, classes, common)
+    return References([lang for lang in langs if sizes[lang] >= LANGUAGE_WORDS], words, classes, common)
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -178,16 +187,19 @@ def _measured(texts: pa.Array, langs: pa.Array, refs: References, limits: Limits
     bins = pc.fill_null(pc.index_in(words.dictionary, value_set=pa.array(refs.words, pa.string())), len(refs.words))
     rows = np.repeat(np.arange(len(texts)), np.diff(cuts))
     class_distance = word_distance = np.zeros(len(texts))
-    if len(refs.classes):
+    if refs.langs:
         by_class = np.column_stack([jensen_shannon(classes, r) for r in refs.classes])
         by_word = _word_distances(rows, bins.to_numpy()[words.indices.to_numpy()], len(texts), refs.common)
         by_class[classes.sum(axis=1) < limits.class_characters] = 0
         by_word[n_words < limits.word_words] = 0
-        comparable = pc.or_(pc.is_null(langs), pc.is_in(langs, value_set=pa.array(refs.langs, pa.string())))
-        by_class[~comparable.to_numpy(zero_copy_only=False)] = by_word[~comparable.to_numpy(zero_copy_only=False)] = 0
         # the language whose limits the text meets best
-        nearest = np.argmin(np.maximum(by_class / limits.class_distance, by_word / limits.word_distance), axis=1)
-        class_distance, word_distance = (np.take_along_axis(x, nearest[:, None], 1)[:, 0] for x in (by_class, by_word))
+        excess = np.maximum(by_class / limits.class_distance, by_word / limits.word_distance)
+        nearest = np.argmin(excess[:, :len(refs.langs)], axis=1)[:, None]
+        in_small_language = excess.min(axis=1) < np.take_along_axis(excess, nearest, 1)[:, 0]
+        unlabelled, known = (x.to_numpy(zero_copy_only=False) for x in (
+            pc.is_null(langs), pc.is_in(langs, value_set=pa.array(refs.langs, pa.string()))))
+        judged = known | (unlabelled & ~in_small_language)
+        class_distance, word_distance = (np.where(judged, np.take_along_axis(x, nearest, 1)[:, 0], 0) for x in (by_class, by_word))
     kept = ~base_failed & (class_distance <= limits.class_distance) & (word_distance <= limits.word_distance)
     columns = [n_words, word_chars, n_symbols, dup_lines, repeat_words]
     return pa.StructArray.from_arrays(
@@ -203,14 +215,15 @@ def quality_verdict(text: str | Column, refs: References, limits: Limits = Limit
     than 50 words, or over half their words in repeated three-word windows, and
     are never kept.  A null text counts as empty.  Only the base rules decide on
     a text whose language ``lang`` has no reference, and its distances are 0.  A
-    text with a null ``lang``, or without one, is compared with all references.
+    text with a null ``lang``, or without one, is compared with all references,
+    unless it is nearer to the sketch of a language without one.
     """
 
     @F.arrow_udf(VERDICT)
     def verdict(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, langs in batches:
             parts, at = [], 0
-            for part in text_slices(pc.fill_null(texts, "")):
+            for part in text_slices(pc.fill_null(texts, ""), BATCH_BYTES):
                 parts.append(_measured(part, langs.slice(at, len(part)), refs, limits))
                 at += len(part)
             yield pa.concat_arrays(parts) if parts else _measured(pa.array([], pa.string()), pa.array([], pa.string()), refs, limits)

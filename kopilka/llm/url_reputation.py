@@ -9,6 +9,8 @@ lower bound of its posterior rate is above the limit, so few labels never block.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -16,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from kopilka.llm.tables import corpus_table
 from kopilka.plans.common import materialize
 
-# Public suffixes of two labels under which names are registered; any other suffix is a host's last label.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.jp", "ne.jp", "co.nz",
+# Common public suffixes of several labels under which names are registered; any other suffix is a host's last label.
+SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.jp", "ne.jp", "co.nz",
                       "com.br", "com.cn", "com.mx", "com.tr", "co.in", "co.kr", "co.za")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -51,11 +53,16 @@ def matching_rule(rules: tuple[Rule, ...]) -> Column:
     return chosen
 
 
-def _with_levels(hosts: DataFrame) -> DataFrame:
+def _with_levels(hosts: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Adds a host's public ``suffix`` and registered ``domain``; a host that is no more than a suffix is both."""
     labels = F.split("host", r"\.")
-    last_two = F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2), ".")
-    suffix = F.when(last_two.isin(*TWO_LABEL_SUFFIXES), last_two).otherwise(F.element_at(labels, -1))
+    suffix = F.element_at(labels, -1)
+    by_length = defaultdict(list)
+    for known in suffixes:
+        by_length[known.count(".") + 1].append(known)
+    for length, known in sorted(by_length.items()):  # the longest wins
+        ending = F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(length)), length), ".")
+        suffix = F.when(ending.isin(*known), ending).otherwise(suffix)
     size = F.least(F.size(labels), F.size(F.split("suffix", r"\.")) + 1)
     return hosts.withColumn("suffix", suffix).withColumn("domain", F.array_join(F.slice(labels, -size, size), "."))
 
@@ -72,18 +79,19 @@ def _pull(level: DataFrame) -> float:
     return min(1000.0, max(1.0, 1 / max(share, 1e-9) - 1))
 
 
-def host_reputation(parts: DataFrame, outcomes: DataFrame) -> DataFrame:
+def host_reputation(parts: DataFrame, outcomes: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """(host, bad_rate, bad_rate_low) for every host of ``parts`` (page_id, host).
 
     ``outcomes`` (page_id, bad) has 1 for a bad page and 0 for a good one; pages
     without an outcome, or with null, don't count.  bad_rate_low is 1.645
     posterior standard deviations below the mean, about its 5 % quantile.
-    Without any outcome every host gets the rate 0.
+    Without any outcome every host gets the rate 0.  ``suffixes`` are the public
+    suffixes of several labels; a full list can be given.
     """
     rated = outcomes.where("bad is not null").groupBy("page_id").agg(F.max("bad").alias("bad"))
     hosts = materialize(_with_levels(
         parts.join(rated, "page_id", "left").groupBy("host")
-        .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))))
+        .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")), suffixes))
     total = hosts.agg(F.sum("n"), F.sum("bad")).first()
     overall = total[1] / total[0] if total[0] else 0.0
 
@@ -103,14 +111,15 @@ def host_reputation(parts: DataFrame, outcomes: DataFrame) -> DataFrame:
                         F.greatest(F.lit(0.0), F.col("rate") - 1.645 * deviation).alias("bad_rate_low"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = RULES, most_bad: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = RULES, most_bad: float = 0.5,
+               suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """(page_id, host, path, rule, verdict, bad_rate, bad_rate_low) for every row of ``pages`` (page_id, url).
 
     The longest fitting rule decides.  Without one the page is blocked if
     bad_rate_low is above ``most_bad``.  Other columns of the inputs are ignored.
     """
     parts = with_url_parts(pages)
-    reputation = materialize(host_reputation(parts, outcomes))
+    reputation = materialize(host_reputation(parts, outcomes, suffixes))
     by_host = F.when(F.col("bad_rate_low") > most_bad, "block").otherwise("allow")
     return (parts.join(reputation, "host", "left").withColumn("fit", matching_rule(rules))
             .select("page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", by_host).alias("verdict"),

@@ -62,6 +62,48 @@ def test_rules_and_reputation(spark):
     assert url_reputation.judge_urls(pages.where("false"), outcomes).collect() == []
 
 
+def _plain_reputation(outcomes, suffixes):
+    """{host: bad rate} from {host: outcomes}, each level drawn towards the one above it."""
+    def place(host):
+        labels = host.split(".")
+        suffix = next((s for k in range(len(labels)) if (s := ".".join(labels[k:])) in suffixes), labels[-1])
+        return suffix, ".".join(labels[-suffix.count(".") - 2:])
+
+    def rates(groups, parents):
+        some = {g: o for g, o in groups.items() if o}
+        chance = {g: parents[g] * (1 - parents[g]) for g in some}
+        spread = sum(len(o) * (sum(o) / len(o) - parents[g]) ** 2 for g, o in some.items())
+        within, alone = sum(len(o) * chance[g] for g, o in some.items()), sum(chance.values())
+        share = (spread - alone) / (within - alone) if within > alone else 0
+        pull = min(1000, max(1, 1 / share - 1)) if share > 0 else 1000
+        return {g: (sum(o) + pull * parents[g]) / (len(o) + pull) for g, o in groups.items()}
+
+    every = [x for o in outcomes.values() for x in o]
+    by_suffix, by_domain, above = {}, {}, {}
+    for host, o in outcomes.items():
+        suffix, domain = place(host)
+        by_suffix.setdefault(suffix, []).extend(o)
+        by_domain.setdefault(domain, []).extend(o)
+        above[domain] = suffix
+    suffix_rates = rates(by_suffix, dict.fromkeys(by_suffix, sum(every) / len(every)))
+    domain_rates = rates(by_domain, {d: suffix_rates[s] for d, s in above.items()})
+    return rates(outcomes, {h: domain_rates[place(h)[1]] for h in outcomes})
+
+
+def test_reputation_matches_a_plain_computation(spark):
+    rng = np.random.default_rng(8)
+    suffixes = ("co.uk", "city.example.jp")
+    hosts = [f"{a}{b}.{c}" for a in ("", "www.", "a.b.") for b in ("one", "two", "three") for c in ("com", "co.uk", "city.example.jp", "org")]
+    outcomes = {h: [int(x) for x in rng.random(rng.integers(0, 12)) < rng.random()] for h in [*hosts, "co.uk", ""]}
+    rows = [(h, x) for h, o in outcomes.items() for x in [*o, None]]
+    parts = spark.createDataFrame([(k, h) for k, (h, _) in enumerate(rows)], "page_id long, host string")
+    bad = spark.createDataFrame([(k, x) for k, (_, x) in enumerate(rows)], "page_id long, bad int")
+    found = {r.host: r.bad_rate for r in url_reputation.host_reputation(parts, bad, suffixes).collect()}
+    want = _plain_reputation(outcomes, suffixes)
+    assert set(found) == set(want)
+    assert all(abs(found[h] - want[h]) < 1e-9 for h in want)
+
+
 def test_repeated_vector_ids_give_a_row_each(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0]), (3, None), (3, None), (4, [0.0, 0.0]), (4, [None, 1.0])]
     found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()

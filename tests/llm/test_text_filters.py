@@ -60,6 +60,9 @@ def test_small_languages_keep_their_clean_documents(spark):
     assert refs.langs == ["en", "hi"]
     found = docs.select("doc_id", quality.quality_verdict("text", refs, lang="lang").alias("v")).where("v.kept and lang <> 'en'").collect()
     assert {r.doc_id for r in found} == {r[0] for r in [*hindi, *arabic]}
+    # without a label, a text may still be in the small language, and junk is still junk
+    found = docs.select("doc_id", quality.quality_verdict("text", refs).alias("v")).where("v.kept and lang <> 'en'").collect()
+    assert {r.doc_id for r in found} == {r[0] for r in [*hindi, *arabic]}
 
 
 def test_word_distances_match_full_histograms():
