@@ -19,11 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kopilka.llm.bpe import flat_ranges, text_slices
-from kopilka.llm.tables import corpus_table
+from kopilka.llm.tables import bound_batches, corpus_table
 from kopilka.plans.common import materialize
 
 WINDOW_WORDS = 10
 _SEGMENT_BYTES = 2 << 20
+# Segments in a row group of the stored index.  Writers and readers hold a whole group, and one segment is several megabytes.
+_GROUP_SEGMENTS = 4
 # Words of test passages that are sent to every task at once; more of them are searched in several passes.
 _BLOCK_WORDS = 500_000
 # Positions that are compared at once, which bounds the memory for very frequent words.
@@ -70,6 +72,12 @@ def index_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(segments, _INDEX_COLUMNS)
 
 
+def stored_index(docs: DataFrame) -> DataFrame:
+    """``index_texts``, written once for searches to read a few segments at a time."""
+    bound_batches(docs.sparkSession)
+    return materialize(index_texts(docs), **{"parquet.block.row.count.limit": _GROUP_SEGMENTS})
+
+
 class Phrases:
     """Phrases to look for: the words of each, and the numbers of the items that have it."""
 
@@ -230,7 +238,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS)
     sorted as text and joined by commas) and contaminated.  A null or empty text has no words.  Repeated rows are
     judged one by one, an empty table gives an empty result, and other columns are ignored.
     """
-    found = phrase_matches(materialize(index_texts(docs)), items, width)
+    found = phrase_matches(stored_index(docs), items, width)
     return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
 

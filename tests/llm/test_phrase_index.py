@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
+
 from kopilka.llm import phrase_index
 
 
@@ -63,3 +65,11 @@ def test_near_matches_are_close_in_one_document(spark):
             if any(w == rarest and all(o in words[max(0, at - reach):at + reach + 1] for o in asked) for at, w in enumerate(words)):
                 want.append(str(item_id))
         assert got[doc_id] == want
+
+
+def test_stored_index_is_read_a_few_segments_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "_SEGMENT_BYTES", 100)
+    docs = spark.createDataFrame([(i, f"made up text number {i} " * 5) for i in range(60)], "doc_id long, text string").coalesce(1)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in phrase_index.stored_index(docs).inputFiles()]
+    groups = [m.row_group(k).num_rows for m in files for k in range(m.num_row_groups)]
+    assert sum(groups) == 60 and max(groups) <= 4
