@@ -468,14 +468,17 @@ def with_position(df: DataFrame, report: str) -> DataFrame:
     """Adds ``position``: 1 + the rows of the same account and currency that sort before the row.
 
     Rows of later dates are counted per date first, so that no window holds more
-    than one date of an account, or one row per date.
+    than one date of an account, or one row per date.  The counts travel as rows of
+    their own, and the result is dealt out as ``report_order`` needs it: the
+    report is shuffled once for both.
     """
     group = ["account_id", "currency", "date"]
     newer = Window.partitionBy("account_id", "currency").orderBy(F.col("date").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     dates = (df.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"))
-             .select(*[F.col(c).alias(f"_{c}") for c in group], F.coalesce(F.sum("rows").over(newer), F.lit(0)).alias("_before")))
-    ranked = df.withColumn("_rank", F.rank().over(Window.partitionBy(*group).orderBy(*_display_order(report))))
-    same = (F.col("account_id") == F.col("_account_id")) & (F.col("date") == F.col("_date")) \
-        & F.col("currency").eqNullSafe(F.col("_currency"))
-    return ranked.join(dates, same).select(*df.columns, (F.col("_before") + F.col("_rank")).cast("bigint").alias("position"))
+             .select(*group, F.coalesce(F.sum("rows").over(newer), F.lit(0)).alias("_before")))
+    both = df.unionByName(dates, allowMissingColumns=True).repartitionByRange("account_id", F.col("date").desc())
+    # the count comes first, so the rows of the report rank from 2
+    here = Window.partitionBy(*group).orderBy(F.col("_before").isNull(), *_display_order(report))
+    position = F.first("_before").over(here) + F.rank().over(here) - 1
+    return both.withColumn("position", position.cast("bigint")).where(F.col("_before").isNull()).drop("_before")

@@ -195,3 +195,12 @@ def test_report_order(daily):
     shares = [r["share"] for r in portfolio.report_order(portfolio.current_performance(daily), "current").collect()]
     nulls = [s for s in shares if s is None]
     assert shares[:len(nulls)] == nulls and shares[len(nulls):] == sorted(shares[len(nulls):], reverse=True)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_report_is_shuffled_once_for_positions_and_order(daily):
+    plan = _plan(portfolio.report_order(portfolio.with_position(daily, "daily"), "daily"))
+    assert plan.count("rangepartitioning") == 1 and "Join" not in plan.split("InMemoryRelation")[0]
