@@ -73,7 +73,7 @@ def _date_cell(root: H.Element) -> str | None:
 
 
 def _receipt_rows(batches):
-    for pdf in batches:
+    for pdf in H.page_slices(batches):
         out = []
         for rid, year, html in zip(pdf["receipt_id"], pdf["year"], pdf["html"]):
             root = H.parse(html)

@@ -6,6 +6,8 @@ All pages, products and amounts here are made up for the test.
 import datetime as dt
 from decimal import Decimal
 
+import pandas as pd
+
 from kopilka.operators import grocery
 from kopilka.sources import bond_pages, grocery_pages
 
@@ -90,3 +92,9 @@ def test_order_list_and_links(spark):
                                   "order_id string, html string")
     links = {r["order_id"]: r["receipt_id"] for r in grocery_pages.receipt_links(pages).collect()}
     assert links == {"17": "5001"}
+
+
+def test_parsed_receipts_leave_in_small_batches():
+    pages = pd.DataFrame({"receipt_id": [str(i) for i in range(250)], "year": 2024,
+                          "html": "<table class='positions'><tr><td>made up</td></tr></table>"})
+    assert [len(rows) for rows in grocery_pages._receipt_rows([pages])] == [100, 100, 50]
