@@ -11,11 +11,12 @@ The daily table is built without re-aggregating history for every day:
    series' original currency at that day's end-of-day factor;
 3. a running sum per series runs over the days that changed (bounded by the
    calendar, never by how many rows a busy instrument has);
-4. every changed day is carried forward to the following quiet days, and
-   the days from the account's first operation to the series' first change
-   get NULL measures;
-5. the close and accrued interest of each (ticker, day), converted at that
-   day's factor, value the position.
+4. every changed day starts a span that holds through the following quiet
+   days, and the days from the account's first operation to the series' first
+   change are a span with NULL measures;
+5. spans are cut by month and joined to the close and accrued interest of each
+   (ticker, month); only then are they expanded to days, whose prices,
+   converted at the day's factor, value the position.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from kopilka.operators.cash import cash_balances
 from kopilka.operators.fx import BROADCAST_ROW_LIMIT, convert_on_day, factor_rows, with_day_factor
 from kopilka.operators.prices import daily_last_close, instrument_rows
 from kopilka.functions.parsing import utc_date
-from kopilka.operators.timeseries import as_date, carry_forward, day_spine, keep_days
+from kopilka.operators.timeseries import as_date, day_spine, keep_days, split_spans, with_until
 from kopilka.sources.ledger import MONEY
 
 SERIES_KEY = ["account_id", "ticker", "original_currency", "currency"]
@@ -92,25 +93,22 @@ def _converted_flows(per_series: DataFrame, factors: DataFrame, small: bool, kee
                              *[_converted(c).alias(c) for c in ("dspent", "dfees", "dgot", "ddivs")], "drows")
 
 
-def _carried_positions(converted: DataFrame, as_of: Column, only_days=None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Running sums over the days that changed, each carried to the next one; ``day_rows`` is 0 on carried days."""
+def _carried_positions(converted: DataFrame, as_of: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Running sums over the days that changed, each with the days ``first_day`` to ``last_day`` on which it holds."""
     running = Window.partitionBy(*SERIES_KEY).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     changes = converted.select(
-        *SERIES_KEY, "ticker_full", *keep, F.col("date").alias("changed_on"),
+        *SERIES_KEY, "ticker_full", *keep, F.col("date").alias("first_day"),
         F.sum("dq").over(running).cast("decimal(38,6)").alias("quantity"),
         *[F.sum(f"d{m}").over(running).alias(m) for m in ("spent", "fees", "got", "divs")],
         F.col("drows").alias("day_rows"))
-    carried = carry_forward(changes, SERIES_KEY, "changed_on", as_of, keep_start=True, only_days=only_days)
-    return carried.withColumn("day_rows", F.when(F.col("date") == F.col("changed_on"), F.col("day_rows"))
-                              .otherwise(F.lit(0).cast("bigint"))).drop("changed_on")
+    return with_until(changes, SERIES_KEY, "first_day", as_of, "last_day")
 
 
-def position_grid(ledger: DataFrame, factors: DataFrame, as_of, only_days=None) -> DataFrame:
-    """Running position measures per series and day, before valuation.
+def position_spans(ledger: DataFrame, factors: DataFrame, as_of) -> DataFrame:
+    """Running position measures per series and span of days without a change, before valuation.
 
-    Columns: the series key, ticker_full, date, quantity, spent, fees, got,
-    divs, day_rows (ledger rows dated that day; NULL before the first) and
-    visible.  ``only_days`` keeps just those days.
+    Columns: the series key, ticker_full, first_day, last_day, quantity, spent, fees, got,
+    divs and day_rows (ledger rows dated on the first day; NULL before the first).
     """
     small = factor_rows(as_of) <= BROADCAST_ROW_LIMIT
     as_of = as_date(as_of)
@@ -118,24 +116,40 @@ def position_grid(ledger: DataFrame, factors: DataFrame, as_of, only_days=None)
     starts = ledger.where(F.col("date").isNotNull()).groupBy("account_id").agg(F.min("date").alias("start"))
     flows = daily_flows(ledger).where(F.col("date") <= as_of)
     per_series = series.join(flows.withColumnRenamed("instrument", "ticker"), ["account_id", "ticker"])
-    carried = _carried_positions(_converted_flows(per_series, factors, small), as_of, only_days)
+    carried = _carried_positions(_converted_flows(per_series, factors, small), as_of)
     # by account and ticker, which are never NULL as a series' currencies may be
     first_change = flows.groupBy("account_id", F.col("instrument").alias("ticker")).agg(F.min("date").alias("first"))
     lead_in = (series.join(starts, "account_id").join(first_change, ["account_id", "ticker"], "left")
-               .select(*SERIES_KEY, "ticker_full",
-                       F.explode(keep_days(day_spine(F.col("start"), F.least(
-                           F.date_sub(F.coalesce("first", F.date_add(as_of, 1)), 1), as_of)), only_days))
-                       .alias("date"))
-               .select(*SERIES_KEY, "ticker_full", "date",
+               .select(*SERIES_KEY, "ticker_full", F.col("start").alias("first_day"),
+                       F.least(F.date_sub(F.coalesce("first", F.date_add(as_of, 1)), 1), as_of).alias("last_day"),
                        F.lit(None).cast("decimal(38,6)").alias("quantity"),
                        *[F.lit(None).cast("double").alias(m) for m in ("spent", "fees", "got", "divs")],
-                       F.lit(None).cast("bigint").alias("day_rows")))
-    return (carried.unionByName(lead_in)
+                       F.lit(None).cast("bigint").alias("day_rows"))
+               .where(F.col("first_day") <= F.col("last_day")))
+    return carried.unionByName(lead_in)
+
+
+def _on_days(days: DataFrame) -> DataFrame:
+    """Rows of single days of a span, with ``day_rows`` 0 on the days after a change, and ``visible``."""
+    rows = F.when((F.col("date") == F.col("changed_on")) | F.col("day_rows").isNull(), F.col("day_rows")) \
+        .otherwise(F.lit(0).cast("bigint"))
+    return (days.withColumn("day_rows", rows).drop("changed_on")
             .withColumn("visible", (F.col("quantity") > 0) | (F.col("day_rows") > 0)))
 
 
-def resumed_grid(series: DataFrame, flows: DataFrame, before: DataFrame, factors: DataFrame, as_of) -> DataFrame:
-    """The position grid from each series' own day ``since`` on, without the history before it.
+def position_grid(ledger: DataFrame, factors: DataFrame, as_of, only_days=None) -> DataFrame:
+    """``position_spans`` with one row per series and day (``date``), and whether it is ``visible``.
+
+    ``only_days`` keeps just those days.
+    """
+    spans = position_spans(ledger, factors, as_of)
+    others = [c for c in spans.columns if c not in ("first_day", "last_day")]
+    return _on_days(spans.select(*others, F.col("first_day").alias("changed_on"), F.explode(
+        keep_days(day_spine(F.col("first_day"), F.col("last_day")), only_days)).alias("date")))
+
+
+def resumed_spans(series: DataFrame, flows: DataFrame, before: DataFrame, factors: DataFrame, as_of) -> DataFrame:
+    """``position_spans`` from each series' own day ``since`` on, without the history before it.
 
     ``series`` has the series key, ticker_full, since and start (the account's first day);
     ``flows`` are day sums (``daily_flows``), and ``before`` has each series' stored row of the day
@@ -152,16 +166,42 @@ def resumed_grid(series: DataFrame, flows: DataFrame, before: DataFrame, factors
         F.lit(0).cast("bigint").alias("drows"))
     kept = ("since", "start")
     carried = _carried_positions(_converted_flows(per_series, factors, small, kept).unionByName(first), as_date(as_of), keep=kept)
-    return (carried.where((F.col("date") >= F.col("since")) & (F.col("date") >= F.col("start"))).drop(*kept)
-            .withColumn("visible", (F.col("quantity") > 0) | (F.col("day_rows") > 0)))
+    # only the row of the day before, which has no ledger rows, can begin too early
+    return (carried.withColumn("first_day", F.greatest("first_day", *kept)).drop(*kept)
+            .where(F.col("first_day") <= F.col("last_day")))
 
 
 def value_positions(grid: DataFrame, prices: DataFrame, coupons: DataFrame, ledger: DataFrame,
                     factors: DataFrame, as_of, only_days=None) -> DataFrame:
     """Value grid rows: converted close and accrued interest of the day, then value, outcome, income, total."""
-    small = factor_rows(as_of) <= BROADCAST_ROW_LIMIT
     valuation = ticker_valuation(prices, coupons, ledger, as_of, only_days)
-    valued = grid.join(valuation, ["ticker", "date"], "left")
+    return _valued(grid.join(valuation, ["ticker", "date"], "left"), factors, as_of)
+
+
+def value_spans(spans: DataFrame, prices: DataFrame, coupons: DataFrame, ledger: DataFrame, factors: DataFrame, as_of) -> DataFrame:
+    """``value_positions`` for every day of the spans.
+
+    The spans meet a month of their ticker's prices at a time and are expanded
+    afterwards, so that the days themselves are never shuffled.
+    """
+    no_price = F.lit(None).cast("double")
+    month = F.sequence(F.col("period_start"), F.last_day("period_start"))
+    found = F.col("found")
+    by_month = (ticker_valuation(prices, coupons, ledger, as_of)
+                .groupBy("ticker", F.trunc("date", "month").alias("period_start"))
+                .agg(F.map_from_entries(F.collect_list(F.struct("date", F.struct("close", "nkd")))).alias("found"))
+                .select("ticker", "period_start", F.transform(month, lambda d: F.struct(
+                    d.alias("date"), found[d]["close"].alias("close"), found[d]["nkd"].alias("nkd"))).alias("days")))
+    unpriced = F.transform(month, lambda d: F.struct(d.alias("date"), no_price.alias("close"), no_price.alias("nkd")))
+    others = [c for c in spans.columns if c not in ("first_day", "last_day")]
+    pieces = split_spans(spans.withColumn("changed_on", F.col("first_day")), "month").join(by_month, ["ticker", "period_start"], "left")
+    days = pieces.select(*others, "changed_on", F.inline(F.slice(
+        F.coalesce("days", unpriced), F.dayofmonth("first_day"), F.datediff("last_day", "first_day") + 1)))
+    return _valued(_on_days(days), factors, as_of)
+
+
+def _valued(valued: DataFrame, factors: DataFrame, as_of) -> DataFrame:
+    small = factor_rows(as_of) <= BROADCAST_ROW_LIMIT
     valued = with_day_factor(valued, factors, "original_currency", "currency", "date", broadcast=small)
     price = _converted("close")
     nkd = _converted("nkd")

@@ -145,8 +145,8 @@ def update_performance(store: TableStore, exports: DataFrame, prices: DataFrame,
     before = stored.where(F.col("date") == F.date_sub("_since", 1)).select(*PF.DAILY_COLUMNS)
     factors = FX.fx_daily_factors(FX.fx_rates(prices), as_of)
     live = series.where("start is not null")
-    grid = PF.resumed_grid(live, PF.daily_flows(new), before, factors, as_of)
-    rows = materialize(PF.value_positions(grid, prices, coupons, new, factors, as_of).select(*PF.DAILY_COLUMNS))
+    spans = PF.resumed_spans(live, PF.daily_flows(new), before, factors, as_of)
+    rows = materialize(PF.value_spans(spans, prices, coupons, new, factors, as_of).select(*PF.DAILY_COLUMNS))
 
     measured = [c for c in PF.DAILY_COLUMNS if c not in (*PF.SERIES_KEY, "date")]
     sides = [df.select(F.struct(*PF.SERIES_KEY).alias("series"), "date", F.struct(*measured).alias(name))
