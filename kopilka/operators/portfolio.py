@@ -224,6 +224,8 @@ def daily_performance(ledger: DataFrame, prices: DataFrame, coupons: DataFrame,
     expanded, valued and returned (a snapshot report needs a handful of days,
     not the whole calendar).
     """
+    if only_days is None:
+        return value_spans(position_spans(ledger, factors, as_of), prices, coupons, ledger, factors, as_of).select(*DAILY_COLUMNS)
     grid = position_grid(ledger, factors, as_of, only_days)
     return value_positions(grid, prices, coupons, ledger, factors, as_of, only_days).select(*DAILY_COLUMNS)
 
