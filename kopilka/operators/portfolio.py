@@ -236,21 +236,29 @@ def period_performance(ledger: DataFrame, prices: DataFrame, coupons: DataFrame,
 
     The same rows as ``weekly_performance``/``monthly_performance`` of the
     daily table, but only the period-end rows are valued: visibility needs
-    no prices, so the whole grid is reduced to one row per series and period
-    before the valuation join.
+    no prices, and each span of unchanged days gives one row per period
+    instead of one per day.
     """
-    grid = position_grid(ledger, factors, as_of)
     label = "wdate" if period == "week" else "month"
-    keep = [c for c in grid.columns if c not in SERIES_KEY + ["date"]]
-    ends = (grid.groupBy(*SERIES_KEY, F.trunc("date", period).alias(label))
-            .agg(F.max_by(F.struct("date", *keep), "date").alias("r"), F.bool_or("visible").alias("seen"))
-            .where(F.col("seen"))
-            .select(*SERIES_KEY, label, "r.*"))
+    pieces = split_spans(position_spans(ledger, factors, as_of).withColumn("changed_on", F.col("first_day")), period)
+    changed = (F.col("changed_on") == F.col("first_day")) & (F.col("day_rows") > 0)
+    rows = pieces.withColumn("visible", (F.col("quantity") > 0) | changed).withColumnRenamed("last_day", "date")
+    ends = _last_rows(rows, F.col("period_start").alias(label), ["quantity", "spent", "fees", "got", "divs"])
     valued = value_positions(ends, prices, coupons, ledger, factors, as_of)
     columns = WEEKLY_COLUMNS if period == "week" else MONTHLY_COLUMNS
     return valued.select(*columns)
 
 
+def _last_rows(rows: DataFrame, period: Column, measures: list[str]) -> DataFrame:
+    """The last date of each series and period with its measures, if the series was visible in the period.
+
+    Each measure is kept by itself: such numbers are aggregated in place, without sorting all rows first.
+    """
+    return (rows.groupBy(*SERIES_KEY, "ticker_full", period)
+            .agg(F.max("date").alias("date"), *[F.max_by(m, "date").alias(m) for m in measures], F.bool_or("visible").alias("seen"))
+            .where(F.col("seen")).drop("seen"))
+
+
 def ticker_valuation(prices: DataFrame, coupons: DataFrame, ledger: DataFrame, as_of, only_days=None) -> DataFrame:
     """Close and accrued interest per (ticker, day), unconverted: ticker, date, close, nkd."""
     closes = daily_last_close(prices, as_of, only_days).select("ticker", "date",

@@ -207,6 +207,13 @@ def test_days_are_expanded_after_their_last_shuffle(spark):
     assert plan.index("Generate inline") < plan.index("Exchange hashpartitioning")
 
 
+def test_period_ends_are_aggregated_without_sorting_the_days(spark):
+    factors = fx.fx_daily_factors(fx.fx_rates(_prices(spark)), AS_OF)
+    plan = _plan(portfolio.period_performance(_ledger(spark), _prices(spark), _coupons(spark), factors, AS_OF, "month"))
+    ends = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert "max_by(quantity" in ends and "HashAggregate" in ends
+
+
 def test_a_report_is_shuffled_once_for_positions_and_order(daily):
     plan = _plan(portfolio.report_order(portfolio.with_position(daily, "daily"), "daily"))
     assert plan.count("rangepartitioning") == 1 and "Join" not in plan.split("InMemoryRelation")[0]
