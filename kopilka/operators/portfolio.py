@@ -314,12 +314,8 @@ def current_performance(daily: DataFrame, targets=REPORT_CURRENCIES) -> DataFram
 
 def period_close(daily: DataFrame, period: str, label: str, columns: list[str]) -> DataFrame:
     """Last row of each series and period, kept when the series was visible on a day of it."""
-    keep = [c for c in columns if c not in ("account_id", "date", label, "ticker", "original_currency", "currency")]
-    start = F.trunc("date", period)
-    return (daily.groupBy(*SERIES_KEY, start.alias(label))
-            .agg(F.max_by(F.struct("date", *keep), "date").alias("r"), F.bool_or("visible").alias("seen"))
-            .where(F.col("seen"))
-            .select(*[F.col(f"r.{c}") if c not in SERIES_KEY and c != label else F.col(c) for c in columns]))
+    measures = [c for c in columns if c in MEASURES]
+    return _last_rows(daily, F.trunc("date", period).alias(label), measures).select(*columns)
 
 
 WEEKLY_COLUMNS = ["account_id", "date", "wdate", "ticker", "original_currency", "currency", "ticker_full",

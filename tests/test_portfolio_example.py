@@ -214,6 +214,10 @@ def test_period_ends_are_aggregated_without_sorting_the_days(spark):
     assert "max_by(quantity" in ends and "HashAggregate" in ends
 
 
+def test_period_close_aggregates_without_sorting_the_days(daily):
+    assert "SortAggregate" not in _plan(portfolio.monthly_performance(daily)).split("InMemoryRelation")[0]
+
+
 def test_a_report_is_shuffled_once_for_positions_and_order(daily):
     plan = _plan(portfolio.report_order(portfolio.with_position(daily, "daily"), "daily"))
     assert plan.count("rangepartitioning") == 1 and "Join" not in plan.split("InMemoryRelation")[0]
